@@ -15,8 +15,8 @@ UNICODE_PUNCTUATION = r"\p{P}"
 ASCII_PUNCTUATION_OR_WHITESPACE = r"[\p{Punct}\s]"
 LINE_END = r"\r\n|\r|\n"
 
-# What is trimmed from both ends of a typed word: the control characters and the space.
-PADDING = "".join(map(chr, range(0x21)))
+# A typed word lies between spaces or line ends, less any control characters at its two ends.
+TYPED_WORD = r"[^\x00-\x20](?:[^ \n\r]*[^\x00-\x20])?"
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,7 @@ def profile_named(name: str) -> Profile:
 
 def typed_words(text: Column | str) -> Column:
     """The distinct words of a typed query: split at spaces and line ends, trimmed, case kept."""
-    words = F.transform(F.split(text, SPACE_OR_LINE_END), lambda word: F.btrim(word, F.lit(PADDING)))
-    return F.array_distinct(F.array_remove(words, ""))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TYPED_WORD), 0))
 
 
 def count_repeats(terms: Column) -> Column:

@@ -14,18 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from termloom.sources.scratch import materialize, materialize_with_totals
+from termloom.session import smallest_heap_bytes
+from termloom.sources.scratch import materialize_with_totals
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+MAX_DEFAULT_BROADCAST_BYTES = 256 << 20
+HEAP_PARTS_PER_BROADCAST = 32
 HASH_ENTRY_BYTES = 32
-BYTES_PER_BUSY_KEY = 512
+BYTES_PER_BUSY_KEY = 1_024
 N_SALTS = 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that one broadcast table may take in memory."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes that one broadcast table may take. By default a small part of the smallest heap."""
+    configured = spark.conf.get(BROADCAST_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    return min(MAX_DEFAULT_BROADCAST_BYTES, smallest_heap_bytes(spark) // HEAP_PARTS_PER_BROADCAST)
 
 
 @dataclass(frozen=True)

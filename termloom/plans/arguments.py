@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.word_lists import WordList, inline_if_short, split_entries
-from termloom.sources.filesystem import PathLike
+from termloom.sources.filesystem import Location, PathLike
 from termloom.sources.folders import read_text
 from termloom.sources.word_files import read_word_lines, read_word_tokens
 
 
-def require(**arguments: object) -> None:
-    """Refuse to start a job that was given None for something it needs."""
-    missing = [name for name, value in arguments.items() if value is None]
+def check_arguments(spark: SparkSession, output: PathLike, **inputs: object) -> None:
+    """Refuse to start a job that lacks an argument, or whose output exists already."""
+    missing = [name for name, value in {**inputs, "output": output}.items() if value is None]
     if missing:
         raise ValueError(f"missing job argument: {', '.join(missing)}")
+    Location(spark, output).require_absent()
 
 
 def as_lines(spark: SparkSession, source: DataFrame | PathLike) -> DataFrame:

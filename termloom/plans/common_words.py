@@ -9,9 +9,9 @@ from termloom.operators.overlap import common_terms, count_side_by_side, shared_
 from termloom.operators.ranking import most_common_first, rank_terms
 from termloom.operators.tokens import tokenize, word_count
 from termloom.operators.word_lists import WordList
-from termloom.plans.arguments import as_lines, as_word_list, require
+from termloom.plans.arguments import as_lines, as_word_list, check_arguments
 from termloom.plans.stages import Stage, run_stages
-from termloom.sources.filesystem import Location, PathLike
+from termloom.sources.filesystem import PathLike
 from termloom.sources.ranked_files import write_ranked_tsv
 from termloom.sources.scratch import scratch_path
 
@@ -44,8 +44,7 @@ def run_common_words(
     Given the same ``work_dir`` again, a run that failed or was told to ``stop_after`` a stage goes
     on from there.
     """
-    require(left=left, right=right, stopwords=stopwords, output=output)
-    Location(spark, output).require_absent()
+    check_arguments(spark, output, left=left, right=right, stopwords=stopwords)
     stopwords = as_word_list(spark, stopwords)
 
     def count(source: DataFrame | PathLike) -> DataFrame:

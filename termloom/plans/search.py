@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from termloom.operators.scoring import relevance, score_documents
 from termloom.operators.tokens import document_postings, term_frequency, tokenize
 from termloom.operators.weights import checked_document_count, normalize, tfidf
 from termloom.operators.word_lists import WordList
-from termloom.plans.arguments import as_word_list, require
+from termloom.plans.arguments import as_word_list, check_arguments
 from termloom.plans.stages import Stage, run_stages
-from termloom.sources.filesystem import Location, PathLike
+from termloom.sources.filesystem import PathLike
 from termloom.sources.folders import list_documents, read_text
+from termloom.sources.index_files import load_index, save_index
 from termloom.sources.ranked_files import write_ranked_tsv, write_ranked_tuples
 from termloom.sources.scratch import materialize
 
@@ -65,6 +67,10 @@ class Corpus:
         """The number of documents. Null or repeated ids are an error."""
         return checked_document_count(self.texts if self.doc_ids is None else self.doc_ids)
 
+    def size(self) -> DataFrame:
+        """``count`` as a one-row table ``(n_docs)``, to be stored beside the postings."""
+        return self.texts.sparkSession.range(1, numPartitions=1).select(F.lit(self.count()).cast("long").alias("n_docs"))
+
     def postings(self, profile: str, stopwords: WordList | None) -> DataFrame:
         """``(doc_id, term, tf)``."""
         texts = self.texts.select("doc_id", "text")
@@ -91,8 +97,7 @@ def search(
     n: int | None = None,
 ) -> DataFrame:
     """``(rank, doc_id, score)`` for the ``n`` best matches of a query, or for all of them."""
-    scores = score_documents(_as_corpus(docs).weigh(profile, stopwords), query)
-    return rank_documents(scores) if n is None else top_documents(scores, n)
+    return _ranked(score_documents(_as_corpus(docs).weigh(profile, stopwords), query), n)
 
 
 def run_search(
@@ -107,10 +112,9 @@ def run_search(
     single_file: bool = True,
 ) -> DataFrame:
     """Rank a corpus against a query, write the ranking to ``output``, and return it."""
-    stopwords, query = _prepare(spark, corpus, stopwords, query, output, dialect)
+    check_arguments(spark, output, corpus=corpus, stopwords=stopwords, query=query)
+    stopwords, query = dialect.word_list(spark, stopwords), dialect.word_list(spark, query)
     ranked = search(Corpus.of(spark, corpus), query, stopwords, dialect.profile, n)
-    if n is not None:
-        ranked = materialize(ranked, "ranking")
     dialect.write(ranked, output, "score", "doc_id", single_file)
     return ranked
 
@@ -124,6 +128,7 @@ def run_search_in_stages(
     work_dir: PathLike,
     *,
     dialect: Dialect = UNICODE,
+    n: int | None = None,
     stop_after: str | None = None,
     single_file: bool = True,
 ) -> dict[str, Stage]:
@@ -132,14 +137,16 @@ def run_search_in_stages(
     The stages ``corpus_size``, ``tf``, ``tfidf``, ``weight``, ``score`` and ``sorted`` are stored in
     ``work_dir`` and returned. Once ``tf`` is finished, no later run reads the corpus.
     """
-    stopwords, query = _prepare(spark, corpus, stopwords, query, output, dialect)
+    check_arguments(spark, output, corpus=corpus, stopwords=stopwords, query=query, work_dir=work_dir)
+    stopwords, query = dialect.word_list(spark, stopwords), dialect.word_list(spark, query)
+    opened = cache(lambda: Corpus.of(spark, corpus))
     recipes = {
-        "corpus_size": lambda _: spark.range(1).select(F.lit(Corpus.of(spark, corpus).count()).alias("n_docs")),
-        "tf": lambda _: Corpus.of(spark, corpus).postings(dialect.profile, stopwords),
+        "corpus_size": lambda _: opened().size(),
+        "tf": lambda _: opened().postings(dialect.profile, stopwords),
         "tfidf": lambda done: tfidf(done["tf"], done["corpus_size"]).select("doc_id", "term", "tfidf"),
         "weight": lambda done: normalize(done["tfidf"]),
         "score": lambda done: relevance(done["weight"], query),
-        "sorted": lambda done: rank_documents(done["score"]),
+        "sorted": lambda done: _ranked(done["score"], n),
     }
     stages = run_stages(spark, work_dir, recipes, stop_after)
     if stop_after is None:
@@ -147,19 +154,40 @@ def run_search_in_stages(
     return stages
 
 
-def _as_corpus(docs: Corpus | DataFrame) -> Corpus:
-    return docs if isinstance(docs, Corpus) else Corpus(docs)
+def run_indexing(
+    spark: SparkSession,
+    corpus: Corpus | DataFrame | PathLike,
+    stopwords: WordList | PathLike,
+    output: PathLike,
+    *,
+    dialect: Dialect = UNICODE,
+) -> None:
+    """The half of a search that does not depend on the query: store a corpus's index at ``output``."""
+    check_arguments(spark, output, corpus=corpus, stopwords=stopwords)
+    stopwords = dialect.word_list(spark, stopwords)
+    save_index(build_index(Corpus.of(spark, corpus), stopwords, dialect.profile), output)
 
 
-def _prepare(
+def run_lookup(
     spark: SparkSession,
-    corpus: object,
-    stopwords: WordList | PathLike,
+    index: PathLike,
     query: WordList | PathLike,
     output: PathLike,
-    dialect: Dialect,
-) -> tuple[WordList, WordList]:
-    """Check a job's arguments and load its stop list and query."""
-    require(corpus=corpus, stopwords=stopwords, query=query, output=output)
-    Location(spark, output).require_absent()
-    return dialect.word_list(spark, stopwords), dialect.word_list(spark, query)
+    *,
+    dialect: Dialect = UNICODE,
+    n: int | None = None,
+    single_file: bool = True,
+) -> DataFrame:
+    """The other half: ``run_search`` from a stored index, reading only the query's posting lists."""
+    check_arguments(spark, output, index=index, query=query)
+    ranked = _ranked(relevance(load_index(spark, index), dialect.word_list(spark, query)), n)
+    dialect.write(ranked, output, "score", "doc_id", single_file)
+    return ranked
+
+
+def _as_corpus(docs: Corpus | DataFrame) -> Corpus:
+    return docs if isinstance(docs, Corpus) else Corpus(docs)
+
+
+def _ranked(scores: DataFrame, n: int | None) -> DataFrame:
+    return rank_documents(scores) if n is None else top_documents(scores, n)

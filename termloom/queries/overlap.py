@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators import overlap
-from termloom.operators.ranking import rank_terms
+from termloom.operators import overlap, ranking
 from termloom.operators.tokens import tokenize, word_count
 from termloom.plans.common_words import count_both, run_common_words
 from termloom.plans.stages import stage_report
 from termloom.queries import sql_parts as sql
 from termloom.queries.inputs import LEFT_FOLDER, RIGHT_FOLDER, Inputs, report
+from termloom.sources import ranked_files
 from termloom.sources.scratch import scratch_path
 
 RANKED_COMMON_WORDS_SQL = f"SELECT * FROM {sql.ranked(sql.COMMON_WORDS, 'common_count DESC, term')}"
@@ -33,6 +33,19 @@ def common_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.common_terms(*(word_count(tokenize(side, "strip", data.stopwords)) for side in _both_inputs(data)))
 
 
+def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of ``common_words`` as a table only, without its stored stages and its file."""
+    return ranking.rank_terms(common_terms(spark, data_dir))
+
+
+def write_ranked_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the common words as ordered part files, as suits a huge result, and return what they hold."""
+    path = scratch_path(spark, "common-words")
+    ranked_files.write_ranked_tsv(rank_terms(spark, data_dir), path, "common_count", "term", single_file=False)
+    written = ranked_files.read_ranked_tsv(spark, path, "common_count", "term")
+    return written.select("term", F.col("common_count").cast("long"))
+
+
 COMMON_WORD_TOTALS_SQL = f"""
 SELECT count(*) AS n_terms, CAST(coalesce(sum(common_count), 0) AS BIGINT) AS n_occurrences FROM {sql.COMMON_WORDS}"""
 
@@ -112,7 +125,7 @@ PAIR_WORDS_SQL = f"{_PAIR_TABLES} SELECT pair_id, rank, term, common_count FROM
 def common_words_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked common words of every requested pair of texts."""
     common = _requested_pairs(Inputs(spark, data_dir)).common_terms()
-    return rank_terms(common, ["pair_id"]).select("pair_id", "rank", "term", "common_count")
+    return ranking.rank_terms(common, ["pair_id"]).select("pair_id", "rank", "term", "common_count")
 
 
 PAIR_SUMMARY_SQL = f"""{_PAIR_TABLES},

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators import scoring, word_lists
-from termloom.operators.ranking import rank_documents
+from termloom.operators import ranking, scoring, word_lists
 from termloom.operators.weights import document_count, normalize, tfidf
 from termloom.plans import search as jobs
 from termloom.plans.stages import stage_report
 from termloom.queries import sql_parts as sql
 from termloom.queries.inputs import Inputs, report
-from termloom.sources.ranked_files import write_lines
+from termloom.sources import ranked_files
 from termloom.sources.scratch import materialize, scratch_path
 
 DEFAULT_QUERY = tuple("reon annd enen heat".split())
@@ -47,8 +46,8 @@ def search_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search from files to a file: the upload folder and two word-list files in, one ranking out."""
     data = Inputs(spark, data_dir)
     stop_file, query_file, output = (scratch_path(spark, label) for label in ("stop-words", "query", "ranking"))
-    write_lines(data.table("stop_words"), stop_file, F.col("term"), ["line_no"])
-    write_lines(data.query, query_file, F.col("term"), ["line_no"])
+    ranked_files.write_lines(data.table("stop_words"), stop_file, F.col("term"), ["line_no"])
+    ranked_files.write_lines(data.query, query_file, F.col("term"), ["line_no"])
     return _ranking(jobs.run_search(spark, data.inbox_folder(), stop_file, query_file, output))
 
 
@@ -60,8 +59,20 @@ _DOCUMENT_WEIGHTS = sql.weights(
     sql.split_tokens("documents", _as_rows(DEFAULT_STOPWORDS)), "SELECT count(*) FROM documents", doc="doc_id"
 )
 _DOCUMENT_SCORES = sql.scores(_DOCUMENT_WEIGHTS, _as_rows(DEFAULT_QUERY), doc="doc_id")
-TOP_DOCUMENTS_SQL = f"""
-SELECT * FROM {sql.ranked(_DOCUMENT_SCORES, "round(score, 6) DESC, doc_id")} WHERE rank <= {DEFAULT_N}"""
+ALL_DOCUMENTS_SQL = f"SELECT * FROM {sql.ranked(_DOCUMENT_SCORES, 'round(score, 6) DESC, doc_id')}"
+
+
+def rank_documents(
+    spark: SparkSession,
+    data_dir: str,
+    query: word_lists.WordList = DEFAULT_QUERY,
+    stopwords: word_lists.WordList = DEFAULT_STOPWORDS,
+) -> DataFrame:
+    """Rank all rows of the ``documents`` table that match some words."""
+    return jobs.search(Inputs(spark, data_dir).table("documents", spread=True), query, stopwords)
+
+
+TOP_DOCUMENTS_SQL = f"{ALL_DOCUMENTS_SQL} WHERE rank <= {DEFAULT_N}"
 
 
 def top_documents(
@@ -118,7 +129,7 @@ def search_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every collection as a corpus of its own, all in one run."""
     data, by = Inputs(spark, data_dir), ["collection"]
     weighted = tfidf(materialize(data.postings(*by), "postings"), document_count(data.catalogue, by))
-    ranked = rank_documents(scoring.score_documents(weighted, data.query, by), by)
+    ranked = ranking.rank_documents(scoring.score_documents(weighted, data.query, by), by)
     return report(ranked, "collection", "rank", "file_name", "score")
 
 
@@ -154,6 +165,15 @@ def relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(scoring.relevance(normalize(data.weighted()), data.query), "file_name", "score")
 
 
+def write_ranked_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the main query's ranking as ``(score,file)`` part files, and return what they hold."""
+    data, path = Inputs(spark, data_dir), scratch_path(spark, "ranking")
+    ranked = jobs.search(data.corpus, data.query, data.stopwords)
+    ranked_files.write_ranked_tuples(ranked, path, "score", "doc_id", single_file=False)
+    written = ranked_files.read_ranked_tuples(spark, path, "score", "file_name")
+    return written.select("file_name", F.col("score").cast("double"))
+
+
 TOKENIZER_COMPARISON_SQL = f"""
 SELECT file_name, by_split.score AS score_split, by_ascii.score AS score_ascii
 FROM {sql.scores(sql.INDEX)} AS by_split FULL JOIN {_ASCII_SCORES} AS by_ascii USING (file_name)"""

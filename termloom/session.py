@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +22,28 @@ SETTINGS = {
 def build_session(name: str = "termloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources are left to ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@lru_cache(maxsize=1)
+def smallest_heap_bytes(spark: SparkSession) -> int:
+    """The smallest heap among the application's JVMs, each of which holds every broadcast table."""
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if is_local(spark) else min(own, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, except those that the user has set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ from pyspark.sql import SparkSession
 PathLike = str | os.PathLike
 
 
+class Usage(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 class Location:
     """A file or folder, resolved against the session's default file system."""
 
@@ -53,8 +59,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def n_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+    def usage(self) -> Usage:
+        """The files at and below this path."""
+        summary = self._fs.getContentSummary(self._path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

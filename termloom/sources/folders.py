@@ -15,6 +15,8 @@ from termloom.sources.filesystem import Location, PathLike, literal_path
 
 # Streams skip files that are a week older than the newest one unless they are told otherwise.
 ANY_FILE_AGE = "36500d"
+FILES_PER_TASK = 4_096
+BYTES_PER_TASK = 128 << 20
 
 
 def is_hidden(name: Column) -> Column:
@@ -25,7 +27,8 @@ def is_hidden(name: Column) -> Column:
 def read_text(spark: SparkSession, path: PathLike) -> DataFrame:
     """``(doc_id, text)`` with one row per line, so that a file of any size is read in parallel."""
     source = _open(spark, path)
-    return _lines(spark.read.text(literal_path(source), recursiveFileLookup=True), source)
+    lines = _lines(spark.read.text(literal_path(source), recursiveFileLookup=True), source)
+    return lines.coalesce(_n_tasks(spark, source))
 
 
 def watch_text(spark: SparkSession, folder: PathLike) -> DataFrame:
@@ -47,6 +50,7 @@ def read_corpus(spark: SparkSession, path: PathLike) -> DataFrame:
     files = _binary_files(spark, source)
     uri = F.col("_metadata.file_path")
     filled = files.where(_is_document(uri, source)).select(_doc_id(uri), decode_utf8("content").alias("text"))
+    filled = filled.coalesce(_n_tasks(spark, source))
     # A scan yields no row for an empty file. Only names are joined, so no text is shuffled.
     empty = _listing(files, source).join(filled.select("doc_id"), "doc_id", "left_anti")
     return filled.unionByName(empty.withColumn("text", F.lit("")))
@@ -89,6 +93,12 @@ def _open(spark: SparkSession, path: PathLike) -> Location:
     return source
 
 
+def _n_tasks(spark: SparkSession, source: Location) -> int:
+    """Enough tasks for the cores, the bytes and the files. Spark alone starts one per 32 tiny files."""
+    n_files, n_bytes = source.usage()
+    return max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK + n_bytes // BYTES_PER_TASK)
+
+
 def _binary_files(spark: SparkSession, source: Location) -> DataFrame:
     # Recursive lookup stops Spark from taking a subfolder named like "a=b" for a partition.
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(source))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources.filesystem import Location, PathLike
+from termloom.sources.folders import read_text
 
 
 def write_ranked_tsv(ranked: DataFrame, path: PathLike, by: str, label: str, single_file: bool = True) -> None:
@@ -25,6 +26,16 @@ def write_ranked_tuples(ranked: DataFrame, path: PathLike, by: str, label: str,
     write_lines(ranked, path, F.concat(F.lit("("), _fields(",", by, label), F.lit(")")), ["rank"], single_file)
 
 
+def read_ranked_tsv(spark: SparkSession, path: PathLike, by: str, label: str) -> DataFrame:
+    """``(by, label)`` as strings, from the lines of ``write_ranked_tsv``."""
+    return _parse(read_text(spark, path), r"(?s)([^\t]*)\t(.*)", by, label)
+
+
+def read_ranked_tuples(spark: SparkSession, path: PathLike, by: str, label: str) -> DataFrame:
+    """``(by, label)`` as strings, from the lines of ``write_ranked_tuples``."""
+    return _parse(read_text(spark, path), r"(?s)\(([^,]*),(.*)\)", by, label)
+
+
 def write_lines(
     rows: DataFrame, path: PathLike, line: Column, order: Sequence[Column | str], single_file: bool = True
 ) -> None:
@@ -39,9 +50,13 @@ def write_lines(
         names = [name for name in staging.child_names() if name.startswith("part-")]
         parts = [staging / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
         joined = staging / "joined"
-        joined.fill_from([part for part in parts if part.n_bytes()])
+        joined.fill_from([part for part in parts if part.usage().n_bytes])
         joined.move_to(target)
 
 
 def _fields(separator: str, *columns: str) -> Column:
     return F.concat_ws(separator, *(F.col(column).cast("string") for column in columns))
+
+
+def _parse(lines: DataFrame, pattern: str, *columns: str) -> DataFrame:
+    return lines.select(*(F.regexp_extract("text", pattern, group).alias(name) for group, name in enumerate(columns, 1)))

@@ -18,6 +18,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from termloom.session import is_local
 from termloom.sources.filesystem import Location, PathLike, literal_path
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -26,11 +27,10 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.startswith("local"):
+    if is_local(spark):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -36,6 +36,6 @@ def read_table(spark: SparkSession, data_dir: PathLike, name: str, spread: bool
     location = Location(spark, f"{data_dir}/{name}.parquet")
     table = spark.read.schema(SCHEMAS[name]).parquet(literal_path(location))
     cores = spark.sparkContext.defaultParallelism
-    if spread and location.n_bytes() < cores * SMALLEST_SPLIT_BYTES:
+    if spread and location.usage().n_bytes < cores * SMALLEST_SPLIT_BYTES:
         return table.repartition(cores)
     return table
