@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.operators.overlap import matrix_cells
@@ -21,10 +21,14 @@ COUNT_MIN_WIDTH = 1 << 18
 # A frequent-items sketch with m counters is off by at most this many m-ths of all tokens.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# The tasks' sketches of one group are first merged in this many places, and only then in one.
+MERGE_FAN_IN = 512
+
 
 def vocabulary_sketches(tokens: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add a HyperLogLog ``sketch`` of its terms to each ``(*by, n_docs)`` group; null without terms."""
-    sketches = tokens.groupBy(*by).agg(F.hll_sketch_agg("term", LOG_SKETCH_SIZE).alias("sketch"))
+    parts = _in_parts(tokens, by).agg(F.hll_sketch_agg("term", LOG_SKETCH_SIZE).alias("sketch"))
+    sketches = parts.groupBy(*by).agg(F.hll_union_agg("sketch").alias("sketch"))
     return sizes.join(sketches, list(by), "left")
 
 
@@ -43,7 +47,8 @@ def overlap_sketches(tokens: DataFrame, collections: DataFrame) -> DataFrame:
     """``(collection, sketch)``: a theta sketch of each collection's terms, which can be intersected."""
     # The bare names give an empty sketch to the collections without terms.
     terms = tokens.select("collection", "term").unionByName(collections.select("collection"), allowMissingColumns=True)
-    return terms.groupBy("collection").agg(F.theta_sketch_agg("term", LOG_SKETCH_SIZE).alias("sketch"))
+    parts = _in_parts(terms, ["collection"]).agg(F.theta_sketch_agg("term", LOG_SKETCH_SIZE).alias("sketch"))
+    return parts.groupBy("collection").agg(F.theta_union_agg("sketch", LOG_SKETCH_SIZE).alias("sketch"))
 
 
 def estimate_overlaps(sketches: DataFrame) -> DataFrame:
@@ -65,8 +70,10 @@ def frequent_terms(tokens: DataFrame, by: Sequence[str], min_share: float) -> Da
     error, cutoff = min_share / 5, min_share * 4 / 5
     n_counters = math.ceil(FREQUENT_ITEMS_ERROR / error)
     n_reported = math.ceil(1 / (cutoff - error))
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(n_reported), F.lit(n_counters))
-    summaries = tokens.groupBy(*by).agg(leaders.alias("leaders"), F.count("*").alias("n_tokens"))
+    sketch = F.expr(f"approx_top_k_accumulate(term, {n_counters})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_reported})")
+    parts = _in_parts(tokens, by).agg(sketch.alias("sketch"), F.count("*").alias("n_tokens"))
+    summaries = parts.groupBy(*by).agg(leaders.alias("leaders"), F.sum("n_tokens").alias("n_tokens"))
     terms = summaries.select(*by, F.inline("leaders").alias("term", "occurrences"), "n_tokens")
     return terms.where(F.col("occurrences") >= F.col("n_tokens") * cutoff)
 
@@ -98,6 +105,11 @@ def score_quantiles(scores: DataFrame, quantiles: Mapping[str, float], accuracy:
     )
 
 
+def _in_parts(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group so that no single task has to merge a sketch from every task that read the input."""
+    return rows.withColumn("_part", F.spark_partition_id() % MERGE_FAN_IN).groupBy(*by, "_part")
+
+
 def _cells(word: str) -> Column:
     """One ``cell`` row per layer: the counters that a word falls into."""
     cells = [

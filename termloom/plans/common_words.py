@@ -12,6 +12,7 @@ from termloom.operators.word_lists import WordList
 from termloom.plans.arguments import as_lines, as_word_list, check_arguments
 from termloom.plans.stages import Stage, run_stages
 from termloom.sources.filesystem import PathLike
+from termloom.sources.pinning import pin_settings
 from termloom.sources.ranked_files import write_ranked_tsv
 from termloom.sources.scratch import scratch_path
 
@@ -45,18 +46,16 @@ def run_common_words(
     on from there.
     """
     check_arguments(spark, output, left=left, right=right, stopwords=stopwords)
-    stopwords = as_word_list(spark, stopwords)
-
-    def count(source: DataFrame | PathLike) -> DataFrame:
-        return word_count(tokenize(as_lines(spark, source), "strip", stopwords))
-
+    left, right, stopwords = as_lines(spark, left), as_lines(spark, right), as_word_list(spark, stopwords)
+    work_dir = work_dir or scratch_path(spark, "stages")
+    pin_settings(spark, work_dir, stopwords=stopwords)
     recipes = {
-        "count_input1": lambda _: count(left),
-        "count_input2": lambda _: count(right),
+        "count_input1": lambda _: word_count(tokenize(left, "strip", stopwords)),
+        "count_input2": lambda _: word_count(tokenize(right, "strip", stopwords)),
         "common": lambda done: common_terms(done["count_input1"], done["count_input2"]),
         "sorted": lambda done: rank_terms(done["common"]),
     }
-    stages = run_stages(spark, work_dir or scratch_path(spark, "common-words"), recipes, stop_after)
+    stages = run_stages(spark, work_dir, recipes, stop_after)
     if stop_after is None:
         write_ranked_tsv(stages["sorted"].rows, output, "common_count", "term", single_file)
     return stages

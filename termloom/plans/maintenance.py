@@ -19,6 +19,7 @@ from termloom.operators.weights import normalize, tfidf
 from termloom.operators.word_lists import WordList, inline_if_short
 from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import clustered_by_term
+from termloom.sources.pinning import pin_settings
 from termloom.sources.versions import IncrementalTable, VersionedTable
 
 
@@ -47,15 +48,13 @@ class CorpusStore:
 
 
 class PostingsStore:
-    """The term counts and the document list of a corpus. A change tokenizes only its own text.
-
-    Open it with the same ``profile`` and ``stopwords`` every time.
-    """
+    """The term counts and the document list of a corpus. A change tokenizes only its own text."""
 
     def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None, profile: str = "split"):
         self._table = IncrementalTable(spark, root, merge_versions)
         self._stopwords = inline_if_short(stopwords)
         self._profile = profile
+        pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
 
     def create(self, docs: DataFrame) -> DataFrame:
         """Count the terms of the initial ``(doc_id, text)`` rows and return them as stored."""

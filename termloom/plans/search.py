@@ -19,6 +19,7 @@ from termloom.plans.stages import Stage, run_stages
 from termloom.sources.filesystem import PathLike
 from termloom.sources.folders import list_documents, read_text
 from termloom.sources.index_files import load_index, save_index
+from termloom.sources.pinning import pin_settings
 from termloom.sources.ranked_files import write_ranked_tsv, write_ranked_tuples
 from termloom.sources.scratch import materialize
 
@@ -139,6 +140,7 @@ def run_search_in_stages(
     """
     check_arguments(spark, output, corpus=corpus, stopwords=stopwords, query=query, work_dir=work_dir)
     stopwords, query = dialect.word_list(spark, stopwords), dialect.word_list(spark, query)
+    pin_settings(spark, work_dir, stopwords=stopwords, query=query, profile=dialect.profile, n=n)
     opened = cache(lambda: Corpus.of(spark, corpus))
     recipes = {
         "corpus_size": lambda _: opened().size(),

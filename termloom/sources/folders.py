@@ -7,6 +7,10 @@ and ill-formed sequences become U+FFFD.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,29 +63,29 @@ def read_corpus(spark: SparkSession, path: PathLike) -> DataFrame:
 def write_files(files: DataFrame, folder: PathLike) -> None:
     """Write ``(path, content)`` rows byte for byte as files below ``folder``, from the executors.
 
-    A file appears under its name only once it is whole, so a watcher never sees half of one and a
-    retried task does no harm.
+    A file appears under its name only once it is whole, so a watcher never sees half of one. No file
+    is replaced: one that a retried task finds in place is kept, and one with other content is an error.
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
     target_uri = target.uri
 
     def write_partition(rows):
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         filesystem, root = FileSystem.from_uri(target_uri)
         for path, content in rows:
             if {"", ".", ".."} & set(path.split("/")):
                 raise ValueError(f"not a plain relative path: {path!r}")
+            finished, unfinished = f"{root}/{path}", f"{root}/.{uuid.uuid4().hex}.part"
+            if filesystem.get_file_info(finished).is_file:
+                with filesystem.open_input_file(finished) as existing:
+                    if existing.read() != content:
+                        raise FileExistsError(f"another file is in the way: {finished}")
+                continue
             if "/" in path:
-                filesystem.create_dir(f"{root}/{posixpath.dirname(path)}")
-            unfinished = f"{root}/.{uuid.uuid4().hex}.part"
+                filesystem.create_dir(posixpath.dirname(finished))
             with filesystem.open_output_stream(unfinished, compression=None) as output:
                 output.write(content)
-            filesystem.move(unfinished, f"{root}/{path}")
+            filesystem.move(unfinished, finished)
 
     files.select("path", "content").foreachPartition(write_partition)
 

@@ -16,6 +16,7 @@ from termloom.operators.weights import document_frequency, weigh_postings, with_
 from termloom.operators.word_lists import WordList, inline_if_short
 from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import clustered_by_term
+from termloom.sources.pinning import pin_settings
 from termloom.sources.versions import IncrementalTable, VersionedTable
 from termloom.streaming.corpus import CHANGE_SCHEMA
 from termloom.streaming.job import StreamJob
@@ -44,6 +45,7 @@ class QueryAlerts(StreamJob):
         self._threshold = threshold
         self._stopwords = inline_if_short(stopwords)
         self._profile = profile
+        pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
         self._vocabulary_table = VersionedTable(spark, f"{root}/vocabulary")
         query_type = dict(self._queries.frame.dtypes)["query_id"]
         schema = f"change_id bigint, query_id {query_type}, doc_id string, score double"

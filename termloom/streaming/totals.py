@@ -15,6 +15,7 @@ from termloom.operators.ranking import top_per_group
 from termloom.operators.tokens import tokenize, word_count
 from termloom.operators.word_lists import WordList, inline_if_short, remove_stopwords
 from termloom.sources.filesystem import PathLike
+from termloom.sources.pinning import pin_settings
 from termloom.sources.versions import IncrementalTable
 from termloom.streaming.job import StreamJob
 
@@ -29,6 +30,7 @@ class RunningTotals(StreamJob):
     def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None = None):
         super().__init__(spark, root)
         self._stopwords = inline_if_short(stopwords)
+        pin_settings(spark, root, stopwords=self._stopwords)
         merge = upsert(self.key, [F.desc("batch")])
         self._table = IncrementalTable(spark, f"{root}/totals", merge, schema=f"{self.stored_schema}, batch bigint")
 

@@ -69,5 +69,14 @@ def corpus_texts(tables: Mapping[str, list[tuple]]) -> dict[str, str | None]:
     return {name: text for name, _, _, text in tables["corpus_files"]}
 
 
+def stop_entries(tables: Mapping[str, list[tuple]]) -> set[str]:
+    return {entry for _, entry in tables.get("stop_words", [])}
+
+
+def saved_queries(tables: Mapping[str, list[tuple]]) -> dict[str, set[str]]:
+    lines = tables["query_lines"]
+    return {name: {entry for query, _, entry in lines if query == name} for name, _, _ in lines}
+
+
 def corpus_index(tables: Mapping[str, list[tuple]]) -> dict[object, dict[str, float]]:
-    return index(corpus_texts(tables), {entry for _, entry in tables.get("stop_words", [])})
+    return index(corpus_texts(tables), stop_entries(tables))

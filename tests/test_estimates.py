@@ -10,7 +10,7 @@ import pytest
 from termloom.queries import estimates
 from tests import brute_force
 from tests.comparing import rows_of
-from tests.sample_data import JANUARY, QUERIES, STOP_ENTRIES, prose, write_tables
+from tests.sample_data import JANUARY, prose, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +36,9 @@ def wide_dir(wide_tables, tmp_path_factory):
 
 
 def test_vocabulary_sizes(spark, wide_tables, wide_dir):
-    groups = defaultdict(list)
+    groups, stopwords = defaultdict(list), brute_force.stop_entries(wide_tables)
     for _, collection, modified_at, text in wide_tables["corpus_files"]:
-        terms = brute_force.terms(text, "split", STOP_ENTRIES)
+        terms = brute_force.terms(text, "split", stopwords)
         for key in (("collection", collection or "unfiled"), ("month", f"{modified_at:%Y-%m}"), ("all", "all")):
             groups[key].append(terms)
 
@@ -50,9 +50,9 @@ def test_vocabulary_sizes(spark, wide_tables, wide_dir):
 
 
 def test_collection_overlaps(spark, wide_tables, wide_dir):
-    vocabularies = defaultdict(set)
+    vocabularies, stopwords = defaultdict(set), brute_force.stop_entries(wide_tables)
     for _, collection, _, text in wide_tables["corpus_files"]:
-        vocabularies[collection or "unfiled"].update(brute_force.terms(text, "strip", STOP_ENTRIES))
+        vocabularies[collection or "unfiled"].update(brute_force.terms(text, "strip", stopwords))
 
     found = rows_of(estimates.collection_overlap_approx(spark, wide_dir))
     assert sorted(row[:2] for row in found) == list(combinations(sorted(vocabularies), 2))
@@ -63,9 +63,9 @@ def test_collection_overlaps(spark, wide_tables, wide_dir):
 
 
 def test_frequent_words(spark, wide_tables, wide_dir):
-    counts = defaultdict(Counter)
+    counts, stopwords = defaultdict(Counter), brute_force.stop_entries(wide_tables)
     for _, folder, _, line in wide_tables["text_lines"]:
-        counts[folder].update(brute_force.terms(line, "strip", STOP_ENTRIES))
+        counts[folder].update(brute_force.terms(line, "strip", stopwords))
     totals = {folder: bag.total() for folder, bag in counts.items()}
 
     found = rows_of(estimates.frequent_words_approx(spark, wide_dir))
@@ -90,8 +90,8 @@ def test_document_frequencies(spark, wide_tables, wide_dir):
 
 
 def test_score_quantiles(spark, wide_tables, wide_dir):
-    vectors = brute_force.corpus_index(wide_tables)
-    scores = {name: list(brute_force.scores(vectors, words).values()) for name, words in QUERIES.items()}
+    vectors, queries = brute_force.corpus_index(wide_tables), brute_force.saved_queries(wide_tables)
+    scores = {name: list(brute_force.scores(vectors, words).values()) for name, words in queries.items()}
 
     found = rows_of(estimates.score_quantiles_approx(spark, wide_dir))
     assert sorted(row[:2] for row in found) == sorted((name, len(values)) for name, values in scores.items() if values)

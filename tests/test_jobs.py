@@ -112,3 +112,11 @@ def test_a_half_written_stage_is_done_again(spark, tmp_path):
 def test_an_unknown_stage_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no stage is called"):
         run_stages(spark, tmp_path, {"only": lambda _: spark.range(1)}, stop_after="other")
+
+
+def test_a_work_folder_refuses_another_query(spark, here):
+    rest = (here / "out.tsv", here / "work")
+    run_search_in_stages(spark, here / "docs", ["the"], ["apple", "date"], *rest, stop_after="corpus_size")
+    run_search_in_stages(spark, here / "docs", here / "stop.txt", ["date", "apple"], *rest, stop_after="corpus_size")
+    with pytest.raises(ValueError, match="another value"):
+        run_search_in_stages(spark, here / "docs", ["the"], ["cherry"], *rest)

@@ -13,7 +13,7 @@ from termloom.operators.matrix import SparseMatrix
 from termloom.queries import models
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from tests.sample_data import JANUARY, QUERIES, write_tables
+from tests.sample_data import JANUARY, write_tables
 
 SUBJECTS = "ABCDEFGH"
 
@@ -68,7 +68,8 @@ def test_clusters_are_stable_and_keep_copies_together(spark, tables, sample_dir)
     own = cosines[np.arange(len(found)), clusters]
     assert [row[2] for row in found] == pytest.approx(own)
     assert np.mean(cosines.max(axis=1) <= own + 1e-9) >= 0.98
-    assert len({cluster for name, cluster, _ in found if name.startswith("copy")}) == 1
+    texts = brute_force.corpus_texts(tables)
+    assert len({(texts[name], cluster) for name, cluster, _ in found}) == len({texts[row[0]] for row in found})
 
     dealt = np.arange(len(found)) % 8
     for _ in range(10):
@@ -76,7 +77,7 @@ def test_clusters_are_stable_and_keep_copies_together(spark, tables, sample_dir)
     assert own.mean() >= cosines_to_means(weights, dealt, range(8))[np.arange(len(found)), dealt].mean() - 1e-9
 
 
-def test_classifier_agrees_with_dense_centroids_and_generalizes(spark, tables, sample_dir):
+def test_classifier_agrees_with_dense_centroids(spark, tables, sample_dir):
     names, _, weights = dense_index(tables)
     labels = {name: (topic, at) for name, topic, at in tables["file_labels"] if topic}
     roles = [("train" if labels[name][1] < models.TEST_LABELS_FROM else "test") if name in labels else "unlabelled" for name in names]
@@ -85,7 +86,12 @@ def test_classifier_agrees_with_dense_centroids_and_generalizes(spark, tables, s
     predicted = [topics[best] for best in cosines_to_means(weights, taught, topics).argmax(axis=1)]
 
     assert_same_rows(models.topic_classifier(spark, sample_dir), zip(names, roles, predicted))
-    held_out = [topic == labels[name][0] for name, role, topic in zip(names, roles, predicted) if role == "test"]
+
+
+def test_classifier_is_accurate_on_held_out_labels(spark, tables, sample_dir):
+    labels = {name: topic for name, topic, _ in tables["file_labels"]}
+    found = rows_of(models.topic_classifier(spark, sample_dir))
+    held_out = [topic == labels[name] for name, role, topic in found if role == "test"]
     assert len(held_out) > 15 and np.mean(held_out) > 0.9
 
 
@@ -105,15 +111,15 @@ def gradient_descent(features, labels):
 
 
 def test_relevance_probabilities_agree_with_gradient_descent(spark, tables, sample_dir):
-    vectors = brute_force.corpus_index(tables)
+    vectors, queries = brute_force.corpus_index(tables), brute_force.saved_queries(tables)
     matches = {
         (query, doc): (score, len(vectors[doc].keys() & set(words)))
-        for query, words in QUERIES.items()
+        for query, words in queries.items()
         for doc, score in brute_force.scores(vectors, words).items()
     }
     relevant = defaultdict(bool)
     for _, query, doc, grade in tables["judgments"]:
-        if query in QUERIES and doc in vectors and grade is not None:
+        if query in queries and doc in vectors and grade is not None:
             relevant[query, doc] |= grade >= 2
     fitted = gradient_descent([(1, *matches.get(pair, (0, 0))) for pair in relevant], list(relevant.values()))
 

@@ -13,7 +13,6 @@ from termloom.queries import batch_search
 from termloom.sources.scratch import materialize
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from tests.sample_data import QUERIES
 
 WORDS = [f"w{number}" for number in range(150)]
 ZIPF = [1 / place for place in range(1, 151)]
@@ -77,7 +76,7 @@ def test_a_pruned_index_loses_no_more_than_its_tolerance(spark, tables, sample_d
     vectors, tolerance = brute_force.corpus_index(tables), batch_search.PRUNING_TOLERANCE
     assert any(weight < tolerance for vector in vectors.values() for weight in vector.values())
     hits = rows_of(batch_search.search_pruned_index(spark, sample_dir))
-    for name, words in QUERIES.items():
+    for name, words in brute_force.saved_queries(tables).items():
         true = brute_force.scores(vectors, words)
         floor = {doc: score - tolerance * len(vectors[doc].keys() & set(words)) for doc, score in true.items()}
         found = {doc: score for query, _, doc, score in sorted(hits) if query == name}

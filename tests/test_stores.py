@@ -117,3 +117,13 @@ def test_a_stopped_index_update_can_be_run_again(spark, tmp_path, docs, feed, mo
 
     IndexStore(spark, tmp_path, None).update(feed)
     assert_same_rows(stored_weights(), fresh_weights({"kept": "cat dog", "rewritten": "fox dog", "added": None}))
+
+
+def test_stored_counts_refuse_another_stop_list(spark, tmp_path, long_word_lists):
+    def stop_list(*words):
+        return spark.createDataFrame([(word,) for word in words], "term string")
+
+    IndexStore(spark, tmp_path, stop_list("the", "of"))
+    IndexStore(spark, tmp_path, stop_list("of", "the", "of"))
+    with pytest.raises(ValueError, match="another value"):
+        IndexStore(spark, tmp_path, stop_list("the"))

@@ -17,7 +17,7 @@ from termloom.streaming.searching import RequestAnswers
 from termloom.streaming.totals import CommonWords, WordCounts
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.sample_data import JANUARY, STOP_ENTRIES
+from tests.sample_data import JANUARY
 
 
 def deliver(spark, job, folder, rows):
@@ -39,7 +39,8 @@ def crash_after_storing(job, folder):
 
 def test_word_counts_of_a_watched_folder(spark, tables, sample_dir):
     texts = brute_force.folder_documents(tables["inbox_files"]).values()
-    expected = Counter(term for text in texts for term in brute_force.terms(text, "strip", STOP_ENTRIES))
+    stopwords = brute_force.stop_entries(tables)
+    expected = Counter(term for text in texts for term in brute_force.terms(text, "strip", stopwords))
     assert_same_rows(streams.stream_folder_word_count(spark, sample_dir), expected.items())
 
 
