@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import collect_in_order
 from termloom.functions.scores import best_first
 from termloom.operators.ranking import top_per_group
 
@@ -19,10 +20,9 @@ def top_terms(index: DataFrame, n: int) -> DataFrame:
 def serving_lists(index: DataFrame, n: int) -> DataFrame:
     """``(term, df, max_weight, doc_ids)``: each term with its ``n`` heaviest documents in order."""
     heads = top_per_group(index.select("term", "doc_id", "weight"), ["term"], best_first("weight"), n)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_id")))["doc_id"]
-    # Weights that round alike are ordered by id, so the very largest need not be among the heads.
+    # Nearly equal weights are ordered by id, so the very largest need not be among the heads.
     totals = index.groupBy("term").agg(F.count("*").alias("df"), F.max("weight").alias("max_weight"))
-    return totals.join(heads.groupBy("term").agg(in_order.alias("doc_ids")), "term")
+    return totals.join(heads.groupBy("term").agg(collect_in_order("doc_id", "rank").alias("doc_ids")), "term")
 
 
 def prune_index(index: DataFrame, tolerance: float) -> DataFrame:

@@ -20,9 +20,12 @@ from termloom.sources.scratch import materialize_with_totals
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 MAX_DEFAULT_BROADCAST_BYTES = 256 << 20
 HEAP_PARTS_PER_BROADCAST = 32
+# What a hash table spends on a row besides its values.
 HASH_ENTRY_BYTES = 32
+# The part of the broadcast limit that is set aside for the partners of each busy key.
 BYTES_PER_BUSY_KEY = 1_024
 N_SALTS = 64
+MAX_PUSHED_KEYS = 500
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -124,6 +127,17 @@ def skew_join(rows: DataFrame, partner: DataFrame | Sized, on: str | Sequence[st
     return SkewedRows(rows, on).join(partner, how)
 
 
+def prune_scan(table: DataFrame, wanted: Sized, key: str) -> DataFrame:
+    """Prepare a stored table for an inner or semi join with ``wanted`` on ``key``.
+
+    A join reads the whole table. A few wanted keys are therefore repeated as a filter, with which
+    Parquet skips the row groups that hold none of them. Many keys leave the table as it is.
+    """
+    if wanted.n_rows > MAX_PUSHED_KEYS or not wanted.fits:
+        return table
+    return table.where(F.col(key).isin({row[0] for row in wanted.frame.select(key).collect()}))
+
+
 def _total_bytes(schema: StructType) -> Column:
     row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
     return F.expr(f"coalesce(sum({HASH_ENTRY_BYTES}L + {row_bytes}), 0)")

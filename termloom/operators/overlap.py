@@ -22,7 +22,8 @@ def common_terms(left_counts: DataFrame, right_counts: DataFrame) -> DataFrame:
 def count_side_by_side(tokens: DataFrame) -> DataFrame:
     """``(term, left_count, right_count)`` from ``(is_left, term)`` tokens, in a single aggregation."""
     is_left = F.col("is_left")
-    return tokens.groupBy("term").agg(F.count_if(is_left).alias("left_count"), F.count_if(~is_left).alias("right_count"))
+    counts = [F.count_if(is_left).alias("left_count"), F.count_if(~is_left).alias("right_count")]
+    return tokens.groupBy("term").agg(*counts)
 
 
 def shared_terms(side_by_side: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ class PairComparison:
     """Compares the requested ``(pair_id, left_id, right_id)`` pairs of texts given as lines.
 
     A text is counted once however many pairs name it, and two texts are compared once however
-    often, and whichever way round, they are asked for. A comparison walks the smaller vocabulary
+    often, and in whichever order, they are asked for. A comparison walks the smaller vocabulary
     and looks its terms up in the larger, so a huge text in many pairs is never multiplied.
     """
 

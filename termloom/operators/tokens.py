@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import collect_in_order
 from termloom.functions.text import Profile, count_repeats, profile_named
 from termloom.operators.word_lists import WordList, inline_if_short, remove_stopwords
 from termloom.sources.scratch import materialize
@@ -37,8 +38,8 @@ def term_sequences(texts: DataFrame, profile: str, stopwords: WordList | None =
     if not isinstance(stopwords, DataFrame):
         return texts.select(*carried, rules.terms("text", stopwords).alias("terms"))
     numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    in_order = F.sort_array(F.collect_list(F.struct("_chunk", "_piece", "term")))["term"]
-    return _tokens_by_join(numbered, rules, stopwords).groupBy("_row", *carried).agg(in_order.alias("terms")).drop("_row")
+    by_text = _tokens_by_join(numbered, rules, stopwords).groupBy("_row", *carried)
+    return by_text.agg(collect_in_order("term", "_chunk", "_piece").alias("terms")).drop("_row")
 
 
 def word_count(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:

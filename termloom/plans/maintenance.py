@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.changes import VERSION_COLUMNS, as_first_versions, latest_changes, merge_versions
-from termloom.operators.joins import measure
+from termloom.operators.joins import measure, prune_scan
 from termloom.operators.tokens import pack_postings, unpack_postings
 from termloom.operators.weights import normalize, tfidf
 from termloom.operators.word_lists import WordList, inline_if_short
@@ -51,7 +51,7 @@ class PostingsStore:
     """The term counts and the document list of a corpus. A change tokenizes only its own text."""
 
     def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None, profile: str = "split"):
-        self._table = IncrementalTable(spark, root, merge_versions)
+        self._table = IncrementalTable(spark, root, merge_versions, lookup_key="doc_id")
         self._stopwords = inline_if_short(stopwords)
         self._profile = profile
         pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
@@ -75,8 +75,12 @@ class PostingsStore:
 
     def versions_of(self, docs: DataFrame, up_to: float = math.inf) -> DataFrame:
         """The rows, deletions included, that some documents had after update ``up_to``."""
-        doc_ids = measure(docs.select("doc_id")).hinted
-        return self._table.read(up_to, keep=lambda rows: rows.join(doc_ids, "doc_id", "left_semi"))
+        doc_ids = measure(docs.select("doc_id"))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return prune_scan(rows, doc_ids, "doc_id").join(doc_ids.hinted, "doc_id", "left_semi")
+
+        return self._table.read(up_to, keep=wanted)
 
     def _pack(self, versions: DataFrame) -> DataFrame:
         return pack_postings(versions.select("doc_id", *VERSION_COLUMNS, "text"), self._profile, self._stopwords)

@@ -70,7 +70,8 @@ class Corpus:
 
     def size(self) -> DataFrame:
         """``count`` as a one-row table ``(n_docs)``, to be stored beside the postings."""
-        return self.texts.sparkSession.range(1, numPartitions=1).select(F.lit(self.count()).cast("long").alias("n_docs"))
+        n_docs = F.lit(self.count()).cast("long").alias("n_docs")
+        return self.texts.sparkSession.range(1, numPartitions=1).select(n_docs)
 
     def postings(self, profile: str, stopwords: WordList | None) -> DataFrame:
         """``(doc_id, term, tf)``."""

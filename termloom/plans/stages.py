@@ -42,9 +42,8 @@ def run_stages(
     stages: dict[str, Stage] = {}
     for name, recipe in recipes.items():
         table = VersionedTable(spark, f"{work_dir}/stages/{name}")
-        earlier_run, folder = table.newest()
-        if folder:
-            stages[name] = Stage(table.read_folders(folder), earlier_run)
+        if stored := table.newest():
+            stages[name] = Stage(table.read(stored), stored.number)
         else:
             rows = recipe({earlier: stage.rows for earlier, stage in stages.items()})
             stages[name] = Stage(table.write(rows, this_run), this_run)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import expansion, results, retrieval
 from termloom.operators.inverted_lists import prune_index
+from termloom.operators.joins import Sized, prune_scan
 from termloom.operators.ranking import rank_documents, top_documents
 from termloom.operators.scoring import relevance_by_query, score_all_terms, score_by_query
 from termloom.operators.weights import document_count, normalize
@@ -30,16 +31,16 @@ FROM {sql.SAVED_RANKINGS} QUALIFY rank <= {HITS_PER_QUERY}"""
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the index once, answer every saved query from it, and store the best hits as a table."""
     data = Inputs(spark, data_dir)
-    index = _saved(normalize(data.weighted()).select("doc_id", "term", "weight"))
-    hits = results.top_with_match_count(relevance_by_query(index, data.saved_queries), HITS_PER_QUERY)
+    scores = _scores_from_saved(normalize(data.weighted()).select("doc_id", "term", "weight"), data.saved_queries)
+    hits = results.top_with_match_count(scores, HITS_PER_QUERY)
     return store(report(hits, "query_file", "rank", "file_name", "score", "n_matches"), scratch_path(spark, "hits"))
 
 
 def search_pruned_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the saved queries from a smaller index, at a bounded loss of score per matched word."""
     data = Inputs(spark, data_dir)
-    index = _saved(prune_index(normalize(data.weighted()), PRUNING_TOLERANCE))
-    return _hits(_best(relevance_by_query(index, data.saved_queries)))
+    index = prune_index(normalize(data.weighted()), PRUNING_TOLERANCE)
+    return _hits(_best(_scores_from_saved(index, data.saved_queries)))
 
 
 ALL_TERMS_HITS_SQL = f"""
@@ -71,7 +72,8 @@ def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best hits of each saved query, each with the line that matches best."""
     data = Inputs(spark, data_dir)
     hits = _best(score_by_query(data.weighted(), data.saved_queries))
-    return _hits(results.with_snippets(hits, data.corpus, data.saved_queries, "split", data.stopwords), "line_no", "snippet")
+    shown = results.with_snippets(hits, data.table("corpus_files"), data.saved_queries, "split", data.stopwords)
+    return _hits(shown, "line_no", "snippet")
 
 
 FACETS_SQL = f"""
@@ -200,10 +202,11 @@ def search_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(similar, "example_file", "rank", "file_name", "score", example_id="example_file")
 
 
-def _saved(index: DataFrame) -> DataFrame:
+def _scores_from_saved(index: DataFrame, queries: Sized) -> DataFrame:
+    """Save an index, load it again and score from that alone."""
     path = scratch_path(index.sparkSession, "index")
     save_index(index, path)
-    return load_index(index.sparkSession, path)
+    return relevance_by_query(prune_scan(load_index(index.sparkSession, path), queries, "term"), queries)
 
 
 def _best(scores: DataFrame) -> DataFrame:

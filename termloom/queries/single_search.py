@@ -14,9 +14,11 @@ from termloom.queries.inputs import Inputs, report
 from termloom.sources import ranked_files
 from termloom.sources.scratch import materialize, scratch_path
 
-DEFAULT_QUERY = tuple("reon annd enen heat".split())
-DEFAULT_STOPWORDS = tuple(
-    "the and of to in a is that it as be was for with this on an are by from at de la des que und von den mit est".split()
+# The words that a search of the documents table uses unless it is given others.
+DEFAULT_QUERY = ("reon", "annd", "enen", "heat")
+DEFAULT_STOPWORDS = (
+    *"the and of to in a is that it as be was for with this on an are by from at".split(),
+    *"de la des que und von den mit est".split(),
 )
 DEFAULT_N = 10
 
@@ -38,8 +40,8 @@ ASCII_RANKING_SQL = f"SELECT * FROM {sql.ranked(_ASCII_SCORES)}"
 def search_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """``search`` with ASCII splitting, space-separated word lists and ``(score,file)`` output lines."""
     data = Inputs(spark, data_dir)
-    output = scratch_path(spark, "ranking")
-    return _ranking(jobs.run_search(spark, data.corpus, data.table("stop_words"), data.query, output, dialect=jobs.ASCII))
+    stop_list, output = data.table("stop_words"), scratch_path(spark, "ranking")
+    return _ranking(jobs.run_search(spark, data.corpus, stop_list, data.query, output, dialect=jobs.ASCII))
 
 
 def search_folder(spark: SparkSession, data_dir: str) -> DataFrame:

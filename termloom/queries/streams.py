@@ -33,7 +33,8 @@ def stream_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the common words of the two inputs current while their lines arrive."""
     data, folder = Inputs(spark, data_dir), F.col("folder")
     job = CommonWords(spark, scratch_path(spark, "common-words"), data.stopwords)
-    replay_rows(job, data.lines.where(folder.isin(LEFT_FOLDER, RIGHT_FOLDER)).withColumn("is_left", folder == LEFT_FOLDER))
+    lines = data.lines.where(folder.isin(LEFT_FOLDER, RIGHT_FOLDER))
+    replay_rows(job, lines.withColumn("is_left", folder == LEFT_FOLDER))
     return report(job.result(), "*", left_count="count_input1", right_count="count_input2")
 
 

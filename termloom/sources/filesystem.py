@@ -16,6 +16,8 @@ PathLike = str | os.PathLike
 
 
 class Usage(NamedTuple):
+    """How many files there are, and their total size."""
+
     n_files: int
     n_bytes: int
 

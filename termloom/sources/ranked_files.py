@@ -59,4 +59,4 @@ def _fields(separator: str, *columns: str) -> Column:
 
 
 def _parse(lines: DataFrame, pattern: str, *columns: str) -> DataFrame:
-    return lines.select(*(F.regexp_extract("text", pattern, group).alias(name) for group, name in enumerate(columns, 1)))
+    return lines.select([F.regexp_extract("text", pattern, group).alias(name) for group, name in enumerate(columns, 1)])

@@ -11,6 +11,7 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,48 +21,63 @@ from termloom.sources.filesystem import Location, PathLike, literal_path
 FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
+class Version(NamedTuple):
+    """One finished write."""
+
+    number: int
+    folder: str
+
+
 class VersionedTable:
-    """Numbered versions of a table below one root folder."""
+    """Numbered versions of a table below one root folder.
 
-    def __init__(self, spark: SparkSession, root: PathLike, schema: StructType | str | None = None):
+    The column named by ``lookup_key`` gets a Bloom filter, so that looking up a few of its values
+    skips nearly all row groups.
+    """
+
+    def __init__(self, spark: SparkSession, root: PathLike, schema: str | None = None, lookup_key: str | None = None):
         self._spark = spark
         self._root = Location(spark, root)
-        self._schema = schema
-
-    def finished(self, after: float = -1, up_to: float = math.inf) -> Iterator[tuple[int, str]]:
-        """The number and folder of each finished version in a range, newest first."""
+        self._schema: StructType | str | None = schema
+        self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if lookup_key:
+            self._write_options[f"parquet.bloom.filter.enabled#{lookup_key}"] = True
+            self._write_options["parquet.bloom.filter.adaptive.enabled"] = True
+
+    def finished(self, after: int = -1, up_to: float = math.inf) -> Iterator[Version]:
+        """The finished versions in a range of numbers, newest first and one per number."""
         matches = filter(None, map(FOLDER_NAME.fullmatch, self._root.child_names()))
         for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
             if after < number <= up_to and (self._root / f"{name}/_SUCCESS").exists():
                 up_to = number - 1
-                yield number, f"{self._root}/{name}"
+                yield Version(number, f"{self._root}/{name}")
 
-    def newest(self, up_to: float = math.inf) -> tuple[int, str] | tuple[None, None]:
-        """The number and folder of the newest finished version, if there is one."""
-        return next(self.finished(up_to=up_to), (None, None))
+    def newest(self, up_to: float = math.inf) -> Version | None:
+        """The newest finished version, if there is one."""
+        return next(self.finished(up_to=up_to), None)
 
-    def read(self) -> DataFrame:
-        """The rows of the newest finished version."""
-        _, folder = self.newest()
-        if folder is None:
-            raise FileNotFoundError(f"no finished version in {self._root}")
-        return self.read_folders(folder)
+    def next_number(self) -> int:
+        """The number after the newest finished one; 1 for a new table."""
+        newest = self.newest()
+        return newest.number + 1 if newest else 1
 
-    def read_folders(self, *folders: str) -> DataFrame:
-        """The rows of some of this table's versions together."""
+    def read(self, *versions: Version) -> DataFrame:
+        """The rows of the given versions together, by default those of the newest."""
+        versions = versions or (self.newest(),)
+        if versions[0] is None:
+            raise FileNotFoundError(f"no finished version in {self._root}")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*map(literal_path, folders))
+        rows = reader.parquet(*(literal_path(version.folder) for version in versions))
         self._schema = rows.schema
         return rows
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store a version, by default the next one, and return its rows as stored."""
-        if number is None:
-            number = (self.newest()[0] or 0) + 1
-        folder = f"{self._root}/v{number:08d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        number = self.next_number() if number is None else number
+        version = Version(number, f"{self._root}/v{number:08d}-{uuid.uuid4().hex}")
+        rows.write.options(**self._write_options).parquet(version.folder)
         self._schema = rows.schema
-        return self.read_folders(folder)
+        return self.read(version)
 
 
 # Gives a table's rows from its last snapshot, if it has one, and the updates written since.
@@ -88,29 +104,26 @@ class IncrementalTable:
         merge: Merge = append_rows,
         snapshot_every: int | None = 32,
         schema: str | None = None,
+        lookup_key: str | None = None,
     ):
         self._spark = spark
         self._root = root
-        self._snapshots = VersionedTable(spark, f"{root}/snapshots", schema)
-        self._updates = VersionedTable(spark, f"{root}/updates", schema)
+        self._snapshots = VersionedTable(spark, f"{root}/snapshots", schema, lookup_key)
+        self._updates = VersionedTable(spark, f"{root}/updates", schema, lookup_key)
         self._merge = merge
         self._snapshot_every = snapshot_every
         self._schema = schema
 
-    def exists(self) -> bool:
-        """Whether anything has been stored."""
-        return bool(self._snapshots.newest()[1] or self._updates.newest()[1])
-
     def create(self, rows: DataFrame) -> DataFrame:
         """Store the rows that the table holds before its first update, and return them as stored."""
-        if self.exists():
+        if self._snapshots.newest() or self._updates.newest():
             raise FileExistsError(f"there is a table at {self._root} already")
         return self._snapshots.write(rows, 0)
 
     def update(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store an update, by default the next one, and return its rows as stored."""
         if number is None:
-            number = max(self._updates.newest()[0] or 0, self._snapshots.newest()[0] or 0) + 1
+            number = max(self._updates.next_number(), self._snapshots.next_number())
         stored = self._updates.write(rows, number)
         if self._snapshot_every and number % self._snapshot_every == 0:
             self._snapshots.write(self.read(up_to=number), number)
@@ -118,11 +131,11 @@ class IncrementalTable:
 
     def read(self, up_to: float = math.inf, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as it stood after update ``up_to``. ``keep`` picks keys before they are merged."""
-        taken_at, folder = self._snapshots.newest(up_to)
-        snapshot = keep(self._snapshots.read_folders(folder)) if folder else None
-        later = [path for _, path in self._updates.finished(after=taken_at or 0, up_to=up_to)]
+        taken = self._snapshots.newest(up_to)
+        snapshot = keep(self._snapshots.read(taken)) if taken else None
+        later = list(self._updates.finished(after=taken.number if taken else 0, up_to=up_to))
         if later:
-            return self._merge(snapshot, keep(self._updates.read_folders(*later)))
+            return self._merge(snapshot, keep(self._updates.read(*later)))
         if snapshot is not None:
             return snapshot
         if self._schema is None:

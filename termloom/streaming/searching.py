@@ -1,4 +1,4 @@
-"""Searching on streams: arriving requests against stored documents, and the other way round."""
+"""Searching on streams: new documents against saved queries, and new requests against an index."""
 
 from __future__ import annotations
 

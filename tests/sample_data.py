@@ -24,7 +24,7 @@ ARROW_TYPES = {
 TOPICS = {name: [f"{name}{letter}" for letter in "abcdefghijklmnop"] for name in ("sea", "farm", "law", "music")}
 FILLER = ["the", "The", "of", "and", "don't", "the,", "(of)", "thing", "x=1", "$5", "«Été»", "snake_case", "日本語", "😀"]
 SEPARATORS = [" "] * 14 + ["  ", "\t", "\n", "\r\n", "\r", "\f", "\v", "\N{NO-BREAK SPACE}", ", ", ". ", "-"]
-STOP_ENTRIES = ["the", "of", "and", "the", "", " thing ", "don't", "The", "lawp musicp", "farmp\t", "# comment", "unused"]
+STOP_ENTRIES = ["the", "of", "and", "the", "", " thing ", "don't", "The", "lawp musicp", "farmp\t", "# note", "unused"]
 ODD_TEXTS = [None, "", "---", "the of and", "seaa", "e\N{COMBINING ACUTE ACCENT} é " + "long" * 300, "bob@mail.example"]
 QUERIES = {
     "query.txt": ["seaa", "farmb", "seaa", "Lawa", "lawb lawc", " musica\t", "", "the", "nowhere"],
@@ -160,7 +160,8 @@ def _judgments(rng: random.Random, topic_of: dict[str, str]) -> list[tuple]:
         query = rng.choice(["sea.txt", "sea.txt", "law.txt", "query.txt", "nothing.txt", "retired.txt"])
         name = rng.choice([*topic_of, "gone.txt", "mute.txt", "copy3.txt"])
         on_topic = query.startswith(topic_of.get(name, "?"))
-        rows.append((judgment_id, query, name, rng.choice([2, 2, 3, 1, None] if on_topic else [0, 0, 0, 0, 1, 2, None])))
+        grade = rng.choice([2, 2, 3, 1, None] if on_topic else [0, 0, 0, 0, 1, 2, None])
+        rows.append((judgment_id, query, name, grade))
     return rows
 
 

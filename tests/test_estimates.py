@@ -20,7 +20,7 @@ def wide_tables(tables):
     def text(n_words):
         return " ".join(f"w{int(rng.paretovariate(0.15)) % 400_000}" for _ in range(n_words))
 
-    more_files = [(f"wide{number}", f"wide{number % 3}", JANUARY, text(40) + " " + prose(rng)) for number in range(9_000)]
+    more_files = [(f"wide{n}", f"wide{n % 3}", JANUARY, f"{text(40)} {prose(rng)}") for n in range(9_000)]
     more_lines = [("wide.txt", "input1", line_no, text(100)) for line_no in range(3_000)]
     more_requests = [(1_000 + number, JANUARY, JANUARY, text(5)) for number in range(2_000)]
     return tables | {

@@ -20,7 +20,8 @@ def test_files_are_written_byte_for_byte(spark, tables, tmp_path):
     contents = {path: content for path, _, content in tables["inbox_files"]} | {"plain.gz": b"not compressed"}
     folder = tmp_path / "in box é%41+"
     write_files(spark.createDataFrame(list(contents.items()), "path string, content binary"), folder)
-    assert {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()} == contents
+    written = [path for path in folder.rglob("*") if path.is_file()]
+    assert {str(path.relative_to(folder)): path.read_bytes() for path in written} == contents
 
 
 def test_writing_again_is_harmless_but_replaces_nothing(spark, tmp_path):

@@ -1,7 +1,6 @@
 """The file-to-file jobs, through the library and the command line, and their restarts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from termloom import run_common_words, run_search, run_search_in_stages
 from termloom.cli import main
@@ -24,7 +23,7 @@ def here(tmp_path):
 
 
 def unreadable(spark):
-    return spark.range(1).select(F.col("id").cast("string").alias("doc_id"), F.raise_error("gone").cast("string").alias("text"))
+    return spark.range(1).selectExpr("string(id) AS doc_id", "string(raise_error('gone')) AS text")
 
 
 def scored_lines(path, separator="\t"):

@@ -18,6 +18,15 @@ def skewed(spark):
     return spark.range(4_000, numPartitions=8).select(key.alias("key"), "id")
 
 
+def partners(spark, n_keys, n_hot_partners):
+    values = spark.range(1 - n_hot_partners, n_keys).toDF("value")
+    return values.select(F.greatest("value", F.lit(0)).alias("key"), "value")
+
+
+def checksum(frame):
+    return rows_of(frame.agg(F.count("*"), F.sum(F.hash("*").cast("long"))))
+
+
 def largest_partition(frame):
     return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
 
@@ -25,15 +34,14 @@ def largest_partition(frame):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("n_hot_partners", [0, 1, 100], ids=["unmatched", "broadcast head", "salted"])
 def test_a_split_join_equals_a_plain_one(spark, skewed, little_memory, how, n_hot_partners):
-    partner = spark.range(1 - n_hot_partners, 600).select(F.greatest("id", F.lit(0)).alias("key"), F.col("id").alias("value"))
+    partner = partners(spark, 600, n_hot_partners)
     assert not measure(partner).fits
-    checksum = [F.count("*"), F.sum(F.hash("*").cast("long"))]
-    assert rows_of(skew_join(skewed, partner, "key", how).agg(*checksum)) == rows_of(skewed.join(partner, "key", how).agg(*checksum))
+    assert checksum(skew_join(skewed, partner, "key", how)) == checksum(skewed.join(partner, "key", how))
 
 
 @pytest.mark.parametrize("n_hot_partners", [1, 100], ids=["broadcast head", "salted"])
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, little_memory, many_partitions, n_hot_partners):
-    partner = spark.range(1 - n_hot_partners, 900).select(F.greatest("id", F.lit(0)).alias("key"), F.col("id").alias("value"))
+    partner = partners(spark, 900, n_hot_partners)
     joined = skew_join(skewed, partner, "key")
     assert largest_partition(skewed.join(partner, "key")) > joined.count() / 2
     assert largest_partition(joined) < joined.count() / 4
@@ -50,7 +58,8 @@ def test_sizes_take_long_and_nested_values_into_account(spark):
 def scored_rows():
     """Half of the rows are in one group, and half of all scores are the same."""
     rng = random.Random(1)
-    return [(rng.choice([0, rng.randrange(40)]), f"{rng.random()}", rng.choice([0.5, rng.random()])) for _ in range(3_000)]
+    groups = [rng.choice([0, rng.randrange(40)]) for _ in range(3_000)]
+    return [(group, str(rng.random()), rng.choice([0.5, rng.random()])) for group in groups]
 
 
 def expected_ranks(rows, grouped):

@@ -26,11 +26,10 @@ def planted():
     def text(subject, n_words):
         return " ".join(f"{rng.choice([subject, subject, 'z'])}{rng.randrange(40)}" for _ in range(n_words))
 
-    return {
-        "corpus_files": [(f"{subject}{n}", None, JANUARY, text(subject, 20)) for subject in SUBJECTS for n in range(41)],
-        "text_lines": [(subject, "input1", n, text(subject, 10)) for subject in SUBJECTS for n in range(300)],
-        "query_lines": [(subject, 1, f"{subject.lower()}1") for subject in SUBJECTS] + [("none", 1, "unknown")],
-    }
+    files = [(f"{subject}{n}", None, JANUARY, text(subject, 20)) for subject in SUBJECTS for n in range(41)]
+    lines = [(subject, "input1", n, text(subject, 10)) for subject in SUBJECTS for n in range(300)]
+    queries = [(subject, 1, f"{subject.lower()}1") for subject in SUBJECTS] + [("none", 1, "unknown")]
+    return {"corpus_files": files, "text_lines": lines, "query_lines": queries}
 
 
 @pytest.fixture(scope="module")
@@ -79,9 +78,10 @@ def test_clusters_are_stable_and_keep_copies_together(spark, tables, sample_dir)
 
 def test_classifier_agrees_with_dense_centroids(spark, tables, sample_dir):
     names, _, weights = dense_index(tables)
-    labels = {name: (topic, at) for name, topic, at in tables["file_labels"] if topic}
-    roles = [("train" if labels[name][1] < models.TEST_LABELS_FROM else "test") if name in labels else "unlabelled" for name in names]
-    taught = np.array([labels[name][0] if role == "train" else "" for name, role in zip(names, roles)])
+    labels = {name: topic for name, topic, _ in tables["file_labels"] if topic}
+    early = {name for name, _, labelled_at in tables["file_labels"] if labelled_at < models.TEST_LABELS_FROM}
+    roles = [("train" if name in early else "test") if name in labels else "unlabelled" for name in names]
+    taught = np.array([labels[name] if role == "train" else "" for name, role in zip(names, roles)])
     topics = sorted(set(taught.tolist()) - {""})
     predicted = [topics[best] for best in cosines_to_means(weights, taught, topics).argmax(axis=1)]
 
@@ -155,8 +155,8 @@ def test_concepts_are_orthonormal_and_nearly_the_best(spark, tables, sample_dir)
 def test_factors_of_a_matrix_of_low_rank(spark, n_rows, n_columns, true_rank):
     rng = np.random.default_rng(0)
     values = rng.random((n_rows, true_rank)) @ rng.random((true_rank, n_columns))
-    entries = spark.createDataFrame([(i, j, float(value)) for (i, j), value in np.ndenumerate(values)], "i int, j int, v double")
-    matrix = SparseMatrix.of(entries, "i", "j", "v")
+    entries = [(i, j, float(value)) for (i, j), value in np.ndenumerate(values)]
+    matrix = SparseMatrix.of(spark.createDataFrame(entries, "i int, j int, v double"), "i", "j", "v")
     factors = leading_factors(matrix, 6)
 
     loadings = np.array([row.vector for row in matrix.columns.decode(factors.loadings).orderBy("j").collect()])
@@ -184,7 +184,7 @@ def test_nearest_vectors_are_exact_across_tiles(spark, monkeypatch):
     items[::3] = probes[0]
     cosines = (probes / np.linalg.norm(probes, axis=1)[:, None]) @ (items / np.linalg.norm(items, axis=1)[:, None]).T
     best = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :4]
-    expected = [(place + 1, probe, int(item), float(cosines[probe, item])) for (probe, place), item in np.ndenumerate(best)]
+    expected = [(n + 1, probe, int(item), float(cosines[probe, item])) for (probe, n), item in np.ndenumerate(best)]
 
     def table(vectors, key):
         return spark.createDataFrame(enumerate([*vectors.tolist(), [0.0] * 5]), f"{key} int, vector array<double>")
@@ -205,7 +205,8 @@ def test_topic_model_recovers_planted_subjects(spark, planted, planted_dir):
     for name, topic, share, top_terms in rows_of(models.topic_model(spark, planted_dir)):
         mixes[name][topic], descriptions[topic] = share, top_terms
     assert mixes.keys() == brute_force.corpus_texts(planted).keys()
-    assert all(len(mix) == 8 and min(mix.values()) > 0 and sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
+    for mix in mixes.values():
+        assert len(mix) == 8 and min(mix.values()) > 0 and sum(mix.values()) == pytest.approx(1)
 
     main_topic = {name: max(mix, key=mix.get) for name, mix in mixes.items()}
     assert purity(main_topic) >= 0.85
@@ -215,5 +216,6 @@ def test_topic_model_recovers_planted_subjects(spark, planted, planted_dir):
 
 def test_word_neighbours_share_their_subject(spark, planted_dir):
     found = rows_of(models.word_neighbours(spark, planted_dir))
-    assert sorted(row[:2] for row in found) == [(f"{letter}1", rank) for letter in SUBJECTS.lower() for rank in range(1, 11)]
+    words = [f"{subject.lower()}1" for subject in SUBJECTS]
+    assert sorted(row[:2] for row in found) == [(word, rank) for word in words for rank in range(1, 11)]
     assert all(neighbour != word and neighbour[0] == word[0] for word, _, neighbour, _ in found)

@@ -16,6 +16,7 @@ from termloom import (
     top_documents,
     word_count,
 )
+from termloom.operators.joins import MAX_PUSHED_KEYS, measure, prune_scan
 from termloom.operators.scoring import score_documents
 from termloom.sources.scratch import materialize
 from termloom.sources.tables import read_table
@@ -74,4 +75,10 @@ def test_a_full_ranking_uses_no_single_partition(docs):
 
 def test_query_words_reach_the_scan_of_a_stored_index(spark, docs, tmp_path):
     save_index(build_index(docs), tmp_path / "index")
-    assert "PushedFilters: [In(term, [lawa,seaa])]" in plan_of(relevance(load_index(spark, tmp_path / "index"), ["seaa", "lawa"]))
+    index = load_index(spark, tmp_path / "index")
+    assert "PushedFilters: [In(term, [lawa,seaa])]" in plan_of(relevance(index, ["seaa", "lawa"]))
+
+    queries = measure(spark.createDataFrame([(1, "seaa"), (2, "seaa")], "query_id int, term string"))
+    assert "EqualTo(term,seaa)" in plan_of(prune_scan(index, queries, "term"))
+    many_queries = measure(spark.range(MAX_PUSHED_KEYS + 1).selectExpr("string(id) AS term"))
+    assert prune_scan(index, many_queries, "term") is index

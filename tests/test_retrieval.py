@@ -100,4 +100,5 @@ def test_one_edit_join_agrees_with_brute_force(spark):
         spark.createDataFrame([(word,) for word in words], "word string"),
         spark.createDataFrame([(term,) for term in terms], "term string"),
     )
-    assert set(rows_of(found.select("word", "term"))) == {(word, term) for word in words for term in edits(word) & terms}
+    expected = {(word, term) for word in words for term in edits(word) & terms}
+    assert set(rows_of(found.select("word", "term"))) == expected

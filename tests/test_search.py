@@ -37,7 +37,8 @@ def in_rank_order(ranked):
 def test_weights_worked_out_by_hand(spark):
     docs = corpus(spark, FRUIT)
     weighted = tfidf(document_postings(docs, "split", STOPWORDS), document_count(docs))
-    everything = weighted.join(document_norm(weighted), "doc_id").join(normalize(weighted), ["doc_id", "term", "tf", "df"])
+    index = normalize(weighted).drop("tf", "df")
+    everything = weighted.join(document_norm(weighted), "doc_id").join(index, ["doc_id", "term"])
     rounded = [F.round(column, 6) for column in ("tfidf", "norm", "weight")]
     assert_same_rows(
         everything.select("doc_id", "term", "tf", "df", *rounded),
@@ -110,7 +111,8 @@ def test_a_saved_index_serves_another_session(spark, tables, tmp_path):
     assert_same_rows(lengths, [(doc, 1.0) for doc, vector in vectors.items() if vector])
     assert_same_rows(relevance(index, ["seaa", "x=1"]), brute_force.scores(vectors, ["seaa", "x=1"]).items())
     queries = other.createDataFrame([(1, "seaa"), (1, "seab"), (1, "lawa")], "query_id int, term string")
-    assert all(0 <= row.score <= math.sqrt(row.n_matched) + 1e-12 for row in relevance_by_query(index, queries).collect())
+    for match in relevance_by_query(index, queries).collect():
+        assert 0 <= match.score <= math.sqrt(match.n_matched) + 1e-12
     with pytest.raises(FileExistsError):
         save_index(index, path)
 

@@ -37,7 +37,8 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     assert shared_folder(session("local[2]", {})).startswith("file:")
@@ -59,8 +60,9 @@ def test_updates_count_once_and_survive_snapshots(spark, tmp_path):
         return IncrementalTable(spark, tmp_path, add_up(["key"], "n"), snapshot_every=2, schema="key string, n bigint")
 
     assert table().read().count() == 0
-    for number, rows in [(1, "('a', 1L), ('b', 1L)"), (2, "('a', 2L)"), (2, "('a', 2L)"), (3, "('b', -1L)"), (3, "('b', -1L)")]:
-        table().update(spark.sql(f"SELECT * FROM VALUES {rows} AS rows(key, n)"), number)
+    updates = {1: [("a", 1), ("b", 1)], 2: [("a", 2)], 3: [("b", -1)]}
+    for number in (1, 2, 2, 3, 3):
+        table().update(spark.createDataFrame(updates[number], "key string, n bigint"), number)
     assert_same_rows(table().read(), [("a", 3)])
     assert_same_rows(table().read(up_to=2), [("a", 3), ("b", 1)])
     assert_same_rows(table().read(up_to=1), [("a", 1), ("b", 1)])

@@ -81,7 +81,8 @@ def test_frequencies_survive_a_replay_and_a_late_change(spark, tmp_path):
         return LiveFrequencies(spark, tmp_path / "job", None)
 
     feed, later = tmp_path / "feed", JANUARY + timedelta(days=1)
-    job().create(spark.createDataFrame([("a", "cat dog"), ("b", "dog eel"), ("c", "dog")], "doc_id string, text string"))
+    docs = [("a", "cat dog"), ("b", "dog eel"), ("c", "dog")]
+    job().create(spark.createDataFrame(docs, "doc_id string, text string"))
     deliver(spark, job(), feed, [(1, "a", "put", later, "fox dog"), (2, "b", "delete", later, None)])
     crash_after_storing(job(), feed)
     deliver(spark, job(), feed, [(3, "a", "put", JANUARY, "stale"), (4, "b", "put", JANUARY, "stale")])
