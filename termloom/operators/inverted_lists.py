@@ -9,7 +9,8 @@ from termloom.functions.arrays import collect_in_order
 from termloom.functions.scores import best_first
 from termloom.operators.ranking import top_per_group
 
-WEIGHT_LEVELS = 1_000
+# A power of two, so that sums of coarse weights are exact.
+WEIGHT_LEVELS = 1_024
 
 
 def top_terms(index: DataFrame, n: int) -> DataFrame:
@@ -28,7 +29,7 @@ def serving_lists(index: DataFrame, n: int) -> DataFrame:
 def prune_index(index: DataFrame, tolerance: float) -> DataFrame:
     """Shrink an index so that a score loses less than ``tolerance`` per matched term and never gains.
 
-    Light postings are left out. The other weights are rounded down to thousandths, which Parquet
+    Light postings are left out. The other weights are rounded down to a few levels, which Parquet
     then stores as short dictionary codes instead of eight bytes each.
     """
     if tolerance < 1 / WEIGHT_LEVELS:

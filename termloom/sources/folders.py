@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from termloom.functions.text import decode_utf8
 from termloom.sources.filesystem import Location, PathLike, literal_path
 
+READER_OPTIONS = {
+    # Otherwise Spark takes a subfolder named like "a=b" for a partition and drops the files beside it.
+    "recursiveFileLookup": True,
+    # The checksumming layer of the local file system cannot open a name that holds a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 # Streams skip files that are a week older than the newest one unless they are told otherwise.
 ANY_FILE_AGE = "36500d"
 FILES_PER_TASK = 4_096
@@ -29,17 +36,20 @@ def is_hidden(name: Column) -> Column:
 
 
 def read_text(spark: SparkSession, path: PathLike) -> DataFrame:
-    """``(doc_id, text)`` with one row per line, so that a file of any size is read in parallel."""
+    """``(doc_id, text)`` with one row per line, so that a file of any size is read in parallel.
+
+    A file with the suffix of a compression format, such as ``.gz``, is decompressed.
+    """
     source = _open(spark, path)
-    lines = _lines(spark.read.text(literal_path(source), recursiveFileLookup=True), source)
+    lines = _lines(spark.read.options(**READER_OPTIONS).text(literal_path(source)), source)
     return lines.coalesce(_n_tasks(spark, source))
 
 
 def watch_text(spark: SparkSession, folder: PathLike) -> DataFrame:
     """``read_text`` as a stream over the files that land in a folder, however old they are."""
     source = _open(spark, folder)
-    reader = spark.readStream.schema("value string").option("maxFileAge", ANY_FILE_AGE)
-    return _lines(reader.text(literal_path(source), recursiveFileLookup=True), source)
+    reader = spark.readStream.schema("value string").options(**READER_OPTIONS, maxFileAge=ANY_FILE_AGE)
+    return _lines(reader.text(literal_path(source)), source)
 
 
 def list_documents(spark: SparkSession, path: PathLike) -> DataFrame:
@@ -104,8 +114,7 @@ def _n_tasks(spark: SparkSession, source: Location) -> int:
 
 
 def _binary_files(spark: SparkSession, source: Location) -> DataFrame:
-    # Recursive lookup stops Spark from taking a subfolder named like "a=b" for a partition.
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(source))
+    return spark.read.format("binaryFile").options(**READER_OPTIONS).load(literal_path(source))
 
 
 def _lines(scan: DataFrame, source: Location) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.sources.filesystem import Location, PathLike, literal_path
 
@@ -23,19 +24,29 @@ SCHEMAS = {
     "file_labels": "file_name string, topic string, labelled_at timestamp",
 }
 
-# By default Spark cuts no input split smaller than this.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# With less than this per core, Spark's splits are too few or too uneven to keep all cores busy.
+MIN_BYTES_PER_CORE = 32 << 20
+# Rows are dealt in runs, which keeps most lines of a text together for partial aggregation.
+ROWS_PER_RUN = 128
 
 
 def read_table(spark: SparkSession, data_dir: PathLike, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    Tokenizing costs far more than reading. With ``spread``, a table too small to give every core
-    a split is dealt over all cores first; a larger one is never shuffled here.
+    Tokenizing costs far more than reading. With ``spread``, a table that would leave cores idle is
+    dealt over all of them first. A table with enough files or row groups is never shuffled here.
     """
     location = Location(spark, f"{data_dir}/{name}.parquet")
     table = spark.read.schema(SCHEMAS[name]).parquet(literal_path(location))
     cores = spark.sparkContext.defaultParallelism
-    if spread and location.usage().n_bytes < cores * SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores)
-    return table
+    if not spread or _keeps_busy(table, location, cores):
+        return table
+    return table.repartitionById(cores, F.expr(f"int(_metadata.row_index div {ROWS_PER_RUN} % {cores})"))
+
+
+def _keeps_busy(table: DataFrame, location: Location, cores: int) -> bool:
+    n_files, n_bytes = location.usage()
+    if n_files >= cores:
+        return True
+    # A large file can still be one row group. Counting the splits that have rows reads no column.
+    return n_bytes >= cores * MIN_BYTES_PER_CORE and table.select(F.spark_partition_id()).distinct().count() >= cores

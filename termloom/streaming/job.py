@@ -38,22 +38,21 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until what has arrived is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self._prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._root}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
+            .start()
         )
-        # A file stream would otherwise look up each file of a batch in a task of its own.
-        # The query keeps a copy of the settings that it starts with.
-        cores = self._spark.sparkContext.defaultParallelism
-        with defaults(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""
-        self.start(stream).awaitTermination()
+        # A file stream would otherwise look up each file of a backlog in a task of its own.
+        cores = self._spark.sparkContext.defaultParallelism
+        with defaults(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            self.start(stream).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:

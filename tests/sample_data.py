@@ -110,6 +110,7 @@ def _inbox(rng: random.Random) -> list[tuple]:
     contents = {f"upload{number}.txt": prose(rng).encode() for number in range(12)}
     contents |= {
         "a b+c@d=e%20(f,é).txt": b"seaa\r\nfarmb\rlawa\n\nlast",
+        "12:30 #1?[x]{y}*\\z .txt ": b"farmb at half past",
         "twin.txt": contents["upload0.txt"],
         "empty.txt": b"",
         "empty %+.txt": b"",
