@@ -102,15 +102,16 @@ class SkewedRows:
     def _busy_hashes(self) -> DataFrame | None:
         """Hashes of the busiest keys, or None if even the busiest is light work for one task.
 
-        They are a fixed number of fixed-width rows, so they are safe to broadcast.
+        A key is busy with more than ``bound`` rows, and at most ``bound`` such keys are taken, so the
+        hashes are safe to broadcast. By default the bound is about a quarter of a million.
         """
-        capacity = max(1, broadcast_limit(self._rows.sparkSession) // BYTES_PER_BUSY_KEY)
+        bound = max(1, broadcast_limit(self._rows.sparkSession) // BYTES_PER_BUSY_KEY)
         counts = self._key_counts
         if counts is None:
             counts = self._rows.groupBy(*self._on).agg(F.count("*").alias("n_rows"))
-        busiest = counts.select(F.xxhash64(*self._on).alias("_busy_hash"), "n_rows").orderBy(F.desc("n_rows"))
-        stored, totals = materialize_with_totals(busiest.limit(capacity), "busy-keys", most_rows=F.max("n_rows"))
-        return stored.select("_busy_hash") if (totals["most_rows"] or 0) > capacity else None
+        busy = counts.where(F.col("n_rows") > bound).select(F.xxhash64(*self._on).alias("_busy_hash"), "n_rows")
+        busiest = materialize_sized(busy.orderBy(F.desc("n_rows")).limit(bound).select("_busy_hash"), "busy-keys")
+        return busiest.frame if busiest.n_rows else None
 
     def _by_busy_key(self, frame: DataFrame, how: str) -> DataFrame:
         return frame.join(F.broadcast(self._busy_hashes), F.xxhash64(*self._on) == F.col("_busy_hash"), how)

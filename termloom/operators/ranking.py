@@ -43,6 +43,9 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     """The first ``k`` rows of each group with their ``rank``. A task ships at most ``k`` per group."""
     if k > MAX_PRUNED_K:
         return with_rank(rows, order, by).where(F.col("rank") <= k)
+    if not by:
+        first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return first.select((F.monotonically_increasing_id() + 1).alias("rank"), *rows.columns)
     numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col("rank") <= k).select(F.col("rank").cast("long"), *rows.columns)
 

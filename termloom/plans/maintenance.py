@@ -56,9 +56,9 @@ class PostingsStore:
         self._profile = profile
         pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
 
-    def create(self, docs: DataFrame) -> DataFrame:
-        """Count the terms of the initial ``(doc_id, text)`` rows and return them as stored."""
-        return self._table.create(self._pack(as_first_versions(docs)))
+    def create(self, docs: DataFrame) -> None:
+        """Count the terms of the initial ``(doc_id, text)`` rows."""
+        self._table.create(self._pack(as_first_versions(docs)))
 
     def merge(self, changes: DataFrame, number: int | None = None) -> DataFrame:
         """Apply a feed as the next update, or as update ``number``, and return its stored rows."""

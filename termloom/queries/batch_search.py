@@ -142,7 +142,7 @@ WHERE rank <= {SUGGESTIONS_PER_QUERY}"""
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest words for each saved query: those that weigh most in the documents it matches."""
     data = Inputs(spark, data_dir)
-    related = expansion.related_terms(normalize(data.weighted()), data.saved_queries, SUGGESTIONS_PER_QUERY)
+    related = expansion.related_terms(data.stored_index(), data.saved_queries, SUGGESTIONS_PER_QUERY)
     return report(related, "query_file", "rank", "term", "affinity", "n_files", n_docs="n_files")
 
 

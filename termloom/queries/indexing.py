@@ -106,7 +106,7 @@ FROM {sql.INDEX} GROUP BY term"""
 
 def term_top_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each term with its heaviest documents, so that one-word searches become a key lookup."""
-    lists = serving_lists(weights.normalize(Inputs(spark, data_dir).weighted()), FILES_PER_TERM)
+    lists = serving_lists(Inputs(spark, data_dir).stored_index(), FILES_PER_TERM)
     return store(lists.withColumnRenamed("doc_ids", "file_names"), scratch_path(spark, "serving-lists"))
 
 

@@ -6,14 +6,17 @@ import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike
 
+COPY_BUFFER_BYTES = 1 << 20
+
 
 class Usage(NamedTuple):
     """How many files there are, and their total size."""
@@ -96,18 +99,10 @@ class Location:
         A file system that can relink blocks, such as HDFS, moves no data and takes the parts over.
         Elsewhere the bytes are streamed through a fixed buffer.
         """
-        if parts and self._relink(parts):
-            return
-        output = self._fs.create(self._path)
-        try:
-            for part in parts:
-                source = self._fs.open(part._path)
-                try:
-                    self._java_class("io.IOUtils").copyBytes(source, output, 1 << 20)
-                finally:
-                    source.close()
-        finally:
-            output.close()
+        # The local file system would leave a checksum file beside the result, so its plain form is used.
+        fs = self._fs.getRawFileSystem() if self._is_checksummed() else self._fs
+        if not (parts and self._relink(fs, parts)):
+            self._copy(fs, parts)
 
     def new_folder_until_exit(self, prefix: str) -> Location:
         """Make a fresh subfolder that is removed when the Spark application ends."""
@@ -129,18 +124,27 @@ class Location:
         folder.make_folder()
         return folder
 
-    def _relink(self, parts: Sequence[Location]) -> bool:
+    def _is_checksummed(self) -> bool:
+        return is_instance_of(self._spark.sparkContext._gateway, self._fs, self._java_class("fs.ChecksumFileSystem"))
+
+    def _relink(self, fs: JavaObject, parts: Sequence[Location]) -> bool:
         sources = self._spark.sparkContext._gateway.new_array(self._java_class("fs.Path"), len(parts))
         for place, part in enumerate(parts):
             sources[place] = part._path
-        self._fs.create(self._path, False).close()
+        fs.create(self._path, False).close()
         try:
-            self._fs.concat(self._path, sources)
+            fs.concat(self._path, sources)
         except UnsupportedOperationException:
             return False
         return True
 
-    def _java_class(self, name: str):
+    def _copy(self, fs: JavaObject, parts: Sequence[Location]) -> None:
+        with closing(fs.create(self._path)) as output:
+            for part in parts:
+                with closing(fs.open(part._path)) as source:
+                    self._java_class("io.IOUtils").copyBytes(source, output, COPY_BUFFER_BYTES)
+
+    def _java_class(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
 
 

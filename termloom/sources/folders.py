@@ -27,7 +27,7 @@ READER_OPTIONS = {
 # Streams skip files that are a week older than the newest one unless they are told otherwise.
 ANY_FILE_AGE = "36500d"
 FILES_PER_TASK = 4_096
-BYTES_PER_TASK = 128 << 20
+BYTES_PER_TASK = 32 << 20
 
 
 def is_hidden(name: Column) -> Column:
@@ -75,6 +75,7 @@ def write_files(files: DataFrame, folder: PathLike) -> None:
 
     A file appears under its name only once it is whole, so a watcher never sees half of one. No file
     is replaced: one that a retried task finds in place is kept, and one with other content is an error.
+    The folder must be on a file system that PyArrow can open, such as HDFS or a shared mount.
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()

@@ -114,9 +114,13 @@ class IncrementalTable:
         self._snapshot_every = snapshot_every
         self._schema = schema
 
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(self._snapshots.newest() or self._updates.newest())
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Store the rows that the table holds before its first update, and return them as stored."""
-        if self._snapshots.newest() or self._updates.newest():
+        if self.exists():
             raise FileExistsError(f"there is a table at {self._root} already")
         return self._snapshots.write(rows, 0)
 

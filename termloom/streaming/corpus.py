@@ -60,24 +60,35 @@ class LiveFrequencies(StreamJob):
 
     def create(self, docs: DataFrame) -> None:
         """Store the counts and frequencies of the initial corpus. Call it once, before the first start."""
-        self._frequencies.create(_net(_contributions(self._counts.create(docs), 1)))
+        self._counts.create(docs)
+        self._count_initial_corpus()
 
     def result(self) -> DataFrame:
         frequencies = self._frequencies.read()
         is_size = F.col("term") == EVERY_DOCUMENT
         return with_idf(frequencies.where(~is_size), frequencies.where(is_size).agg(F.sum("df").alias("n_docs")))
 
+    def _count_initial_corpus(self) -> None:
+        if not self._frequencies.exists():
+            self._frequencies.create(_net(_contributions(self._counts.documents(), 1)))
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        # Finishes a ``create`` that was stopped between its two writes.
+        self._count_initial_corpus()
+        return stream
+
     def _absorb(self, batch: DataFrame, number: int) -> None:
         arrived = self._counts.merge(batch, number)
         # Reading the state before this batch makes a replay find the same differences.
         before = materialize(self._counts.versions_of(arrived, up_to=number - 1), "replaced-versions")
         after = newest_versions(before.unionByName(arrived))
-        self._frequencies.update(_net(_contributions(after, 1).union(_contributions(before, -1))), number)
+        gains, losses = _contributions(after.where("NOT deleted"), 1), _contributions(before.where("NOT deleted"), -1)
+        self._frequencies.update(_net(gains.union(losses)), number)
 
 
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+def _contributions(documents: DataFrame, sign: int) -> DataFrame:
     terms = F.array_append(F.coalesce(F.col("postings.term"), F.array()), EVERY_DOCUMENT)
-    return versions.where("NOT deleted").select(F.explode(terms).alias("term"), F.lit(sign).alias("df"))
+    return documents.select(F.explode(terms).alias("term"), F.lit(sign).alias("df"))
 
 
 def _net(contributions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom import read_corpus, read_text, read_word_lines, read_word_tokens, write_ranked_tsv, write_ranked_tuples
 from termloom.queries import files, single_search
+from termloom.sources.filesystem import Location
 from termloom.sources.folders import write_files
 from termloom.sources.word_files import write_word_lines
 from tests import brute_force
@@ -114,12 +115,20 @@ def test_one_file_in_rank_order(ranked, many_partitions, tmp_path, write, line):
     write(ranked, path, "score", "name")
     expected = "".join(line.format(4_000 - rank, f'a "{rank}", é') + "\n" for rank in range(1, 3_001))
     assert path.read_text(encoding="utf-8") == expected
-    assert [entry.name for entry in path.parent.iterdir() if entry.suffix != ".crc"] == ["ranking.txt"]
+    assert [entry.name for entry in path.parent.iterdir()] == ["ranking.txt"]
     with pytest.raises(FileExistsError):
         write(ranked.limit(1), path, "score", "name")
     assert path.read_text(encoding="utf-8") == expected
 
 
+def test_one_file_where_the_file_system_cannot_join_parts(ranked, many_partitions, tmp_path, monkeypatch):
+    # Unlike its plain form, the checksumming local file system refuses to concatenate.
+    monkeypatch.setattr(Location, "_is_checksummed", lambda _: False)
+    write_ranked_tsv(ranked, tmp_path / "ranking.txt", "rank", "name")
+    lines = (tmp_path / "ranking.txt").read_bytes().splitlines()
+    assert [int(line.split(b"\t")[0]) for line in lines] == list(range(1, 3_001))
+
+
 def test_part_files_in_rank_order(ranked, many_partitions, tmp_path):
     write_ranked_tsv(ranked, tmp_path / "ranking", "rank", "name", single_file=False)
     parts = sorted((tmp_path / "ranking").glob("part-*"))

@@ -176,6 +176,15 @@ def test_matrix_products_without_broadcasts(spark, little_memory):
     assert np.array([row.vector for row in product]) == pytest.approx(expected[values.any(axis=0)])
 
 
+def test_a_matrix_is_cached_by_row_unless_one_row_is_hot(spark):
+    entries = spark.range(3_000).selectExpr("id % 100 AS even", "if(id % 3 = 0, 0, id) AS hot", "id AS j", "1 AS v")
+    with SparseMatrix.of(entries, "even", "j", "v").partitioned_by_row() as matrix:
+        assert matrix.entries.is_cached
+    assert not matrix.entries.is_cached and matrix.entries.count() == 3_000
+    with SparseMatrix.of(entries, "hot", "j", "v").partitioned_by_row() as matrix:
+        assert not matrix.entries.is_cached
+
+
 def test_nearest_vectors_are_exact_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(dense, "PROBES_PER_BLOCK", 4)
     monkeypatch.setattr(dense, "ITEMS_PER_SHARD", 30)

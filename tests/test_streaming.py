@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termloom import build_index
+from termloom.plans.maintenance import PostingsStore
 from termloom.queries import streams
 from termloom.session import SETTINGS, defaults
 from termloom.sources.folders import watch_text
@@ -90,6 +91,15 @@ def test_frequencies_survive_a_replay_and_a_late_change(spark, tmp_path):
     assert_same_rows(job().result(), [("dog", 2, 2, 0.0), ("fox", 1, 2, math.log(2))])
 
 
+def test_frequencies_start_right_after_an_unfinished_create(spark, tmp_path):
+    docs = spark.createDataFrame([("a", "cat")], "doc_id string, text string")
+    PostingsStore(spark, tmp_path / "job" / "counts", None).create(docs)
+    job = LiveFrequencies(spark, tmp_path / "job", None)
+    deliver(spark, job, tmp_path / "feed", [(1, "b", "put", JANUARY, "cat")])
+    job.catch_up(job.watch(tmp_path / "feed"))
+    assert_same_rows(job.result(), [("cat", 2, 2, 0.0)])
+
+
 def test_a_request_is_answered_exactly_once(spark, tmp_path):
     def job():
         return RequestAnswers(spark, tmp_path / "job")
