@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The separators of the tokenizer profiles, as Java regular expressions.
+# The characters that the tokenizer profiles split at or delete, as Java character classes.
 WHITESPACE = r"[ \t\n\r\f]"
 SPACE_OR_LINE_END = r"[ \n\r]"
 UNICODE_PUNCTUATION = r"\p{P}"
 ASCII_PUNCTUATION_OR_WHITESPACE = r"[\p{Punct}\s]"
+
 LINE_END = r"\r\n|\r|\n"
 
 # A typed word lies between spaces or line ends, less any control characters at its two ends.
@@ -34,19 +35,18 @@ class Profile:
     stop_again: bool = False
 
     def chunks(self, text: Column | str) -> Column:
-        """The lower-cased chunks of a text, empty ones included."""
+        """The lower-cased chunks of a text."""
         if self.deleted:
             text = F.regexp_replace(text, self.deleted, "")
-        return F.split(F.lower(text), self.first_split)
+        return split_at(F.lower(text), self.first_split)
 
     def terms(self, text: Column | str, stopwords: Sequence[str] = ()) -> Column:
-        """The terms of a text in reading order; null for a null text."""
+        """The terms of a text as one array in reading order; null for a null text."""
         terms = _without(self.chunks(text), stopwords)
         if self.second_split:
             # Every second split cuts at a full stop, so one call serves all chunks of the text.
-            pieces = F.split(F.array_join(terms, "."), self.second_split)
-            terms = _without(pieces, stopwords if self.stop_again else ())
-        return terms
+            terms = split_at(F.array_join(terms, "."), self.second_split)
+        return _without(terms, stopwords) if self.stop_again else terms
 
 
 PROFILES = {
@@ -64,6 +64,11 @@ def profile_named(name: str) -> Profile:
     return PROFILES[name]
 
 
+def split_at(text: Column | str, separators: str) -> Column:
+    """The non-empty stretches of a text between the characters of a class."""
+    return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
+
+
 def typed_words(text: Column | str) -> Column:
     """The distinct words of a typed query: split at spaces and line ends, trimmed, case kept."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TYPED_WORD), 0))
@@ -73,17 +78,17 @@ def count_repeats(terms: Column) -> Column:
     """Fold an array of terms into a sorted ``array<struct<term, tf>>`` within its row."""
 
     def runs(ordered: Column) -> Column:
-        places = F.transform(ordered, lambda _, index: index + 1)
-        run_ends = F.filter(places, lambda end: ~F.get(ordered, end).eqNullSafe(F.get(ordered, end - 1)))
+        def is_boundary(place: Column) -> Column:
+            return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
 
-        def measure_runs(ends: Column) -> Column:
-            def run(end: Column, index: Column) -> Column:
-                length = end - F.coalesce(F.get(ends, index - 1), F.lit(0))
-                return F.struct(F.get(ordered, end - 1).alias("term"), length.cast("long").alias("tf"))
+        def between(boundaries: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                start = boundaries[number]
+                return F.struct(ordered[start].alias("term"), (end - start).cast("long").alias("tf"))
 
-            return F.transform(ends, run)
+            return F.transform(F.slice(boundaries, 2, F.size(boundaries)), run)
 
-        return _evaluate_once(run_ends, measure_runs)
+        return _evaluate_once(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_boundary), between)
 
     return _evaluate_once(F.sort_array(terms), runs)
 
@@ -96,9 +101,7 @@ def decode_utf8(content: Column | str) -> Column:
 
 
 def _without(words: Column, stopwords: Sequence[str]) -> Column:
-    if not stopwords:
-        return F.array_remove(words, "")
-    return F.filter(words, lambda word: ~word.isin("", *stopwords))
+    return F.filter(words, lambda word: ~word.isin(*stopwords)) if stopwords else words
 
 
 def _evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.text import WHITESPACE, decode_utf8, profile_named
+from termloom.functions.text import WHITESPACE, decode_utf8, profile_named, split_at
 from termloom.operators.joins import skew_join
 from termloom.operators.tokens import tokenize, unpack_postings
 from termloom.operators.weights import document_frequency
@@ -68,7 +68,7 @@ def audit_stop_list(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """
     stopwords = inline_if_short(entries)
     # Both profiles cut at white space first, so the texts are read once and each chunk judged once.
-    chunks = texts.select(F.explode(F.split("text", WHITESPACE)).alias("text"))
+    chunks = texts.select(F.explode(split_at("text", WHITESPACE)).alias("text"))
     chunks = materialize(chunks.groupBy("text").agg(F.count("*").alias("uses")), "chunks")
     tokens = {
         "removed_strip": tokenize(chunks, "strip"),

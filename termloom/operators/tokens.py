@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import collect_in_order
-from termloom.functions.text import Profile, count_repeats, profile_named
+from termloom.functions.text import Profile, count_repeats, profile_named, split_at
 from termloom.operators.word_lists import WordList, inline_if_short, remove_stopwords
 from termloom.sources.scratch import materialize
 
@@ -24,11 +24,8 @@ def tokenize(texts: DataFrame, profile: str, stopwords: WordList | None = None)
     - ``split_ascii``: ``x 1``. ASCII symbols split too, and stop words are looked up again.
     - ``whitespace``: ``the, x=1``. Punctuation stays.
     """
-    rules, stopwords = profile_named(profile), inline_if_short(stopwords)
-    carried = _besides(texts, "text")
-    if isinstance(stopwords, DataFrame):
-        return _tokens_by_join(texts, rules, stopwords).select(*carried, "term")
-    return texts.select(*carried, F.explode(rules.terms("text", stopwords)).alias("term"))
+    tokens = _numbered_tokens(texts, profile_named(profile), inline_if_short(stopwords))
+    return tokens.select(*_besides(texts, "text"), "term")
 
 
 def term_sequences(texts: DataFrame, profile: str, stopwords: WordList | None = None) -> DataFrame:
@@ -38,7 +35,7 @@ def term_sequences(texts: DataFrame, profile: str, stopwords: WordList | None =
     if not isinstance(stopwords, DataFrame):
         return texts.select(*carried, rules.terms("text", stopwords).alias("terms"))
     numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    by_text = _tokens_by_join(numbered, rules, stopwords).groupBy("_row", *carried)
+    by_text = _numbered_tokens(numbered, rules, stopwords).groupBy("_row", *carried)
     return by_text.agg(collect_in_order("term", "_chunk", "_piece").alias("terms")).drop("_row")
 
 
@@ -88,12 +85,14 @@ def union_postings(*postings: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, postings)
 
 
-def _tokens_by_join(texts: DataFrame, rules: Profile, stopwords: DataFrame) -> DataFrame:
-    """Tokens with their ``_chunk`` and ``_piece`` numbers, for a stop list too long to inline."""
+def _numbered_tokens(texts: DataFrame, rules: Profile, stopwords: WordList) -> DataFrame:
+    """Tokens with their ``_chunk`` and ``_piece`` numbers. All steps fit into one stage of generated code."""
     chunks = texts.select(*_besides(texts, "text"), F.posexplode(rules.chunks("text")).alias("_chunk", "term"))
     kept = remove_stopwords(chunks, stopwords)
-    pieces = F.split("term", rules.second_split) if rules.second_split else F.array("term")
-    tokens = kept.select(*_besides(kept, "term"), F.posexplode(pieces).alias("_piece", "term")).where("term <> ''")
+    if not rules.second_split:
+        return kept.withColumn("_piece", F.lit(0))
+    pieces = F.posexplode(split_at("term", rules.second_split)).alias("_piece", "term")
+    tokens = kept.select(*_besides(kept, "term"), pieces)
     return remove_stopwords(tokens, stopwords) if rules.stop_again else tokens
 
 

@@ -20,7 +20,7 @@ from termloom.operators.word_lists import WordList, inline_if_short
 from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import clustered_by_term
 from termloom.sources.pinning import pin_settings
-from termloom.sources.versions import IncrementalTable, VersionedTable
+from termloom.sources.versions import SNAPSHOT_EVERY, IncrementalTable, VersionedTable
 
 
 class CorpusStore:
@@ -50,8 +50,15 @@ class CorpusStore:
 class PostingsStore:
     """The term counts and the document list of a corpus. A change tokenizes only its own text."""
 
-    def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None, profile: str = "split"):
-        self._table = IncrementalTable(spark, root, merge_versions, lookup_key="doc_id")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: PathLike,
+        stopwords: WordList | None,
+        profile: str = "split",
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        self._table = IncrementalTable(spark, root, merge_versions, snapshot_every, lookup_key="doc_id")
         self._stopwords = inline_if_short(stopwords)
         self._profile = profile
         pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
@@ -94,7 +101,8 @@ class IndexStore:
     """
 
     def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None, profile: str = "split"):
-        self._counts = PostingsStore(spark, f"{root}/counts", stopwords, profile)
+        # Weighing reads the counts several times, so each update is merged into them right away.
+        self._counts = PostingsStore(spark, f"{root}/counts", stopwords, profile, snapshot_every=1)
         self._index = VersionedTable(spark, f"{root}/index")
 
     def create(self, docs: DataFrame) -> None:

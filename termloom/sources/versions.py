@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from termloom.sources.filesystem import Location, PathLike, literal_path
 
 FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+SNAPSHOT_EVERY = 32
 
 
 class Version(NamedTuple):
@@ -102,7 +103,7 @@ class IncrementalTable:
         spark: SparkSession,
         root: PathLike,
         merge: Merge = append_rows,
-        snapshot_every: int | None = 32,
+        snapshot_every: int | None = SNAPSHOT_EVERY,
         schema: str | None = None,
         lookup_key: str | None = None,
     ):

@@ -46,6 +46,12 @@ def test_words_are_counted_before_their_only_shuffle(docs):
     assert n_shuffles(plan) == 1 and "partial_count" in plan and "ReadSchema: struct<text:string>" in plan
 
 
+@pytest.mark.parametrize("profile", ["strip", "split", "split_ascii"])
+def test_tokenizing_is_one_stage_of_generated_code(docs, profile):
+    *steps, scan = plan_of(tokenize(docs, profile, ["the"])).strip().splitlines()
+    assert "FileScan" in scan and all("*(1) " in step for step in steps)
+
+
 def test_common_words_need_no_join(docs):
     plan = plan_of(common_words(docs, docs, ["the"]))
     assert "Join" not in plan and n_shuffles(plan) == 2
