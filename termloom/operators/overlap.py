@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import ratio_or_zero
@@ -10,7 +10,7 @@ from termloom.operators.joins import materialize_sized, skew_join
 from termloom.operators.ranking import with_rank
 from termloom.operators.tokens import tokenize, word_count
 from termloom.operators.word_lists import WordList
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, materialize_with_totals
 
 
 def common_terms(left_counts: DataFrame, right_counts: DataFrame) -> DataFrame:
@@ -42,6 +42,26 @@ def surplus_terms(side_by_side: DataFrame) -> DataFrame:
     )
 
 
+def keyness(side_by_side: DataFrame) -> DataFrame:
+    """Add ``keyness`` to side-by-side counts: how surely a term's share differs between the sides.
+
+    It is the log-likelihood statistic (Rayson and Garside, 2000), positive where the left side has
+    the larger share. Unlike a surplus it allows for inputs of different sizes. A magnitude above 3.84
+    is significant at the 5% level.
+    """
+    counts, totals = materialize_with_totals(
+        side_by_side, "side-by-side", left_count=F.sum("left_count"), right_count=F.sum("right_count")
+    )
+    n_tokens = sum(total or 0 for total in totals.values())
+
+    def log_excess(side: str) -> Column:
+        expected = (F.col("left_count") + F.col("right_count")) * F.try_divide(F.lit(totals[side]), F.lit(n_tokens))
+        return F.when(F.col(side) > 0, F.col(side) * F.log(F.col(side) / expected)).otherwise(0.0)
+
+    left, right = log_excess("left_count"), log_excess("right_count")
+    return counts.withColumn("keyness", 2 * (left + right) * F.signum(left - right))
+
+
 def common_word_totals(common: DataFrame) -> DataFrame:
     """One row ``(n_terms, n_occurrences)``: the common words as distinct terms and as occurrences."""
     occurrences = F.coalesce(F.sum("common_count"), F.lit(0))

@@ -68,6 +68,20 @@ def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.join(after, ["query_id", "doc_id"], "full")
 
 
+def ranking_agreement(before: DataFrame, after: DataFrame, query_ids: DataFrame) -> DataFrame:
+    """``(query_id, matches_before, matches_after, hits_kept)`` from two ``top_with_match_count`` results."""
+    before = before.select("query_id", "doc_id", F.col("n_matches").alias("matches_before"))
+    after = after.select("query_id", "doc_id", F.col("n_matches").alias("matches_after"))
+    totals = {
+        "matches_before": F.max("matches_before"),
+        "matches_after": F.max("matches_after"),
+        "hits_kept": F.count_if(F.col("matches_before").isNotNull() & F.col("matches_after").isNotNull()),
+    }
+    hits = before.join(after, ["query_id", "doc_id"], "full")
+    by_query = hits.groupBy("query_id").agg(*(total.alias(name) for name, total in totals.items()))
+    return query_ids.join(by_query, "query_id", "left").fillna(0, list(totals))
+
+
 def judged_pairs(judgments: DataFrame, query_ids: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """``(query_id, doc_id, relevant)`` for every graded pair whose query and document both exist."""
     graded = judgments.where(F.col("grade").isNotNull()).groupBy("query_id", "doc_id")

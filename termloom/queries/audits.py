@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import typed_words
 from termloom.operators import profiling
+from termloom.operators.results import ranking_agreement, top_with_match_count
+from termloom.operators.scoring import score_by_query
 from termloom.operators.spelling import suggest_spellings
 from termloom.operators.tokens import pack_postings
-from termloom.operators.weights import document_count, document_frequency
+from termloom.operators.weights import document_count, document_frequency, tfidf
 from termloom.operators.word_lists import match_terms
+from termloom.plans.search import Corpus
 from termloom.queries import sql_parts as sql
 from termloom.queries.inputs import Inputs, report
 from termloom.sources.scratch import materialize, scratch_path
@@ -18,6 +21,7 @@ from termloom.sources.word_files import write_word_lines
 
 # A term is a stop-word candidate if at least one document in this many holds it.
 CANDIDATE_ONE_IN = 5
+HITS_COMPARED = 10
 
 
 def _group_statistics_sql(group: str) -> str:
@@ -100,6 +104,37 @@ def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates
 
 
+def _top_hits_sql(index: str) -> str:
+    return f"""(
+    SELECT query_file, file_name, count(*) OVER (PARTITION BY query_file) AS n
+    FROM {sql.ranked(sql.scores_by_query(index), by="query_file")} QUALIFY rank <= {HITS_COMPARED})"""
+
+
+_LONGER_STOP_LIST = f"{sql.STOP_ENTRIES} UNION SELECT term FROM ({WIDESPREAD_TERMS_SQL})"
+_LEANER_INDEX = sql.weights(sql.split_tokens("corpus_files", _LONGER_STOP_LIST), "SELECT count(*) FROM corpus_files")
+STOP_LIST_IMPACT_SQL = f"""
+WITH hits AS (
+    SELECT query_file, earlier.n AS n_before, later.n AS n_after
+    FROM {_top_hits_sql(sql.INDEX)} AS earlier
+    FULL JOIN {_top_hits_sql(_LEANER_INDEX)} AS later USING (query_file, file_name))
+SELECT query_file, coalesce(max(n_before), 0) AS matches_before, coalesce(max(n_after), 0) AS matches_after,
+       count(n_before + n_after) AS hits_kept
+FROM (SELECT DISTINCT query_file FROM query_lines) LEFT JOIN hits USING (query_file) GROUP BY query_file"""
+
+
+def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try out ``stop_word_candidates`` before adopting them: the matches and top hits each saved query would keep."""
+    data = Inputs(spark, data_dir)
+    n_docs, postings = data.catalogue.count(), materialize(data.postings(), "postings")
+    candidates = profiling.widespread_terms(postings, n_docs, CANDIDATE_ONE_IN, data.stopwords)
+    longer_list = data.table("stop_words").select("term").union(candidates.select("term"))
+    before, after = (
+        top_with_match_count(score_by_query(weighted, data.saved_queries), HITS_COMPARED)
+        for weighted in (tfidf(postings, n_docs), Corpus(data.corpus).weigh("split", longer_list))
+    )
+    return report(ranking_agreement(before, after, data.query_ids), "*")
+
+
 QUERY_AUDIT_SQL = f"""
 WITH words AS (
     SELECT query_file, 'lines' AS reader, entry AS word FROM query_lines WHERE entry <> ''

@@ -90,6 +90,23 @@ def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return surplus.select("term", folder.alias("folder"), "surplus", "exclusive")
 
 
+KEYNESS_SQL = f"""
+WITH counts AS (
+    SELECT term, count_input1 AS a, count_input2 AS b, sum(a) OVER () / sum(a + b) OVER () AS share
+    FROM {sql.SIDE_BY_SIDE} WHERE a + b > 0)
+SELECT term, a AS count_input1, b AS count_input2,
+       2 * sign(a / (a + b) - share) * (CASE WHEN a > 0 THEN a * ln(a / (a + b) / share) ELSE 0 END
+                                      + CASE WHEN b > 0 THEN b * ln(b / (a + b) / (1 - share)) ELSE 0 END) AS keyness
+FROM counts"""
+
+
+def word_keyness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each word is of the first input (positive) or the second, whatever their sizes."""
+    data = Inputs(spark, data_dir)
+    scored = overlap.keyness(count_both(*_both_inputs(data), data.stopwords))
+    return report(scored, "*", left_count="count_input1", right_count="count_input2")
+
+
 COVERAGE_SQL = f"""
 WITH tokens AS {sql.strip_tokens(sql.LINES)},
 base AS (SELECT term, count(*) AS in_base FROM tokens WHERE folder = 'input1' GROUP BY term),
