@@ -17,15 +17,11 @@ from termloom.sources.ranked_files import write_ranked_tsv
 from termloom.sources.scratch import scratch_path
 
 
-def count_both(left: DataFrame, right: DataFrame, stopwords: WordList | None = None) -> DataFrame:
-    """``(term, left_count, right_count)`` over the ``text`` of two inputs."""
-    sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
-    return count_side_by_side(tokenize(sides, "strip", stopwords))
-
-
 def common_words(left: DataFrame, right: DataFrame, stopwords: WordList | None = None) -> DataFrame:
     """``(term, common_count)``, most shared first. The plan is lazy and stores nothing."""
-    return shared_terms(count_both(left, right, stopwords)).select("term", "common_count").orderBy(most_common_first())
+    sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
+    common = shared_terms(count_side_by_side(tokenize(sides, "strip", stopwords)))
+    return common.select("term", "common_count").orderBy(most_common_first())
 
 
 def run_common_words(

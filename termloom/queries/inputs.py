@@ -60,6 +60,13 @@ class Inputs:
         """The lines of one input."""
         return self.lines.where(F.col("folder") == name)
 
+    @cached_property
+    def sides(self) -> DataFrame:
+        """``(is_left, text)``: the lines of both inputs, from one scan."""
+        folder = F.col("folder")
+        lines = self.lines.where(folder.isin(LEFT_FOLDER, RIGHT_FOLDER))
+        return lines.select((folder == LEFT_FOLDER).alias("is_left"), "text")
+
     @cached_property
     def stopwords(self) -> WordList:
         """The stop list's entries, verbatim."""

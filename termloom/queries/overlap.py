@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators import overlap, ranking
 from termloom.operators.tokens import tokenize, word_count
-from termloom.plans.common_words import count_both, run_common_words
+from termloom.plans.common_words import run_common_words
 from termloom.plans.stages import stage_report
 from termloom.queries import sql_parts as sql
 from termloom.queries.inputs import LEFT_FOLDER, RIGHT_FOLDER, Inputs, report
@@ -52,8 +52,7 @@ SELECT count(*) AS n_terms, CAST(coalesce(sum(common_count), 0) AS BIGINT) AS n_
 
 def common_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the two inputs share, as distinct terms and as occurrences."""
-    data = Inputs(spark, data_dir)
-    return overlap.common_word_totals(overlap.shared_terms(count_both(*_both_inputs(data), data.stopwords)))
+    return overlap.common_word_totals(overlap.shared_terms(_side_by_side(Inputs(spark, data_dir))))
 
 
 COMMON_WORDS_STAGES_SQL = f"""
@@ -84,8 +83,7 @@ FROM {sql.SIDE_BY_SIDE} WHERE count_input1 <> count_input2"""
 
 def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that one input uses more than the other, and by how much."""
-    data = Inputs(spark, data_dir)
-    surplus = overlap.surplus_terms(count_both(*_both_inputs(data), data.stopwords))
+    surplus = overlap.surplus_terms(_side_by_side(Inputs(spark, data_dir)))
     folder = F.when(F.col("is_left"), LEFT_FOLDER).otherwise(RIGHT_FOLDER)
     return surplus.select("term", folder.alias("folder"), "surplus", "exclusive")
 
@@ -102,8 +100,7 @@ FROM counts"""
 
 def word_keyness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each word is of the first input (positive) or the second, whatever their sizes."""
-    data = Inputs(spark, data_dir)
-    scored = overlap.keyness(count_both(*_both_inputs(data), data.stopwords))
+    scored = overlap.keyness(_side_by_side(Inputs(spark, data_dir)))
     return report(scored, "*", left_count="count_input1", right_count="count_input2")
 
 
@@ -202,6 +199,10 @@ def _both_inputs(data: Inputs) -> tuple[DataFrame, DataFrame]:
     return data.folder(LEFT_FOLDER), data.folder(RIGHT_FOLDER)
 
 
+def _side_by_side(data: Inputs) -> DataFrame:
+    return overlap.count_side_by_side(tokenize(data.sides, "strip", data.stopwords))
+
+
 def _requested_pairs(data: Inputs) -> overlap.PairComparison:
     pairs = data.table("text_pairs").withColumnsRenamed({"left_file": "left_id", "right_file": "right_id"})
     return overlap.PairComparison(pairs, data.lines, data.stopwords)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termloom.operators.weights import normalize
 from termloom.queries import sql_parts as sql
-from termloom.queries.inputs import LEFT_FOLDER, RIGHT_FOLDER, Inputs, report
+from termloom.queries.inputs import Inputs, report
 from termloom.sources.scratch import scratch_path
 from termloom.streaming.corpus import LiveFrequencies, LivePostings
 from termloom.streaming.replay import replay_files, replay_rows
@@ -31,10 +30,9 @@ LIVE_COMMON_WORDS_SQL = f"SELECT * FROM {sql.SIDE_BY_SIDE} WHERE common_count >
 
 def stream_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the common words of the two inputs current while their lines arrive."""
-    data, folder = Inputs(spark, data_dir), F.col("folder")
+    data = Inputs(spark, data_dir)
     job = CommonWords(spark, scratch_path(spark, "common-words"), data.stopwords)
-    lines = data.lines.where(folder.isin(LEFT_FOLDER, RIGHT_FOLDER))
-    replay_rows(job, lines.withColumn("is_left", folder == LEFT_FOLDER))
+    replay_rows(job, data.sides)
     return report(job.result(), "*", left_count="count_input1", right_count="count_input2")
 
 
@@ -96,7 +94,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer arriving search requests from a stored index with their hit count and best document."""
     data = Inputs(spark, data_dir)
     job = RequestAnswers(spark, scratch_path(spark, "answers"))
-    job.create(normalize(data.weighted()).drop("tf"))
+    job.create(normalize(data.weighted()))
     replay_rows(job, data.table("search_requests"))
     return report(job.result(), "*", best_id="best_file")
 

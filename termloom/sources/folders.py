@@ -26,8 +26,7 @@ READER_OPTIONS = {
 }
 # Streams skip files that are a week older than the newest one unless they are told otherwise.
 ANY_FILE_AGE = "36500d"
-FILES_PER_TASK = 4_096
-BYTES_PER_TASK = 32 << 20
+SMALL_FOLDER_BYTES = 128 << 20
 
 
 def is_hidden(name: Column) -> Column:
@@ -41,8 +40,7 @@ def read_text(spark: SparkSession, path: PathLike) -> DataFrame:
     A file with the suffix of a compression format, such as ``.gz``, is decompressed.
     """
     source = _open(spark, path)
-    lines = _lines(spark.read.options(**READER_OPTIONS).text(literal_path(source)), source)
-    return lines.coalesce(_n_tasks(spark, source))
+    return _in_few_tasks(_lines(spark.read.options(**READER_OPTIONS).text(literal_path(source)), source), source)
 
 
 def watch_text(spark: SparkSession, folder: PathLike) -> DataFrame:
@@ -64,7 +62,7 @@ def read_corpus(spark: SparkSession, path: PathLike) -> DataFrame:
     files = _binary_files(spark, source)
     uri = F.col("_metadata.file_path")
     filled = files.where(_is_document(uri, source)).select(_doc_id(uri), decode_utf8("content").alias("text"))
-    filled = filled.coalesce(_n_tasks(spark, source))
+    filled = _in_few_tasks(filled, source)
     # A scan yields no row for an empty file. Only names are joined, so no text is shuffled.
     empty = _listing(files, source).join(filled.select("doc_id"), "doc_id", "left_anti")
     return filled.unionByName(empty.withColumn("text", F.lit("")))
@@ -108,10 +106,10 @@ def _open(spark: SparkSession, path: PathLike) -> Location:
     return source
 
 
-def _n_tasks(spark: SparkSession, source: Location) -> int:
-    """Enough tasks for the cores, the bytes and the files. Spark alone starts one per 32 tiny files."""
-    n_files, n_bytes = source.usage()
-    return max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK + n_bytes // BYTES_PER_TASK)
+def _in_few_tasks(scan: DataFrame, source: Location) -> DataFrame:
+    """Spark starts a task per 32 files, however tiny. A folder of little text needs only one per core."""
+    is_small = source.usage().n_bytes <= SMALL_FOLDER_BYTES
+    return scan.coalesce(scan.sparkSession.sparkContext.defaultParallelism) if is_small else scan
 
 
 def _binary_files(spark: SparkSession, source: Location) -> DataFrame:

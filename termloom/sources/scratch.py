@@ -9,6 +9,7 @@ removed when the application ends.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from termloom.session import is_local
 from termloom.sources.filesystem import Location, PathLike, literal_path
 
+OBSERVATION_WAIT_SECONDS = 10
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -68,9 +71,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 def materialize_with_totals(frame: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed, label), observation.get
+    observation, aggregates = Observation(), [total.alias(name) for name, total in totals.items()]
+    stored = materialize(frame.observe(observation, *aggregates), label)
+    return stored, observation.get if _arrives(observation) else stored.agg(*aggregates).first().asDict()
+
+
+def _arrives(observation: Observation) -> bool:
+    """Observed values travel on an event queue that Spark drops from when it is full, so the wait is bounded."""
+    deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import SCORE_STEPS, score_steps
-from termloom.operators.joins import Sized, materialize_sized, measure, skew_join
-from termloom.operators.retrieval import count_and_best, distinct_queries, keyed_requests, term_summaries
+from termloom.operators.bitmaps import count_matches, posting_bitmaps
+from termloom.operators.joins import Sized, materialize_sized, measure, prune_scan, skew_join
+from termloom.operators.retrieval import distinct_queries, keyed_requests, top_matches
 from termloom.operators.scoring import Queries, score_by_query
 from termloom.operators.tokens import document_postings
 from termloom.operators.weights import document_frequency, weigh_postings, with_idf
@@ -89,11 +90,12 @@ class RequestAnswers(StreamJob):
     def __init__(self, spark: SparkSession, root: PathLike):
         super().__init__(spark, root)
         self._index = VersionedTable(spark, f"{root}/index")
-        self._summaries = VersionedTable(spark, f"{root}/terms")
+        self._bitmaps = VersionedTable(spark, f"{root}/bitmaps")
 
     def create(self, index: DataFrame) -> None:
-        """Store a ``(doc_id, term, df, weight)`` index to answer from. Call it before the first start."""
-        self._summaries.write(term_summaries(self._index.write(clustered_by_term(index))))
+        """Store the index to answer from. Call it before the first start."""
+        stored = self._index.write(clustered_by_term(index.select("doc_id", "term", "weight")))
+        self._bitmaps.write(posting_bitmaps(stored).sortWithinPartitions("term"))
 
     def result(self) -> DataFrame:
         return self._answers.read()
@@ -103,7 +105,10 @@ class RequestAnswers(StreamJob):
 
     def _absorb(self, batch: DataFrame, number: int) -> None:
         requests = self._settle(batch)
-        found = count_and_best(self._index.read(), self._summaries.read(), distinct_queries(requests))
+        queries = materialize_sized(distinct_queries(requests), "queries")
+        index, bitmaps = (prune_scan(table.read(), queries, "term") for table in (self._index, self._bitmaps))
+        best = top_matches(index, queries, 1).withColumnsRenamed({"doc_id": "best_id", "score": "best_score"})
+        found = count_matches(bitmaps, queries).join(best, "query_id")
         answers = skew_join(requests, found, "query_id", "left").fillna(0, ["n_matches"])
         self._answers.update(answers.select("request_id", "n_matches", "best_id", "best_score"), number)
 

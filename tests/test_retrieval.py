@@ -7,6 +7,7 @@ import pytest
 
 from termloom import relevance_by_query
 from termloom.operators import retrieval
+from termloom.operators.bitmaps import count_matches, posting_bitmaps
 from termloom.operators.joins import materialize_sized
 from termloom.operators.spelling import within_one_edit
 from termloom.queries import batch_search
@@ -47,6 +48,11 @@ def queries(spark, asked):
     return materialize_sized(spark.createDataFrame(rows, "query_id bigint, term string"), "queries")
 
 
+@pytest.fixture(autouse=True)
+def always_prune(monkeypatch):
+    monkeypatch.setattr(retrieval, "SMALL_JOIN_ROWS", 0)
+
+
 def best_matches(vectors, asked, k):
     rankings = {query_id: brute_force.ranking(vectors, words)[:k] for query_id, words in asked.items()}
     return [(rank, query_id, doc, score) for query_id, ranking in rankings.items() for rank, doc, score in ranking]
@@ -66,10 +72,17 @@ def test_pruning_scores_a_small_part_of_the_matches(index, queries):
     assert retrieval.score_contenders(index, queries, 5).count() < relevance_by_query(index, queries).count() / 3
 
 
-def test_match_counts_and_best_documents_are_exact(vectors, index, asked, queries):
-    rankings = {query_id: brute_force.ranking(vectors, words) for query_id, words in asked.items()}
-    expected = [(query_id, len(ranking), *ranking[0][1:]) for query_id, ranking in rankings.items() if ranking]
-    assert_same_rows(retrieval.count_and_best(index, retrieval.term_summaries(index), queries), expected)
+def test_match_counts_are_exact(vectors, index, asked, queries):
+    counts = {query_id: len(brute_force.scores(vectors, words)) for query_id, words in asked.items()}
+    assert_same_rows(count_matches(posting_bitmaps(index), queries), [row for row in counts.items() if row[1]])
+
+
+def test_match_counts_across_full_blocks(spark):
+    terms = "array('all', 'mod3=' || id % 3, 'mod5=' || id % 5)"
+    bitmaps = posting_bitmaps(spark.range(3_000).selectExpr("id AS doc_id", f"explode({terms}) AS term"))
+    rows = [(1, "all"), (1, "mod3=0"), (2, "mod3=0"), (2, "mod5=0")]
+    queries = spark.createDataFrame(rows, "query_id int, term string")
+    assert_same_rows(count_matches(bitmaps, queries), [(1, 3_000), (2, 1_400)])
 
 
 def test_a_pruned_index_loses_no_more_than_its_tolerance(spark, tables, sample_dir):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from termloom.operators.changes import add_up
 from termloom.plans.maintenance import CorpusStore, IndexStore
-from termloom.sources.scratch import materialize, scratch_scope, shared_folder
+from termloom.sources import scratch
+from termloom.sources.scratch import materialize, materialize_with_totals, scratch_scope, shared_folder
 from termloom.sources.versions import IncrementalTable, VersionedTable
 from termloom.streaming.corpus import CHANGE_SCHEMA
 from tests import brute_force
@@ -35,6 +36,13 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert kept.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+@pytest.mark.parametrize("wait", [10, 0], ids=["observed", "recomputed"])
+def test_totals_of_an_intermediate_table(spark, monkeypatch, wait):
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", wait)
+    _, totals = materialize_with_totals(spark.range(5), "numbers", n_rows=F.count("*"), total=F.sum("id"))
+    assert totals == {"n_rows": 5, "total": 10}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
