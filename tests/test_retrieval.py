@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from termloom import relevance_by_query
+from termloom import relevance_by_query, top_documents
 from termloom.operators import retrieval
 from termloom.operators.bitmaps import count_matches, posting_bitmaps
 from termloom.operators.joins import materialize_sized
@@ -72,6 +72,17 @@ def test_pruning_scores_a_small_part_of_the_matches(index, queries):
     assert retrieval.score_contenders(index, queries, 5).count() < relevance_by_query(index, queries).count() / 3
 
 
+def test_a_word_in_every_document_is_not_read_whole(spark):
+    vectors = brute_force.index({doc: f"everywhere own{doc}" for doc in range(200)})
+    asked = {doc: set(vector) for doc, vector in vectors.items()}
+    rows = [(doc, term, weight) for doc, vector in vectors.items() for term, weight in vector.items()]
+    index = spark.createDataFrame(rows, "doc_id bigint, term string, weight double")
+    queries = materialize_sized(index.selectExpr("doc_id AS query_id", "term"), "queries")
+    contenders = retrieval.score_contenders(index, queries, 3)
+    assert contenders.count() <= 4 * len(asked)
+    assert_same_rows(top_documents(contenders, 3, ["query_id"]), best_matches(vectors, asked, 3))
+
+
 def test_match_counts_are_exact(vectors, index, asked, queries):
     counts = {query_id: len(brute_force.scores(vectors, words)) for query_id, words in asked.items()}
     assert_same_rows(count_matches(posting_bitmaps(index), queries), [row for row in counts.items() if row[1]])
