@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termloom.session import defaults
+from termloom.session import defaults, is_local
 from termloom.sources.filesystem import PathLike, literal_path
 from termloom.sources.folders import ANY_FILE_AGE
 from termloom.sources.scratch import scratch_path, scratch_scope
@@ -38,14 +38,17 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until what has arrived is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._root}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        # State partitions are never merged, and Spark's default of 200 is far too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": self._spark.sparkContext.defaultParallelism}
+        with defaults(self._spark, one_per_core if is_local(self._spark) else {}):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""

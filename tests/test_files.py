@@ -1,3 +1,4 @@
+import gzip
 import re
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from termloom import read_corpus, read_text, read_word_lines, read_word_tokens, write_ranked_tsv, write_ranked_tuples
 from termloom.queries import files, single_search
+from termloom.session import defaults
 from termloom.sources.filesystem import Location
 from termloom.sources.folders import write_files
 from termloom.sources.word_files import write_word_lines
@@ -82,6 +84,20 @@ def test_a_single_file_with_pattern_characters_in_its_name(spark, tmp_path):
     assert_same_rows(read_corpus(spark, path), [(path.name, "one\r\ntwo")])
 
 
+def test_a_compressed_file_is_read_as_its_lines(spark, tmp_path):
+    (tmp_path / "notes.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    assert_same_rows(read_text(spark, tmp_path), [("notes.txt.gz", "one"), ("notes.txt.gz", "two")])
+
+
+def test_one_large_file_is_read_whole_by_several_tasks(spark, tmp_path):
+    lines = [f"line {number} é" for number in range(5_000)]
+    (tmp_path / "long.txt").write_bytes("\r\n".join(lines).encode())
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        rows = read_text(spark, tmp_path).select("text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.text for row in rows) == sorted(lines)
+    assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert read_corpus(spark, tmp_path).count() == read_text(spark, tmp_path).count() == 0
 

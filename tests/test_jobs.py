@@ -57,6 +57,14 @@ def test_search_from_the_command_line_in_both_dialects(spark, here):
     assert_same_rows(scored_lines(here / "out.txt", ","), expected[:2])
 
 
+def test_a_work_folder_lets_the_command_line_write_again_without_the_corpus(spark, here):
+    options = ("--stop-words", here / "stop.txt", "--query", here / "query.txt", "--work-dir", here / "work")
+    assert command("search", here / "docs", here / "out.tsv", *options) == 0
+    assert command("search", here / "absent", here / "parts", *options, "--parts") == 0
+    parts = sorted((here / "parts").glob("part-*"))
+    assert "".join(part.read_text() for part in parts) == (here / "out.tsv").read_text() != ""
+
+
 def test_index_once_and_look_up(spark, here):
     assert command("index", here / "docs", here / "index", "--stop-words", here / "stop.txt") == 0
     assert command("lookup", here / "index", here / "out.tsv", "--query", here / "query.txt") == 0
