@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from termloom.session import smallest_heap_bytes
-from termloom.sources.scratch import materialize_with_totals
+from termloom.sources.scratch import materialize, materialize_with_totals
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 MAX_DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -24,7 +25,8 @@ HEAP_PARTS_PER_BROADCAST = 32
 HASH_ENTRY_BYTES = 32
 # The part of the broadcast limit that is set aside for the partners of each busy key.
 BYTES_PER_BUSY_KEY = 1_024
-N_SALTS = 64
+# Tiles reach their tasks by hash, so the heaviest keys need several per task to load them evenly.
+TILES_PER_PARTITION = 16
 MAX_PUSHED_KEYS = 500
 
 
@@ -74,11 +76,11 @@ def materialize_sized(frame: DataFrame | Sized, label: str) -> Sized:
 
 
 class SkewedRows:
-    """The large side of a join, in which some keys may hold a great share of the rows.
+    """The large side of a join, in which some keys may hold a great share of either side's rows.
 
     A partner that fits is broadcast. Of a larger one, only the rows for this side's busiest keys
-    are broadcast. The rows of those keys, which for terms are most rows, are then joined where
-    they lie, and every key that is shuffled is rarer than all of them.
+    are broadcast, so the rows of those keys, which for terms are most rows, are joined where they
+    lie. The rest is shuffled, and a key that would still swamp a task there is cut into tiles.
 
     ``key_counts`` holds the key columns and ``n_rows``. It saves counting where that is known.
     """
@@ -86,41 +88,58 @@ class SkewedRows:
     def __init__(self, rows: DataFrame, on: str | Sequence[str], key_counts: DataFrame | None = None):
         self._rows = rows
         self._on = [on] if isinstance(on, str) else list(on)
-        self._key_counts = key_counts
+        self._known_counts = key_counts
 
     def join(self, partner: DataFrame | Sized, how: str = "inner") -> DataFrame:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         partner = materialize_sized(partner, "partner")
-        if partner.fits or self._busy_hashes is None:
+        if how in ("left_semi", "left_anti") and not partner.fits:
+            return self.look_up(partner.frame.select(self._on).distinct(), how)
+        return self._join(partner, how, one_per_key=False)
+
+    def look_up(self, partner: DataFrame | Sized, how: str = "inner") -> DataFrame:
+        """``join`` for a partner with at most one row per key, whose keys therefore need no counting."""
+        return self._join(materialize_sized(partner, "partner"), how, one_per_key=True)
+
+    def _join(self, partner: Sized, how: str, one_per_key: bool) -> DataFrame:
+        if partner.fits:
             return self._rows.join(partner.hinted, self._on, how)
-        head = materialize_sized(self._by_busy_key(partner.frame, "left_semi"), "busy-partners")
-        busy = self._by_busy_key(self._rows, "left_semi")
-        busy = busy.join(head.hinted, self._on, how) if head.fits else self._salted(busy, head.frame, how)
-        return busy.unionByName(self._by_busy_key(self._rows, "left_anti").join(partner.hinted, self._on, how))
+        joined_in_place = None
+        rows, counts, rest = self._rows, self._counts, partner.frame
+        if self._busy_hashes is not None:
+            head = materialize_sized(self._by_busy_key(rest, "left_semi"), "busy-partners")
+            if not head.fits:
+                return _tiled_join(rows, counts, rest, self._on, how)
+            joined_in_place = self._by_busy_key(rows, "left_semi").join(head.hinted, self._on, how)
+            rows, counts, rest = (self._by_busy_key(frame, "left_anti") for frame in (rows, counts, rest))
+        if one_per_key:
+            shuffled = rows.join(rest.hint("merge"), self._on, how)
+        else:
+            shuffled = _tiled_join(rows, counts, rest, self._on, how)
+        return shuffled if joined_in_place is None else joined_in_place.unionByName(shuffled)
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        if self._known_counts is not None:
+            return self._known_counts.select(*self._on, "n_rows")
+        return materialize(self._rows.groupBy(*self._on).agg(F.count("*").alias("n_rows")), "key-counts")
 
     @cached_property
     def _busy_hashes(self) -> DataFrame | None:
-        """Hashes of the busiest keys, or None if even the busiest is light work for one task.
-
-        A key is busy with more than ``bound`` rows, and at most ``bound`` such keys are taken, so the
-        hashes are safe to broadcast. By default the bound is about a quarter of a million.
-        """
-        bound = max(1, broadcast_limit(self._rows.sparkSession) // BYTES_PER_BUSY_KEY)
-        counts = self._key_counts
-        if counts is None:
-            counts = self._rows.groupBy(*self._on).agg(F.count("*").alias("n_rows"))
-        busy = counts.where(F.col("n_rows") > bound).select(F.xxhash64(*self._on).alias("_busy_hash"), "n_rows")
+        """Hashes of the busiest keys, few enough to broadcast, or None if all are light work for one task."""
+        bound = _busy_bound(self._rows.sparkSession)
+        busy = self._counts.where(F.col("n_rows") > bound)
+        busy = busy.select(self._key_hash(busy).alias("_busy_hash"), "n_rows")
         busiest = materialize_sized(busy.orderBy(F.desc("n_rows")).limit(bound).select("_busy_hash"), "busy-keys")
         return busiest.frame if busiest.n_rows else None
 
     def _by_busy_key(self, frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(F.broadcast(self._busy_hashes), F.xxhash64(*self._on) == F.col("_busy_hash"), how)
+        return frame.join(F.broadcast(self._busy_hashes), self._key_hash(frame) == F.col("_busy_hash"), how)
 
-    def _salted(self, busy: DataFrame, head: DataFrame, how: str) -> DataFrame:
-        """For keys that are busy on both sides: deal this side over salts, and copy the other to each."""
-        dealt = busy.withColumn("_salt", F.pmod(F.hash(*busy.columns), F.lit(N_SALTS)))
-        copied = head.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
-        return dealt.join(copied.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+    def _key_hash(self, frame: DataFrame) -> Column:
+        """Equal numbers of different widths hash differently, so keys are hashed in this side's types."""
+        wanted, found = dict(self._rows.dtypes), dict(frame.dtypes)
+        return F.xxhash64(*(key if found[key] == wanted[key] else F.col(key).try_cast(wanted[key]) for key in self._on))
 
 
 def skew_join(rows: DataFrame, partner: DataFrame | Sized, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -139,6 +158,60 @@ def prune_scan(table: DataFrame, wanted: Sized, key: str) -> DataFrame:
     return table.where(F.col(key).isin({row[0] for row in wanted.frame.select(key).collect()}))
 
 
+def _busy_bound(spark: SparkSession) -> int:
+    """A key is busy with more rows than this, and at most this many are singled out. Up to 262,144 by default."""
+    return max(1, broadcast_limit(spark) // BYTES_PER_BUSY_KEY)
+
+
+def _tiled_join(rows: DataFrame, counts: DataFrame, partner: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A shuffled join that spreads each heavy key over a grid of tiles (Okcan and Riedewald, 2011).
+
+    A row is dealt to one line of its key's grid and a partner row to one column, so any two of them
+    meet in exactly one tile. Other keys have a single tile and are not copied.
+    """
+    partner = partner.where(reduce(and_, (F.col(key).isNotNull() for key in on)))
+    grids = materialize_sized(_grids(counts, partner, on), "grids")
+    if not grids.n_rows:
+        return rows.join(partner.hint("merge"), on, how)
+    left = _on_tiles(rows, grids, on, dealt="_line", copied="_column")
+    right = _on_tiles(partner, grids, on, dealt="_column", copied="_line").drop("_grid")
+    joined = left.join(right.withColumn("_met", F.lit(True)).hint("merge"), [*on, "_line", "_column"], how)
+    if how == "left":
+        # A key with several columns has partners, so a copy that met none in its tile is not unmatched.
+        joined = joined.where("_met OR _grid._columns = 1")
+    return joined.drop("_line", "_column", "_grid", "_met")
+
+
+def _grids(counts: DataFrame, partner: DataFrame, on: list[str]) -> DataFrame:
+    """``(_key, _grid)`` for the keys with the most pairs. Tiles are near square, which copies the fewest rows."""
+    spark = counts.sparkSession
+    bound = _busy_bound(spark)
+    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partner_counts = partner.groupBy(*on).agg(F.count("*").alias("n_partners"))
+    # A key that is on one side only makes no pairs, but its rows are shuffled and sorted all the same.
+    sizes = counts.join(partner_counts, on, "full").fillna(1, ["n_rows", "n_partners"])
+    n_rows, n_partners = F.col("n_rows").cast("double"), F.col("n_partners")
+    n_pairs = n_rows * n_partners
+    n_tiles = F.least(F.ceil(n_pairs / bound), F.lit(n_partitions * TILES_PER_PARTITION))
+    n_lines = F.least(F.ceil(F.sqrt(n_tiles * n_rows / n_partners)), n_tiles)
+    n_columns = F.least(F.ceil(n_tiles / n_lines), n_partners)
+    grid = F.struct(n_lines.alias("_lines"), n_columns.alias("_columns"))
+    heaviest = sizes.where(n_pairs > bound).orderBy(n_pairs.desc()).limit(bound)
+    return heaviest.select(F.struct(*on).alias("_key"), grid.alias("_grid"))
+
+
+def _on_tiles(side: DataFrame, grids: Sized, on: list[str], dealt: str, copied: str) -> DataFrame:
+    """Add a row's ``_grid``, one place along the grid's ``dealt`` axis, and every place along the other."""
+    same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in on]
+    single_tile = F.expr("named_struct('_lines', 1L, '_columns', 1L)")
+    placed = side.join(grids.hinted, same_key, "left").withColumn("_grid", F.coalesce("_grid", single_tile))
+    # A task that is run again must deal alike, and a floating-point sum may come out a bit different.
+    stable = [name for name, kind in side.dtypes if not any(part in kind for part in ("double", "float", "map<"))]
+    place = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.col(f"_grid.{dealt}s"))
+    every_place = F.explode(F.sequence(F.lit(0), F.col(f"_grid.{copied}s") - 1))
+    return placed.drop("_key").withColumn(dealt, place).withColumn(copied, every_place)
+
+
 def _total_bytes(schema: StructType) -> Column:
     row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
     return F.expr(f"coalesce(sum({HASH_ENTRY_BYTES}L + {row_bytes}), 0)")

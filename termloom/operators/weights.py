@@ -54,7 +54,7 @@ def tfidf(postings: DataFrame, n_docs: int | DataFrame) -> DataFrame:
 def weigh_postings(postings: DataFrame, vocabulary: Sized, by: Sequence[str] = ()) -> DataFrame:
     """Add ``df`` and ``tfidf`` from a vocabulary of ``(*by, term, df, idf)``; other terms are dropped."""
     key_counts = vocabulary.frame.withColumnRenamed("df", "n_rows")
-    joined = SkewedRows(postings, [*by, "term"], key_counts).join(vocabulary)
+    joined = SkewedRows(postings, [*by, "term"], key_counts).look_up(vocabulary)
     return joined.select(*postings.columns, "df", (log_scaled(F.col("tf")) * F.col("idf")).alias("tfidf"))
 
 
@@ -71,7 +71,7 @@ def normalize(weighted: DataFrame) -> DataFrame:
     """
     norms = materialize_sized(document_norm(weighted), "norms")
     key_counts = norms.frame.withColumnRenamed("n_terms", "n_rows")
-    return _divide_by_norm(SkewedRows(weighted, "doc_id", key_counts).join(norms))
+    return _divide_by_norm(SkewedRows(weighted, "doc_id", key_counts).look_up(norms))
 
 
 def normalize_matches(matches: DataFrame, weighted: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.operators import ranking
-from termloom.operators.joins import materialize_sized, measure, skew_join
+from termloom.operators.joins import BROADCAST_SETTING, BYTES_PER_BUSY_KEY, materialize_sized, measure, skew_join
 from termloom.operators.ranking import rank_documents, top_documents, top_per_group, with_rank
+from termloom.session import defaults
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -47,6 +48,40 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, little_memory, many_parti
     assert largest_partition(joined) < joined.count() / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_only_in_the_partner_is_spread_too(spark, little_memory, many_partitions, how):
+    rows, partner = spark.range(400).selectExpr("nullif(id, 7) AS key", "id"), partners(spark, 300, 2_000)
+    joined = skew_join(rows, partner, "key", how)
+    assert checksum(joined) == checksum(rows.join(partner, "key", how))
+    assert largest_partition(joined) < joined.count() / 4
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, many_partitions):
+    rows = spark.range(3_000).selectExpr("if(id < 90, 0, id) AS key", "id")
+    with defaults(spark, {BROADCAST_SETTING: 100 * BYTES_PER_BUSY_KEY}):
+        joined = skew_join(rows, partners(spark, 3_000, 90), "key")
+    assert joined.count() == 90 * 90 + 2_910
+    assert largest_partition(joined) < joined.count() / 4
+
+
+def test_equal_rows_are_spread_when_filtered_by_a_repetitive_list(spark, skewed, little_memory, many_partitions):
+    kept = skew_join(skewed.select("key"), partners(spark, 900, 100), "key", "left_semi")
+    assert largest_partition(kept) < kept.count() / 4
+
+
+def test_busy_keys_find_partners_of_a_wider_type(spark, skewed, little_memory):
+    rows, partner = skewed.withColumn("key", F.col("key").cast("int")), partners(spark, 600, 1)
+    assert checksum(skew_join(rows, partner, "key")) == checksum(rows.join(partner, "key"))
+
+
+def test_a_sum_redone_after_a_failure_reaches_the_same_task(spark, skewed, little_memory, many_partitions):
+    def tasks(score):
+        joined = skew_join(skewed.withColumn("score", F.lit(score)), partners(spark, 600, 100), "key")
+        return checksum(joined.select("id", "value", F.spark_partition_id().alias("task")))
+
+    assert tasks(0.1 + 0.2 + 0.3) == tasks(0.3 + 0.2 + 0.1)
+
+
 def test_sizes_take_long_and_nested_values_into_account(spark):
     long_text = F.repeat(F.lit("é"), 1_000)
     for value in (long_text, F.struct(long_text), F.array(F.struct(long_text))):
