@@ -42,6 +42,7 @@ def run_common_words(
     on from there.
     """
     check_arguments(spark, output, left=left, right=right, stopwords=stopwords)
+    sources = {"count_input1": left, "count_input2": right}
     left, right, stopwords = as_lines(spark, left), as_lines(spark, right), as_word_list(spark, stopwords)
     work_dir = work_dir or scratch_path(spark, "stages")
     pin_settings(spark, work_dir, stopwords=stopwords)
@@ -51,7 +52,7 @@ def run_common_words(
         "common": lambda done: common_terms(done["count_input1"], done["count_input2"]),
         "sorted": lambda done: rank_terms(done["common"]),
     }
-    stages = run_stages(spark, work_dir, recipes, stop_after)
+    stages = run_stages(spark, work_dir, recipes, stop_after, sources)
     if stop_after is None:
         write_ranked_tsv(stages["sorted"].rows, output, "common_count", "term", single_file)
     return stages

@@ -151,7 +151,7 @@ def run_search_in_stages(
         "score": lambda done: relevance(done["weight"], query),
         "sorted": lambda done: _ranked(done["score"], n),
     }
-    stages = run_stages(spark, work_dir, recipes, stop_after)
+    stages = run_stages(spark, work_dir, recipes, stop_after, sources={"corpus_size": corpus, "tf": corpus})
     if stop_after is None:
         dialect.write(stages["sorted"].rows, output, "score", "doc_id", single_file)
     return stages

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.sources.filesystem import Location, PathLike, literal_path
+from termloom.sources.versions import MARK_WHEN_FINISHED, is_finished
 
 
 def clustered_by_term(index: DataFrame) -> DataFrame:
@@ -18,9 +19,12 @@ def clustered_by_term(index: DataFrame) -> DataFrame:
 def save_index(index: DataFrame, path: PathLike) -> None:
     """Store rows keyed by ``(doc_id, term)``, such as weights or counts. The path must be new."""
     target = Location(index.sparkSession, path).require_absent()
-    clustered_by_term(index).write.parquet(str(target))
+    clustered_by_term(index).write.options(**MARK_WHEN_FINISHED).parquet(str(target))
 
 
 def load_index(spark: SparkSession, path: PathLike) -> DataFrame:
-    """Read what ``save_index`` stored."""
-    return spark.read.parquet(literal_path(Location(spark, path).require_present()))
+    """Read what ``save_index`` stored. An interrupted write would silently lack terms, so it is refused."""
+    folder = Location(spark, path).require_present()
+    if not is_finished(folder):
+        raise ValueError(f"the index was not written to its end: {folder}")
+    return spark.read.parquet(literal_path(folder))

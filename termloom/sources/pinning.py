@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from termloom.sources.filesystem import Location, PathLike
 
 
+class SettingsChanged(ValueError):
+    """Stored results do not belong to the job that wants to go on from them."""
+
+
 def pin_settings(spark: SparkSession, folder: PathLike, **settings: object) -> None:
     """Record the settings of a folder's contents, or raise if it was made with others.
 
@@ -23,7 +27,7 @@ def pin_settings(spark: SparkSession, folder: PathLike, **settings: object) -> N
     if not pinned:
         (pins / digest).make_folder()
     elif pinned != [digest]:
-        raise ValueError(f"{folder} was made with another value for one of: {', '.join(settings)}")
+        raise SettingsChanged(f"{folder} was made with another value for one of: {', '.join(settings)}")
 
 
 def _checksum(rows: DataFrame) -> int | None:

@@ -20,6 +20,13 @@ from termloom.sources.filesystem import Location, PathLike, literal_path
 
 FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 SNAPSHOT_EVERY = 32
+# Some clusters turn the marker off, so writers that rely on it ask for it.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+
+def is_finished(folder: Location) -> bool:
+    """Whether Spark has marked a write to this folder as complete."""
+    return (folder / "_SUCCESS").exists()
 
 
 class Version(NamedTuple):
@@ -40,7 +47,7 @@ class VersionedTable:
         self._spark = spark
         self._root = Location(spark, root)
         self._schema: StructType | str | None = schema
-        self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        self._write_options = dict(MARK_WHEN_FINISHED)
         if lookup_key:
             self._write_options[f"parquet.bloom.filter.enabled#{lookup_key}"] = True
             self._write_options["parquet.bloom.filter.adaptive.enabled"] = True
@@ -49,7 +56,7 @@ class VersionedTable:
         """The finished versions in a range of numbers, newest first and one per number."""
         matches = filter(None, map(FOLDER_NAME.fullmatch, self._root.child_names()))
         for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
-            if after < number <= up_to and (self._root / f"{name}/_SUCCESS").exists():
+            if after < number <= up_to and is_finished(self._root / name):
                 up_to = number - 1
                 yield Version(number, f"{self._root}/{name}")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from termloom import run_common_words, run_search, run_search_in_stages
+from termloom import run_common_words, run_search, run_search_in_stages, save_index
 from termloom.cli import main
 from termloom.plans.stages import run_stages
 from tests import brute_force
@@ -71,6 +71,13 @@ def test_index_once_and_look_up(spark, here):
     assert_same_rows(scored_lines(here / "out.tsv"), expected_ranking())
 
 
+def test_a_half_written_index_is_not_searched(spark, here, capsys):
+    save_index(spark.sql("SELECT 'a.txt' AS doc_id, 'apple' AS term, 1D AS weight"), here / "index")
+    (here / "index" / "_SUCCESS").unlink()
+    assert command("lookup", here / "index", here / "out.tsv", "--query", here / "query.txt") == 1
+    assert "not written to its end" in capsys.readouterr().err and not (here / "out.tsv").exists()
+
+
 def test_a_wrong_command_line_exits_with_2():
     with pytest.raises(SystemExit) as stopped:
         command("common-words", "only-one-input")
@@ -127,3 +134,22 @@ def test_a_work_folder_refuses_another_query(spark, here):
     run_search_in_stages(spark, here / "docs", here / "stop.txt", ["date", "apple"], *rest, stop_after="corpus_size")
     with pytest.raises(ValueError, match="another value"):
         run_search_in_stages(spark, here / "docs", ["the"], ["cherry"], *rest)
+
+
+def test_a_work_folder_refuses_a_corpus_that_has_grown(spark, here):
+    arguments = (spark, here / "docs", ["the"], ["apple"], here / "out.tsv", here / "work")
+    run_search_in_stages(*arguments, stop_after="corpus_size")
+    (here / "docs" / "e.txt").write_text("apple")
+    with pytest.raises(ValueError, match="'corpus_size' was made from other files"):
+        run_search_in_stages(*arguments)
+
+
+def test_only_an_input_that_is_not_counted_yet_may_be_replaced(spark, here):
+    def count(left, right, stop_after):
+        rest = {"work_dir": here / "work", "stop_after": stop_after}
+        return run_common_words(spark, here / left, here / right, ["the"], here / "out.tsv", **rest)
+
+    count("docs", "query.txt", "count_input1")
+    assert_same_rows(count("docs", "other.txt", "count_input2")["count_input2"].rows, [("apple", 3), ("banana", 1)])
+    with pytest.raises(ValueError, match="'count_input2' was made from other files"):
+        count("docs", "query.txt", None)
