@@ -16,7 +16,7 @@ from termloom.sources.filesystem import Location, PathLike, literal_path
 
 def save_counts(corpus: Corpus, path: PathLike, stopwords: WordList | None = None, profile: str = "split") -> None:
     """Store a corpus's postings and then its number of documents below a new ``path``."""
-    Location(corpus.texts.sparkSession, path).require_absent()
+    Location(corpus.doc_ids.sparkSession, path).require_absent()
     size = corpus.size()
     corpus.postings(profile, stopwords).write.parquet(f"{path}/postings")
     size.write.parquet(f"{path}/size")

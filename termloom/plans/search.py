@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from termloom.operators.ranking import rank_documents, top_documents
 from termloom.operators.scoring import relevance, score_documents
-from termloom.operators.tokens import document_postings, term_frequency, tokenize
+from termloom.operators.tokens import document_postings, term_frequency, tokenize, union_postings
 from termloom.operators.weights import checked_document_count, normalize, tfidf
 from termloom.operators.word_lists import WordList
 from termloom.plans.arguments import as_word_list, check_arguments
 from termloom.plans.stages import Stage, run_stages
 from termloom.sources.filesystem import PathLike
-from termloom.sources.folders import list_documents, read_text
+from termloom.sources.folders import read_folder
 from termloom.sources.index_files import load_index, save_index
 from termloom.sources.pinning import pin_settings
 from termloom.sources.ranked_files import write_ranked_tsv, write_ranked_tuples
@@ -43,42 +43,48 @@ ASCII = Dialect("split_ascii", spaced_word_lists=True, write=write_ranked_tuples
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents as ``(doc_id, text)`` rows.
+    """The ``doc_ids`` of all documents, and their texts as ``(doc_id, text)`` rows.
 
-    Without ``doc_ids`` each row is a whole document. With them a document is any number of lines,
-    perhaps none, so it may be larger than a row or a task.
+    A document is one row of ``whole``, or any number of ``lines``, so that it may be larger than a
+    row or a task. One that is in neither is empty.
     """
 
-    texts: DataFrame
-    doc_ids: DataFrame | None = None
+    doc_ids: DataFrame
+    whole: DataFrame | None = None
+    lines: DataFrame | None = None
+
+    @classmethod
+    def of_documents(cls, docs: DataFrame) -> Corpus:
+        """Every row of a table is a document."""
+        return cls(docs.select("doc_id"), whole=docs)
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Corpus:
         """Every distinct ``doc_id`` of a table of lines is a document."""
-        return cls(lines, lines.select("doc_id").distinct())
+        return cls(lines.select("doc_id").distinct(), lines=lines)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Corpus | DataFrame | PathLike) -> Corpus:
         """From a table of whole documents, or from a folder with one document per file."""
-        if isinstance(source, PathLike):
-            return cls(read_text(spark, source), list_documents(spark, source))
-        return source if isinstance(source, Corpus) else cls(source)
+        return cls(*read_folder(spark, source)) if isinstance(source, PathLike) else _as_corpus(source)
 
     def count(self) -> int:
         """The number of documents. Null or repeated ids are an error."""
-        return checked_document_count(self.texts if self.doc_ids is None else self.doc_ids)
+        return checked_document_count(self.doc_ids)
 
     def size(self) -> DataFrame:
         """``count`` as a one-row table ``(n_docs)``, to be stored beside the postings."""
         n_docs = F.lit(self.count()).cast("long").alias("n_docs")
-        return self.texts.sparkSession.range(1, numPartitions=1).select(n_docs)
+        return self.doc_ids.sparkSession.range(1, numPartitions=1).select(n_docs)
 
     def postings(self, profile: str, stopwords: WordList | None) -> DataFrame:
         """``(doc_id, term, tf)``."""
-        texts = self.texts.select("doc_id", "text")
-        if self.doc_ids is None:
-            return document_postings(texts, profile, stopwords)
-        return term_frequency(tokenize(texts, profile, stopwords))
+        parts = []
+        if self.whole is not None:
+            parts.append(document_postings(self.whole.select("doc_id", "text"), profile, stopwords))
+        if self.lines is not None:
+            parts.append(term_frequency(tokenize(self.lines.select("doc_id", "text"), profile, stopwords)))
+        return union_postings(*parts)
 
     def weigh(self, profile: str, stopwords: WordList | None) -> DataFrame:
         """``(doc_id, term, tf, df, tfidf)``. The texts are tokenized once."""
@@ -189,7 +195,7 @@ def run_lookup(
 
 
 def _as_corpus(docs: Corpus | DataFrame) -> Corpus:
-    return docs if isinstance(docs, Corpus) else Corpus(docs)
+    return docs if isinstance(docs, Corpus) else Corpus.of_documents(docs)
 
 
 def _ranked(scores: DataFrame, n: int | None) -> DataFrame:

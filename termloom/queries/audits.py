@@ -130,7 +130,7 @@ def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     longer_list = data.table("stop_words").select("term").union(candidates.select("term"))
     before, after = (
         top_with_match_count(score_by_query(weighted, data.saved_queries), HITS_COMPARED)
-        for weighted in (tfidf(postings, n_docs), Corpus(data.corpus).weigh("split", longer_list))
+        for weighted in (tfidf(postings, n_docs), Corpus.of_documents(data.corpus).weigh("split", longer_list))
     )
     return report(ranking_agreement(before, after, data.query_ids), "*")
 

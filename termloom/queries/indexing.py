@@ -80,7 +80,7 @@ COMBINED_WEIGHTS_SQL = "SELECT source, file_name, term, tf, df, tfidf FROM " + s
 def union_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the corpus and the long texts apart, then weigh the stored counts as one corpus."""
     data = Inputs(spark, data_dir)
-    sources = {"corpus": Corpus(data.corpus), "lines": Corpus.of_lines(data.lines)}
+    sources = {"corpus": Corpus.of_documents(data.corpus), "lines": Corpus.of_lines(data.lines)}
     paths = {name: scratch_path(spark, f"{name}-counts") for name in sources}
     for name, corpus in sources.items():
         save_counts(corpus, paths[name], data.stopwords)

@@ -187,7 +187,7 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def scores(dialect: jobs.Dialect, name: str) -> DataFrame:
         stopwords, query = (dialect.word_list(spark, words) for words in (data.table("stop_words"), data.query))
-        weighted = jobs.Corpus(data.corpus).weigh(dialect.profile, stopwords)
+        weighted = jobs.Corpus.of_documents(data.corpus).weigh(dialect.profile, stopwords)
         return scoring.score_documents(weighted, query).withColumnRenamed("score", name)
 
     both = scores(jobs.UNICODE, "score_split").join(scores(jobs.ASCII, "score_ascii"), "doc_id", "full")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from typing import NamedTuple
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,18 @@ READER_OPTIONS = {
 # Streams skip files that are a week older than the newest one unless they are told otherwise.
 ANY_FILE_AGE = "36500d"
 SMALL_FOLDER_BYTES = 128 << 20
+# Counting a text inside its row takes about ten times its size in memory.
+MAX_WHOLE_FILE_BYTES = 4 << 20
+# The file name endings of compression formats, which only the line reader can undo.
+COMPRESSED_NAME = r"(?i)\.(br|bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|xz|zst|zstd)$"
+
+
+class Folder(NamedTuple):
+    """A folder's documents. One that is not empty is in either ``whole`` or ``lines``, as ``(doc_id, text)``."""
+
+    doc_ids: DataFrame
+    whole: DataFrame
+    lines: DataFrame | None
 
 
 def is_hidden(name: Column) -> Column:
@@ -40,7 +53,7 @@ def read_text(spark: SparkSession, path: PathLike) -> DataFrame:
     A file with the suffix of a compression format, such as ``.gz``, is decompressed.
     """
     source = _open(spark, path)
-    return _in_few_tasks(_lines(spark.read.options(**READER_OPTIONS).text(literal_path(source)), source), source)
+    return _in_few_tasks(_lines(_text_files(spark, source), source), source)
 
 
 def watch_text(spark: SparkSession, folder: PathLike) -> DataFrame:
@@ -50,19 +63,25 @@ def watch_text(spark: SparkSession, folder: PathLike) -> DataFrame:
     return _lines(reader.text(literal_path(source)), source)
 
 
-def list_documents(spark: SparkSession, path: PathLike) -> DataFrame:
-    """``(doc_id)`` of every document, empty files included, without reading any content."""
+def read_folder(spark: SparkSession, path: PathLike) -> Folder:
+    """Read each document in the form that is cheapest to index.
+
+    A small file is one row, so its terms can be counted without a shuffle. Large and compressed files
+    are read as lines, if there are any. The choice is made on the listing, so no file is opened twice.
+    """
     source = _open(spark, path)
-    return _listing(_binary_files(spark, source), source)
+    files = _binary_files(spark, source)
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+    by_line = is_large | F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    lines = None if files.where(by_line).isEmpty() else _lines(_text_files(spark, source).where(by_line), source)
+    return Folder(_listing(files, source), _whole(files.where(~by_line), source), lines)
 
 
 def read_corpus(spark: SparkSession, path: PathLike) -> DataFrame:
     """``(doc_id, text)`` with one row per document, named after its file."""
     source = _open(spark, path)
     files = _binary_files(spark, source)
-    uri = F.col("_metadata.file_path")
-    filled = files.where(_is_document(uri, source)).select(_doc_id(uri), decode_utf8("content").alias("text"))
-    filled = _in_few_tasks(filled, source)
+    filled = _whole(files, source)
     # A scan yields no row for an empty file. Only names are joined, so no text is shuffled.
     empty = _listing(files, source).join(filled.select("doc_id"), "doc_id", "left_anti")
     return filled.unionByName(empty.withColumn("text", F.lit("")))
@@ -116,6 +135,16 @@ def _binary_files(spark: SparkSession, source: Location) -> DataFrame:
     return spark.read.format("binaryFile").options(**READER_OPTIONS).load(literal_path(source))
 
 
+def _text_files(spark: SparkSession, source: Location) -> DataFrame:
+    return spark.read.options(**READER_OPTIONS).text(literal_path(source))
+
+
+def _whole(scan: DataFrame, source: Location) -> DataFrame:
+    uri = F.col("_metadata.file_path")
+    documents = scan.where(_is_document(uri, source)).select(_doc_id(uri), decode_utf8("content").alias("text"))
+    return _in_few_tasks(documents, source)
+
+
 def _lines(scan: DataFrame, source: Location) -> DataFrame:
     uri = F.col("_metadata.file_path")
     return scan.where(_is_document(uri, source)).select(_doc_id(uri), F.make_valid_utf8("value").alias("text"))

@@ -1,12 +1,16 @@
+import bz2
 import gzip
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from termloom import read_corpus, read_text, read_word_lines, read_word_tokens, write_ranked_tsv, write_ranked_tuples
+from termloom.plans.search import Corpus
 from termloom.queries import files, single_search
 from termloom.session import defaults
+from termloom.sources import folders
 from termloom.sources.filesystem import Location
 from termloom.sources.folders import write_files
 from termloom.sources.word_files import write_word_lines
@@ -57,6 +61,23 @@ def test_searching_a_folder(spark, tables, sample_dir):
     assert_same_rows(single_search.search_folder(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("largest_whole", [0, 24, 1 << 20], ids=["lines", "both", "whole"])
+def test_postings_do_not_depend_on_how_a_file_is_read(spark, tables, tmp_path, monkeypatch, largest_whole):
+    monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", largest_whole)
+    for path, _, content in tables["inbox_files"]:
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    texts = brute_force.folder_documents(tables["inbox_files"])
+    for name, compress in {"packed.gz": gzip.compress, "packed.bz2": bz2.compress}.items():
+        texts[name] = "one two\none"
+        (tmp_path / name).write_bytes(compress(texts[name].encode()))
+
+    corpus = Corpus.of(spark, tmp_path)
+    bags = {name: Counter(brute_force.terms(text, "split", ["the"])) for name, text in texts.items()}
+    assert corpus.count() == len(texts)
+    assert_same_rows(corpus.postings("split", ["the"]), [(name, *use) for name in bags for use in bags[name].items()])
+
+
 @pytest.mark.parametrize("joined", [False, True], ids=["inlined", "joined"])
 def test_checking_a_folder(spark, tables, sample_dir, request, joined):
     if joined:

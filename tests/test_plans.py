@@ -18,6 +18,7 @@ from termloom import (
 )
 from termloom.operators.joins import MAX_PUSHED_KEYS, measure, prune_scan
 from termloom.operators.scoring import score_documents
+from termloom.plans.search import Corpus
 from termloom.sources.scratch import materialize
 from termloom.sources.tables import read_table
 
@@ -41,6 +42,11 @@ def test_postings_need_one_tokenizing_and_no_shuffle(docs):
     assert "ReadSchema: struct<file_name:string,text:string>" in plan
 
 
+def test_a_folder_of_small_files_is_counted_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("one\ntwo")
+    assert n_shuffles(plan_of(Corpus.of(spark, tmp_path).postings("split", ["the"]))) == 0
+
+
 def test_words_are_counted_before_their_only_shuffle(docs):
     plan = plan_of(word_count(tokenize(docs, "strip", ["the"])))
     assert n_shuffles(plan) == 1 and "partial_count" in plan and "ReadSchema: struct<text:string>" in plan
