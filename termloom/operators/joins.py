@@ -183,7 +183,7 @@ def _tiled_join(rows: DataFrame, counts: DataFrame, partner: DataFrame, on: list
 
 
 def _grids(counts: DataFrame, partner: DataFrame, on: list[str]) -> DataFrame:
-    """``(_key, _grid)`` for the keys with the most pairs. Tiles are near square, which copies the fewest rows."""
+    """``(_heavy_key, _grid)`` for the keys with the most pairs. Near-square tiles copy the fewest rows."""
     spark = counts.sparkSession
     bound = _busy_bound(spark)
     n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -197,19 +197,19 @@ def _grids(counts: DataFrame, partner: DataFrame, on: list[str]) -> DataFrame:
     n_columns = F.least(F.ceil(n_tiles / n_lines), n_partners)
     grid = F.struct(n_lines.alias("_lines"), n_columns.alias("_columns"))
     heaviest = sizes.where(n_pairs > bound).orderBy(n_pairs.desc()).limit(bound)
-    return heaviest.select(F.struct(*on).alias("_key"), grid.alias("_grid"))
+    return heaviest.select(F.struct(*on).alias("_heavy_key"), grid.alias("_grid"))
 
 
 def _on_tiles(side: DataFrame, grids: Sized, on: list[str], dealt: str, copied: str) -> DataFrame:
     """Add a row's ``_grid``, one place along the grid's ``dealt`` axis, and every place along the other."""
-    same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in on]
+    same_key = [F.col(key).eqNullSafe(F.col("_heavy_key")[key]) for key in on]
     single_tile = F.expr("named_struct('_lines', 1L, '_columns', 1L)")
     placed = side.join(grids.hinted, same_key, "left").withColumn("_grid", F.coalesce("_grid", single_tile))
     # A task that is run again must deal alike, and a floating-point sum may come out a bit different.
     stable = [name for name, kind in side.dtypes if not any(part in kind for part in ("double", "float", "map<"))]
     place = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.col(f"_grid.{dealt}s"))
     every_place = F.explode(F.sequence(F.lit(0), F.col(f"_grid.{copied}s") - 1))
-    return placed.drop("_key").withColumn(dealt, place).withColumn(copied, every_place)
+    return placed.drop("_heavy_key").withColumn(dealt, place).withColumn(copied, every_place)
 
 
 def _total_bytes(schema: StructType) -> Column:
