@@ -93,6 +93,11 @@ class Location:
         if not self._fs.rename(self._path, target.require_absent()._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist."""
+        with closing(self._fs.create(self._path, False)) as output:
+            output.write(content)
+
     def fill_from(self, parts: Sequence[Location]) -> None:
         """Create this file from other files laid end to end.
 

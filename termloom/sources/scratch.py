@@ -38,9 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the scratch area that nothing has used yet."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, outlive_scope: bool = False) -> str:
+    """A path in the scratch area that nothing has used yet. With ``outlive_scope`` no ``scratch_scope`` removes it."""
+    scope = None if outlive_scope else _scope_folder.get()
+    return f"{scope or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager

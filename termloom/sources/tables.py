@@ -30,14 +30,16 @@ MIN_BYTES_PER_CORE = 32 << 20
 ROWS_PER_RUN = 128
 
 
-def read_table(spark: SparkSession, data_dir: PathLike, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
+def read_table(
+    spark: SparkSession, data_dir: PathLike, name: str, spread: bool = False, schema: str | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``. A table that is not declared here needs a ``schema``.
 
     Tokenizing costs far more than reading. With ``spread``, a table that would leave cores idle is
     dealt over all of them first. A table with enough files or row groups is never shuffled here.
     """
     location = Location(spark, f"{data_dir}/{name}.parquet")
-    table = spark.read.schema(SCHEMAS[name]).parquet(literal_path(location))
+    table = spark.read.schema(schema or SCHEMAS[name]).parquet(literal_path(location))
     cores = spark.sparkContext.defaultParallelism
     if not spread or _keeps_busy(table, location, cores):
         return table
