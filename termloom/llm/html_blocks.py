@@ -140,7 +140,8 @@ class _Reader:
             self._runs.append(" ")
         elif tag == "a":
             self.end("a")
-        if tag in VOID_TAGS or tag in ("html", "head", "body") or (attributes[-2:] in ('"/', " /", "/") and not is_block):
+        closes_itself = attributes[-2:] in ('"/', " /", "/") and not is_block
+        if closes_itself or tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         parent, traits = self._open[-1], TRAIT.get(tag, 0)
         if attributes and TELLING_ATTRIBUTE.search(attributes):

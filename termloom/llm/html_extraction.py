@@ -31,7 +31,7 @@ from termloom.llm.workers import as_texts, map_texts
 SAMPLE_PAGES = 300
 MAX_SAMPLE_PAGE_BYTES = 128 << 10
 PRACTICE_PAGES = 3_000
-PAGES_PER_STEP, TRAINING_STEPS, LAYER_WIDTH = 24, 1_000, 32
+PAGES_PER_STEP, TRAINING_STEPS, LAYER_WIDTH = 24, 800, 32
 
 N_WORD_BUCKETS = 256
 TRAIT_BYTES = (N_TRAITS + 7) // 8
@@ -131,7 +131,7 @@ def _as_inputs(vectors: np.ndarray) -> np.ndarray:
 
 
 def _measured(page: Page) -> Iterator[tuple[Block, tuple[float, ...]]]:
-    """Each block with its ``N_MEASURES``: its text's form, the steps in the tree around it, and its containers' bulk."""
+    """Each block with its ``N_MEASURES``: its text's form, the tree's steps around it, and its containers' bulk."""
     n_chars = 1 + sum(len(block.text) * (1 - block.link_share) for block in page)
     depths_before = [0, *(block.element.depth for block in page)]
     depths_after = [*(block.common_depth for block in page[1:]), 0]
@@ -139,7 +139,8 @@ def _measured(page: Page) -> Iterator[tuple[Block, tuple[float, ...]]]:
         element, size = block.element, len(block.text)
         parent = element.container or element
         grandparent = parent.container or parent
-        rise, descent, leaving = depth_before - block.common_depth, element.depth - block.common_depth, element.depth - depth_after
+        rise, descent = depth_before - block.common_depth, element.depth - block.common_depth
+        leaving = element.depth - depth_after
         form = (size.bit_length() / 10, size < 25, size > 200, block.text[-1] in ".!?", block.link_share)
         steps = (rise / 4, rise > 1, descent / 4, descent > 1, leaving / 4, leaving > 1, element.depth / 12)
         bulk = [container.n_chars / n_chars for container in (element, parent, grandparent)]

@@ -16,9 +16,16 @@ from html import escape
 from termloom.llm.html_blocks import PART_WORDS, Block, read_blocks
 
 # It opens each text of the article until the page has been read back.
-MAIN_MARK = ""
-
-PART_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "related": "aside", "form": "form"}
+MAIN_MARK = "\ue000"
+
+PART_TAGS = {
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "related": "aside",
+    "form": "form",
+}
 LAYOUT_WORDS = "block box col container grid inner item layout left page panel right row wrap wrapper".split()
 # Stock phrases of the parts around an article.
 PART_PHRASES = {
@@ -89,7 +96,8 @@ class _Composer:
             return title + self._box("content", body + closing, tag="article")
         if self._chance(0.06):
             return opening + body
-        return self._box("content", opening + body + closing, tag=self._rng.choice(["article"] * 4 + ["main", "section"]))
+        tag = "article" if self._chance(0.7) else self._rng.choice(["main", "section"])
+        return self._box("content", opening + body + closing, tag)
 
     def _article_part(self) -> str:
         rate = self._name_rate
@@ -143,7 +151,8 @@ class _Composer:
         def about() -> str:
             return self._heading("related") + "".join(self._prose("sidebar", 60) for _ in range(self._count(2)))
 
-        return self._box("sidebar", self._some((0.5, about), (0.6, self._related), (0.25, self._advert), (0.15, self._form)))
+        widgets = self._some((0.5, about), (0.6, self._related), (0.25, self._advert), (0.15, self._form))
+        return self._box("sidebar", widgets)
 
     def _related(self) -> str:
         def teaser() -> str:
@@ -171,12 +180,13 @@ class _Composer:
     def _comments(self) -> str:
         tag = self._rng.choice(["div", "div", "li", "article" if self._tag_rate else "div"])
         name = ' class="comment"' if self._chance(0.8 * self._name_rate) else self._filler_name()
-        signature = self._rng.choice(["", "<b>{}</b>", "<span>{}</span>", "<h4>{}</h4>", "<div><a>{}</a></div>", "<p>{}"])
+        signature = self._rng.choice(["", "<b>{}</b>", "<span>{}</span>", "<h4>{}</h4>", "<p><a>{}</a></p>", "<p>{}"])
         body = self._rng.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", '<div class="text"><p>{}</div>', " {}"])
         ending, size = self._rng.choice(["", "", "<a>Reply</a>"]), self._rng.choice([20, 50, 120])
 
         def comment() -> str:
-            return f"<{tag}{name}>{signature.format(self._stock('comments', 3))}{body.format(self._sentence(size))}{ending}</{tag}>"
+            content = signature.format(self._stock("comments", 3)) + body.format(self._sentence(size))
+            return f"<{tag}{name}>{content}{ending}</{tag}>"
 
         thread = self._nested("ol", comment, 7) if tag == "li" else "".join(comment() for _ in range(self._count(7)))
         box_tag = self._rng.choice(["section", "div"])
@@ -186,7 +196,7 @@ class _Composer:
         """A part of the page, marked by a landmark tag, by a telling name, by both or by neither."""
         tag = (tag or PART_TAGS.get(part, "div")) if self._chance(self._tag_rate) else "div"
         if self._chance(self._name_rate * (1 if tag in ("div", "section") else 0.4)):
-            qualifier = self._rng.choice(["", "", "", "", "site-", "post-", "main-", "top-", f"{self._made_up_name()} "])
+            qualifier = self._rng.choice([*[""] * 4, "site-", "post-", "main-", "top-", f"{self._made_up_name()} "])
             name = f' class="{qualifier}{self._rng.choice(PART_WORDS[part])}"'
         else:
             name = self._filler_name()
@@ -238,7 +248,9 @@ class _Composer:
         return f' class="{self._made_up_name()}"' if self._chance(self._filler_rate) else ""
 
     def _made_up_name(self) -> str:
-        return self._rng.choice(LAYOUT_WORDS) if self._chance(0.4) else "".join(self._rng.sample(string.ascii_lowercase, 4))
+        if self._chance(0.4):
+            return self._rng.choice(LAYOUT_WORDS)
+        return "".join(self._rng.sample(string.ascii_lowercase, 4))
 
     def _count(self, most: int) -> int:
         return self._rng.randint(1, most)

@@ -109,7 +109,8 @@ class BiLstm:
         states = np.empty_like(elements)
         state = cell = np.zeros((2, schedule.n_sequences, width), embedded.dtype)
         for start, end in schedule.steps:
-            read, old_cell = np.concatenate([elements[:, start:end], state[:, : end - start]], 2), cell[:, : end - start]
+            old_state, old_cell = state[:, : end - start], cell[:, : end - start]
+            read = np.concatenate([elements[:, start:end], old_state], axis=2)
             sums = read @ self.weights["gates"] + self.weights["gate_bias"]
             gates, value = _sigmoid(sums[..., :-width]), np.tanh(sums[..., -width:])
             admit, retain, show = _thirds(gates)

@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# What a unit of weight must gain in log-likelihood.
-WEIGHT_PRICE = 0.5
 # A weak normal prior keeps the bias finite where the bags can be separated, or are all of one class.
 BIAS_PRIOR_MEAN, BIAS_PRIOR_VARIANCE = -6.0, 4.0
 
@@ -43,13 +41,16 @@ def probabilities(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
 
-def fit(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
-    """The ``(weights, bias)`` of the greatest penalized likelihood. The loss is positive, so its fall must end."""
-    parameters = np.append(np.zeros(n_features), BIAS_PRIOR_MEAN)
+def fit(bags: Bags, prices: np.ndarray) -> tuple[np.ndarray, float]:
+    """The best ``(weights, bias)``, where a unit of each feature's weight must gain its price in log-likelihood.
+
+    The loss is positive, so its fall ends and the search needs no limit on its steps.
+    """
+    parameters = np.append(np.zeros(len(prices)), BIAS_PRIOR_MEAN)
     steps, last_slopes = np.full_like(parameters, FIRST_STEP), np.zeros_like(parameters)
     best, least_losses = parameters, [np.inf]
     while len(least_losses) <= PATIENCE or least_losses[-1] + 1 < (1 - TOLERANCE) * (least_losses[-PATIENCE] + 1):
-        loss, slopes = loss_and_slopes(bags, parameters[:-1], parameters[-1])
+        loss, slopes = loss_and_slopes(bags, prices, parameters[:-1], parameters[-1])
         best = parameters if loss < least_losses[-1] else best
         least_losses.append(min(loss, least_losses[-1]))
 
@@ -62,17 +63,17 @@ def fit(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
     return best[:-1], float(best[-1])
 
 
-def loss_and_slopes(bags: Bags, weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
+def loss_and_slopes(bags: Bags, prices: np.ndarray, weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
     """The penalized negative log-likelihood, and its derivatives by the weights and, last, the bias."""
     logits = bias + np.bincount(bags.instances, weights[bags.features], len(bags.bag_of_instance))
     own, bare = hazards(logits), hazards(bias)
     totals = np.bincount(bags.bag_of_instance, own, len(bags.labels)) + bags.n_bare_instances * bare
     chances = probabilities(totals)
     loss = np.where(bags.labels, -np.log(chances), totals).sum()
-    loss += WEIGHT_PRICE * weights.sum() + (bias - BIAS_PRIOR_MEAN) ** 2 / (2 * BIAS_PRIOR_VARIANCE)
+    loss += prices @ weights + (bias - BIAS_PRIOR_MEAN) ** 2 / (2 * BIAS_PRIOR_VARIANCE)
 
     by_total = 1 - bags.labels / chances
     by_logit = by_total[bags.bag_of_instance] * probabilities(own)
-    by_weight = np.bincount(bags.features, by_logit[bags.instances], len(weights)) + WEIGHT_PRICE
+    by_weight = np.bincount(bags.features, by_logit[bags.instances], len(weights)) + prices
     by_bias = by_logit.sum() + by_total @ bags.n_bare_instances * probabilities(bare)
     return float(loss), np.append(by_weight, by_bias + (bias - BIAS_PRIOR_MEAN) / BIAS_PRIOR_VARIANCE)

@@ -106,7 +106,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: where it names a licence (the base), and the labels and spans of the licence texts that it holds."""
+    """Per document: where it names a licence (the base), and the labels and spans of the licence texts in it."""
     named, held = F.col("mentions.label"), F.col("spans.label")
     return scan_licenses(table(spark, data_dir, "documents", spread=True)).select(
         "doc_id",

@@ -30,6 +30,8 @@ MAX_SAMPLE_ENTRIES = 2_000_000
 MAX_FEATURES = 20_000
 # The likelihood-ratio statistic at which a feature goes with the label by chance once in a thousand times.
 MIN_ASSOCIATION = 9.55
+# The price of such a feature's weight. It falls as the association grows, as in the adaptive lasso (Zou, 2006).
+HIGHEST_PRICE = 0.5
 
 STEM_BYTES = range(3, 11)
 SENTENCE_STOPS = b".!?"
@@ -47,7 +49,9 @@ class Sentences:
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:] = data == ord("\n")
-        is_cut[2:] |= np.logical_or.reduce([data[:-1] == stop for stop in SENTENCE_STOPS]) & (data[1:] <= ord(" "))
+        follows_stop = np.append(False, np.logical_or.reduce([data == stop for stop in SENTENCE_STOPS]))
+        follows_stop[bounds] = False
+        is_cut[1:] |= follows_stop[:-1] & (data <= ord(" "))
         is_cut[3:] |= np.logical_and.reduce(
             [data[skip:][: max(0, len(data) - 2)] == byte for skip, byte in enumerate(IDEOGRAPHIC_STOP)]
         )
@@ -70,7 +74,7 @@ class Sentences:
         return lists_of(self._hashes[words[places], kinds], docs[places], len(self.bounds) - 1)
 
     def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(sentences, features)``: where the features with these ascending hashes occur, in text order."""
+        """``(sentences, features)``: where the features with these hashes occur, in text order."""
         numbers = pc.index_in(self._hashes.ravel(), pa.array(known)).fill_null(-1).to_numpy()
         numbers = np.where(self._exists, numbers.reshape(self._hashes.shape), -1)
         telling = np.flatnonzero((numbers >= 0).any(axis=1)[self._word_numbers])
@@ -123,8 +127,8 @@ def fit_toxicity(
     sample, counts = materialize_with_totals(
         _sample(docs, labels, docs_per_label), "toxicity-sample", n_docs=F.count("*"), n_toxic=F.count_if("toxic")
     )
-    features = _associated_features(sample, **counts)
-    weights, bias = noisy_or.fit(_bags(sample, features, max_entries), len(features))
+    features, associations = _associated_features(sample, **counts)
+    weights, bias = noisy_or.fit(_bags(sample, features, max_entries), HIGHEST_PRICE * MIN_ASSOCIATION / associations)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias if weights.any() else -np.inf)
 
 
@@ -163,10 +167,10 @@ def _sample(docs: DataFrame, labels: DataFrame, docs_per_label: int) -> DataFram
     return texts.groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
 
 
-def _associated_features(sample: DataFrame, n_docs: int, n_toxic: int) -> np.ndarray:
-    """The ascending hashes of the features that toxic texts have more often than chance explains (Dunning, 1993)."""
+def _associated_features(sample: DataFrame, n_docs: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic texts have more often than chance explains, and their statistics (Dunning, 1993)."""
     own = map_texts(sample.sparkSession, lambda texts: Sentences(texts).distinct_features(), pa.list_(pa.int64()))
-    pairs = sample.select("toxic", own.alias("own")).select("toxic", F.explode(F.array_distinct("own")).alias("feature"))
+    pairs = sample.withColumn("own", own).select("toxic", F.explode(F.array_distinct("own")).alias("feature"))
     counts = pairs.groupBy("feature").agg(F.count("*").alias("n_docs"), F.count_if("toxic").alias("n_toxic"))
 
     def log_likelihood(n_hits: Column, n_trials: Column) -> Column:
@@ -176,8 +180,9 @@ def _associated_features(sample: DataFrame, n_docs: int, n_toxic: int) -> np.nda
     apart = log_likelihood(toxic_with_it, with_it) + log_likelihood(n_toxic - toxic_with_it, n_docs - with_it)
     association = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_docs)))
     telling = counts.where((toxic_with_it > 1) & (toxic_with_it * n_docs > with_it * n_toxic))
-    best = telling.where(association >= MIN_ASSOCIATION).orderBy(association.desc(), "feature").limit(MAX_FEATURES)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    telling = telling.withColumn("association", association).where(F.col("association") >= MIN_ASSOCIATION)
+    best = telling.orderBy(F.desc("association"), "feature").limit(MAX_FEATURES).toArrow().sort_by("feature")
+    return best["feature"].to_numpy(), best["association"].to_numpy()
 
 
 def _bags(sample: DataFrame, features: np.ndarray, max_entries: int) -> noisy_or.Bags:
