@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.learning.convergence import passes
 from termloom.sources.scratch import materialize
 
 FEATURES = ("score", "n_matched")
@@ -35,7 +36,7 @@ def fit_logistic(
     """
     accepted, accepted_loss = np.zeros(len(features) + 1), np.inf
     step = np.zeros_like(accepted)
-    for _ in range(max_passes):
+    for _ in passes(max_passes, "the logistic fit"):
         trial = accepted + step
         loss, gradient, hessian = _penalized_loss(examples, trial, features, label)
         if loss > accepted_loss * (1 + 1e-10):
@@ -45,7 +46,6 @@ def fit_logistic(
         step = -np.linalg.solve(hessian, gradient)
         if np.abs(step).max() < tolerance:
             return accepted + step
-    raise ArithmeticError(f"the logistic fit did not converge in {max_passes} passes")
 
 
 def _penalized_loss(

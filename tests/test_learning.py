@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from termloom.learning import dense
+from termloom.learning.clustering import cluster_rows
 from termloom.learning.concepts import CONTEXT_SMOOTHING, ConceptSpace
+from termloom.learning.convergence import NotConverged
 from termloom.learning.factorization import leading_factors
 from termloom.learning.relevance import fit_logistic
 from termloom.learning.topics import SEED_SHARE, TERM_PRIOR_COUNT, TOPIC_PRIOR_COUNT, fit_topics
@@ -261,12 +263,43 @@ def test_topics_agree_with_dense_expectation_maximization_on_odd_rows(spark, tab
 
     data = Inputs(spark, sample_dir)
     seed_table = spark.createDataFrame(list(seeds.items()), "doc_id string, cluster int")
-    model = fit_topics(data.postings(), seed_table, n_topics=3, n_iterations=2)
+    model = fit_topics(data.postings(), seed_table, n_topics=3, tolerance=100)
     expected = [(names[doc], topic, float(share)) for (doc, topic), share in np.ndenumerate(mixes)]
     assert_same_rows(model.shares(data.catalogue), expected)
     assert np.array([row.vector for row in model.words.orderBy("term").collect()]) == pytest.approx(words)
 
 
+def test_more_passes_no_longer_move_the_topic_shares(spark, planted, planted_dir):
+    data = Inputs(spark, planted_dir)
+    # A third of the documents start in the wrong topic.
+    seeds = data.catalogue.selectExpr("doc_id", "(ascii(doc_id) + int(crc32(doc_id) % 3 = 0)) % 8 AS cluster")
+    model = fit_topics(data.postings(), seeds, n_topics=8)
+    fitted = np.array([row.vector for row in model.mixes.orderBy("doc_id").collect()])
+    words = np.array([row.vector for row in model.words.orderBy("term").collect()])
+
+    names, terms, _ = dense_index(planted)
+    bags = {name: Counter(text.lower().split()) for name, text in brute_force.corpus_texts(planted).items()}
+    counts, mixes = np.array([[bags[name][term] for term in terms] for name in names]), fitted
+    for _ in range(200):
+        scales = counts / (mixes @ words.T)
+        mixes, words = mixes * (scales @ words) + TOPIC_PRIOR_COUNT, words * (scales.T @ mixes) + TERM_PRIOR_COUNT
+        mixes, words = mixes / mixes.sum(axis=1, keepdims=True), words / words.sum(axis=0)
+    assert np.abs(mixes - fitted).sum(axis=1).mean() / 2 < 0.01
+    assert np.array_equal(mixes.argmax(axis=1), fitted.argmax(axis=1))
+
+
+def test_no_fit_returns_before_it_has_converged(spark, planted_dir):
+    data = Inputs(spark, planted_dir)
+    index = data.stored_index("tf")
+    matrix = SparseMatrix.of(index, "doc_id", "term", "weight")
+    with pytest.raises(NotConverged, match="clustering"):
+        cluster_rows(matrix, 8, max_passes=1)
+    with pytest.raises(NotConverged, match="factorization"):
+        leading_factors(matrix, 4, max_passes=1)
+    with pytest.raises(NotConverged, match="topic model"):
+        fit_topics(index, data.catalogue.selectExpr("doc_id", "ascii(doc_id) % 2 AS cluster"), 2, max_passes=2)
+
+
 def test_word_neighbours_agree_with_dense_associations_on_odd_rows(spark, tmp_path):
     """With fewer terms than concepts the vectors lose nothing, so the cosines are those of the whole matrix."""
     rng = random.Random(3)
