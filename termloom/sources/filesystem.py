@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 PathLike = str | os.PathLike
 
 COPY_BUFFER_BYTES = 1 << 20
+# No path holds this character, so a whole listing can leave the JVM as one string.
+PATH_SEPARATOR = "\0"
+
+# The uniquely named folders that this process has made. No other is ever removed.
+_own_folders: set[str] = set()
 
 
 class Usage(NamedTuple):
@@ -69,11 +74,14 @@ class Location:
         summary = self._fs.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def child_names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def child_names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that fit a glob pattern. A file lists itself, and an absent path nothing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        found = self._fs.listStatus(self._path, self._java_class("fs.GlobFilter")(pattern))
+        paths = self._java_class("fs.FileUtil").stat2Paths(found)
+        listing = self._spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString(PATH_SEPARATOR)
+        return sorted(path.rpartition("/")[2] for path in listing.split(PATH_SEPARATOR) if path)
 
     def require_present(self) -> Location:
         if not self.exists():
@@ -109,6 +117,19 @@ class Location:
         if not (parts and self._relink(fs, parts)):
             self._copy(fs, parts)
 
+    def claim(self, prefix: str) -> Location:
+        """A path in this folder that nothing has used, for this process to write to and perhaps ``remove_if_own``."""
+        folder = self._fresh_child(prefix)
+        _own_folders.add(str(folder))
+        return folder
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this very process has claimed it, and say whether it did."""
+        if str(self) not in _own_folders or not self._fs.delete(self._path, True):
+            return False
+        _own_folders.remove(str(self))
+        return True
+
     def new_folder_until_exit(self, prefix: str) -> Location:
         """Make a fresh subfolder that is removed when the Spark application ends."""
         folder = self._new_folder(prefix)
@@ -124,8 +145,11 @@ class Location:
         finally:
             self._fs.delete(folder._path, True)
 
+    def _fresh_child(self, prefix: str) -> Location:
+        return (self / f"{prefix}-{uuid.uuid4().hex}").require_absent()
+
     def _new_folder(self, prefix: str) -> Location:
-        folder = (self / f"{prefix}-{uuid.uuid4().hex}").require_absent()
+        folder = self._fresh_child(prefix)
         folder.make_folder()
         return folder
 

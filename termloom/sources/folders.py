@@ -3,6 +3,9 @@
 A folder's documents are the files directly in it whose names start with neither ``.`` nor ``_``.
 Every reader also accepts a single file. Content is UTF-8: a leading byte-order mark is dropped
 and ill-formed sequences become U+FFFD.
+
+The rest of a name makes no difference, unless a reader is asked to ``decompress``. It then unpacks
+the files that end in ``.gz``, ``.gzip``, ``.deflate``, ``.bz2``, ``.zst`` or ``.zstd``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import decode_utf8
 from termloom.sources.filesystem import Location, PathLike, literal_path
+from termloom.sources.special_files import PACKED_GLOB, PACKED_NAME, SpecialFiles, watch_copying_names
 
 READER_OPTIONS = {
     # Otherwise Spark takes a subfolder named like "a=b" for a partition and drops the files beside it.
@@ -30,8 +34,7 @@ ANY_FILE_AGE = "36500d"
 SMALL_FOLDER_BYTES = 128 << 20
 # Counting a text inside its row takes about ten times its size in memory.
 MAX_WHOLE_FILE_BYTES = 4 << 20
-# The file name endings of compression formats, which only the line reader can undo.
-COMPRESSED_NAME = r"(?i)\.(br|bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|xz|zst|zstd)$"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Folder(NamedTuple):
@@ -47,44 +50,72 @@ def is_hidden(name: Column) -> Column:
     return name.startswith(".") | name.startswith("_")
 
 
-def read_text(spark: SparkSession, path: PathLike) -> DataFrame:
-    """``(doc_id, text)`` with one row per line, so that a file of any size is read in parallel.
-
-    A file with the suffix of a compression format, such as ``.gz``, is decompressed.
-    """
+def read_text(spark: SparkSession, path: PathLike, decompress: bool = False) -> DataFrame:
+    """``(doc_id, text)`` with one row per line, so that a file of any size is read in parallel."""
     source = _open(spark, path)
-    return _in_few_tasks(_lines(_text_files(spark, source), source), source)
+    lines = _in_few_tasks(_lines(_text_files(spark, source), source), source)
+    special = SpecialFiles.at(spark, source, decompress)
+    return lines.union(special.lines()) if special else lines
 
 
-def watch_text(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """``read_text`` as a stream over the files that land in a folder, however old they are."""
+def watch_text(
+    spark: SparkSession, folder: PathLike, decompress: bool = False, skip_copying: bool = False
+) -> DataFrame:
+    """``read_text`` as a stream over the files that land in a folder, however old they are.
+
+    ``hdfs dfs -put`` calls a file ``*._COPYING_`` until it is whole. Watch a folder that is filled
+    that way with ``skip_copying``, and also one on a file system that PyArrow cannot list.
+    """
     source = _open(spark, folder)
-    reader = spark.readStream.schema("value string").options(**READER_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    return _lines(reader.text(literal_path(source)), source)
+    options = {**READER_OPTIONS, "maxFileAge": ANY_FILE_AGE}
+    ordinary = spark.readStream.load(literal_path(source), "text", "value string", **options)
+    packed = spark.readStream.load(
+        literal_path(source), "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=PACKED_GLOB, **options
+    )
+    uri = F.col("_metadata.file_path")
+    names = packed.where(_is_document(uri, source)).select(_doc_id(uri))
+    if not skip_copying:
+        names = names.union(watch_copying_names(spark, source))
+    return _lines(ordinary, source).union(SpecialFiles(source, names, decompress).lines())
 
 
-def read_folder(spark: SparkSession, path: PathLike) -> Folder:
+def read_folder(spark: SparkSession, path: PathLike, decompress: bool = False) -> Folder:
     """Read each document in the form that is cheapest to index.
 
-    A small file is one row, so its terms can be counted without a shuffle. Large and compressed files
-    are read as lines, if there are any. The choice is made on the listing, so no file is opened twice.
+    A small file is one row, so its terms can be counted without a shuffle. Large files, and those that
+    may be packed, are read as lines. The choice is made on the listing, so no file is opened twice.
     """
     source = _open(spark, path)
     files = _binary_files(spark, source)
     is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
-    by_line = is_large | F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-    lines = None if files.where(by_line).isEmpty() else _lines(_text_files(spark, source).where(by_line), source)
-    return Folder(_listing(files, source), _whole(files.where(~by_line), source), lines)
+    doc_ids = _listing(files, source)
+    lines = None if files.where(is_large).isEmpty() else _lines(_text_files(spark, source).where(is_large), source)
+    if special := SpecialFiles.at(spark, source, decompress):
+        doc_ids = doc_ids.union(special.listing().select("doc_id"))
+        lines = special.lines() if lines is None else lines.union(special.lines())
+    return Folder(doc_ids, _whole(files.where(~is_large), source), lines)
 
 
-def read_corpus(spark: SparkSession, path: PathLike) -> DataFrame:
+def read_corpus(spark: SparkSession, path: PathLike, decompress: bool = False) -> DataFrame:
     """``(doc_id, text)`` with one row per document, named after its file."""
     source = _open(spark, path)
     files = _binary_files(spark, source)
     filled = _whole(files, source)
     # A scan yields no row for an empty file. Only names are joined, so no text is shuffled.
     empty = _listing(files, source).join(filled.select("doc_id"), "doc_id", "left_anti")
-    return filled.unionByName(empty.withColumn("text", F.lit("")))
+    docs = filled.unionByName(empty.withColumn("text", F.lit("")))
+    special = SpecialFiles.at(spark, source, decompress)
+    return docs.union(special.whole()) if special else docs
+
+
+def list_documents(spark: SparkSession, path: PathLike) -> DataFrame:
+    """``(doc_id, n_bytes, modified_ms)`` without opening a file. An empty file may have nulls for both."""
+    source = _open(spark, path)
+    files, uri = _binary_files(spark, source), F.col("_metadata.file_path")
+    stamps = files.where(_is_ordinary(uri, source)).select(_doc_id(uri), "length", F.unix_millis("modificationTime"))
+    listed = _listing(files, source).join(stamps, "doc_id", "left").toDF("doc_id", "n_bytes", "modified_ms")
+    special = SpecialFiles.at(spark, source)
+    return listed.union(special.listing()) if special else listed
 
 
 def write_files(files: DataFrame, folder: PathLike) -> None:
@@ -141,13 +172,13 @@ def _text_files(spark: SparkSession, source: Location) -> DataFrame:
 
 def _whole(scan: DataFrame, source: Location) -> DataFrame:
     uri = F.col("_metadata.file_path")
-    documents = scan.where(_is_document(uri, source)).select(_doc_id(uri), decode_utf8("content").alias("text"))
+    documents = scan.where(_is_ordinary(uri, source)).select(_doc_id(uri), decode_utf8("content").alias("text"))
     return _in_few_tasks(documents, source)
 
 
 def _lines(scan: DataFrame, source: Location) -> DataFrame:
     uri = F.col("_metadata.file_path")
-    return scan.where(_is_document(uri, source)).select(_doc_id(uri), F.make_valid_utf8("value").alias("text"))
+    return scan.where(_is_ordinary(uri, source)).select(_doc_id(uri), F.make_valid_utf8("value").alias("text"))
 
 
 def _listing(scan: DataFrame, source: Location) -> DataFrame:
@@ -158,7 +189,7 @@ def _listing(scan: DataFrame, source: Location) -> DataFrame:
     uris = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(files))
     listing = spark._jsparkSession.createDataset(uris.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
     uri = F.col("value")
-    return DataFrame(listing.toDF(), spark).where(_is_document(uri, source)).select(_doc_id(uri))
+    return DataFrame(listing.toDF(), spark).where(_is_ordinary(uri, source)).select(_doc_id(uri))
 
 
 def _is_document(uri: Column, source: Location) -> Column:
@@ -168,6 +199,11 @@ def _is_document(uri: Column, source: Location) -> Column:
     return at_depth & ~is_hidden(F.substring_index(uri, "/", -1))
 
 
+def _is_ordinary(uri: Column, source: Location) -> Column:
+    """Whether a file is a document that is left to Spark's own readers."""
+    return _is_document(uri, source) & ~uri.rlike(PACKED_NAME)
+
+
 def _doc_id(uri: Column) -> Column:
     # In a URI's path "+" stands for itself, whereas url_decode would turn it into a space.
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))

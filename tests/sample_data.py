@@ -5,6 +5,7 @@ All of it is made up for the tests, including the addresses and the deliberately
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -118,6 +119,12 @@ def _inbox(rng: random.Random) -> list[tuple]:
         "marked.txt": b"\xef\xbb\xbfthe\n\xef\xbb\xbfseaa\n",
         "broken.txt": b"seaa \xed\xa0\x80 \xe2\x82\nfarmb\xff",
         "wordless.txt": b"\xef\xbb\xbfthe --- of\n",
+        "notes.gz": b"\xef\xbb\xbfseaa plain\r\n\r\nfarmb\rtext\n",
+        "packed é%41.GZ": gzip.compress(b"seaa " * 50, mtime=0),
+        "blank.bz2": b"",
+        "c._COPYING_": b"farmb on its way",
+        "_d._COPYING_": b"seaa",
+        "folder._COPYING_/inner.gz": b"seaa",
         ".draft.swp": b"seaa",
         "_SUCCESS": b"",
         "_key=value": b"seaa",
