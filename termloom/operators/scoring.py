@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import ratio_or_zero
-from termloom.operators.joins import Sized, materialize_sized, skew_join
-from termloom.operators.weights import normalize_matches
+from termloom.operators.joins import Sized, SkewedRows, materialize_sized, skew_join
+from termloom.operators.weights import normalize_listed
 from termloom.operators.word_lists import WordList, mark_listed, match_terms
+from termloom.sources.scratch import materialize
 
 # Many queries at once: distinct ``(query_id, term)`` rows.
 Queries = DataFrame | Sized
@@ -48,8 +49,16 @@ def relevance_by_query(index: DataFrame, queries: Queries) -> DataFrame:
 
 
 def score_by_query(weighted: DataFrame, queries: Queries, by: Sequence[str] = ()) -> DataFrame:
-    """``(query_id, *by, doc_id, score, n_matched)`` for many queries, without building the index."""
-    return _add_up(normalize_matches(skew_join(weighted, queries, "term"), weighted), by)
+    """``(query_id, *by, doc_id, score, n_matched)`` for many queries, from one reading of ``weighted``."""
+    queries = materialize_sized(queries, "queries")
+
+    def joinable(rows: DataFrame) -> SkewedRows:
+        # A join with more queries than can be broadcast reads its other side several times.
+        return SkewedRows(rows if queries.fits else materialize(rows, "postings"), "term")
+
+    asked = queries.narrowed(queries.frame.select("term").distinct().withColumn("listed", F.lit(True)))
+    matches = normalize_listed(joinable(weighted).look_up(asked, "left"), by)
+    return _add_up(joinable(matches).join(queries), by)
 
 
 def score_all_terms(weighted: DataFrame, queries: Queries) -> DataFrame:
@@ -62,7 +71,7 @@ def score_all_terms(weighted: DataFrame, queries: Queries) -> DataFrame:
 
 def explain_scores(weighted: DataFrame, query: WordList) -> DataFrame:
     """The matched postings with their ``weight``, their document's ``score`` and their ``share`` of it."""
-    matches = normalize_matches(match_terms(weighted, query), weighted)
+    matches = normalize_listed(mark_listed(weighted, query), carried=["tf", "df"])
     scored = matches.withColumn("score", F.sum("weight").over(Window.partitionBy("doc_id")))
     return scored.withColumn("share", F.try_divide("weight", "score"))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.scores import inverse_document_frequency, log_scaled, ratio_or_zero
 from termloom.operators.joins import Sized, SkewedRows, materialize_sized, skew_join
+from termloom.sources.scratch import materialize
 
 
 def document_count(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,15 +41,19 @@ def with_idf(frequencies: DataFrame, n_docs: int | DataFrame) -> DataFrame:
     return frequencies.withColumn("idf", inverse_document_frequency(F.col("n_docs"), F.col("df")))
 
 
-def tfidf(postings: DataFrame, n_docs: int | DataFrame) -> DataFrame:
+def tfidf(postings: DataFrame, n_docs: int | DataFrame, read_once: bool = False) -> DataFrame:
     """Add ``df`` and ``tfidf`` to postings. They are read twice, so they should be a stored table.
 
     ``n_docs`` is the size of the corpus, as a number or from ``document_count``. Counts by group
     make every group a corpus of its own.
+
+    A vocabulary too large to broadcast makes this the costliest join of a job. Its result is then
+    stored, unless the caller says that it will be ``read_once``.
     """
     by = _corpus_keys(n_docs)
     vocabulary = materialize_sized(with_idf(document_frequency(postings, by), n_docs).drop("n_docs"), "vocabulary")
-    return weigh_postings(postings, vocabulary, by)
+    weighted = weigh_postings(postings, vocabulary, by)
+    return weighted if read_once or vocabulary.fits else materialize(weighted, "weighted")
 
 
 def weigh_postings(postings: DataFrame, vocabulary: Sized, by: Sequence[str] = ()) -> DataFrame:
@@ -67,16 +72,25 @@ def document_norm(weighted: DataFrame) -> DataFrame:
 def normalize(weighted: DataFrame) -> DataFrame:
     """Replace ``tfidf`` by ``weight``, so that every document has length 1. All zeros stay 0.
 
-    The norms are aggregated and joined back, so a huge document is never gathered in one task.
+    The norms are aggregated and joined back, so the rows are read twice and a huge document is never
+    gathered in one task.
     """
     norms = materialize_sized(document_norm(weighted), "norms")
     key_counts = norms.frame.withColumnRenamed("n_terms", "n_rows")
     return _divide_by_norm(SkewedRows(weighted, "doc_id", key_counts).look_up(norms))
 
 
-def normalize_matches(matches: DataFrame, weighted: DataFrame) -> DataFrame:
-    """``normalize`` for a few rows of ``weighted``. The norms still cover all of a document's terms."""
-    return _divide_by_norm(matches.join(document_norm(weighted), "doc_id"))
+def normalize_listed(marked: DataFrame, by: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
+    """``(*by, doc_id, term, *carried, weight)``: ``normalize`` for only the ``listed`` rows, in one reading.
+
+    All other rows of a document are folded into one before the shuffle, since they count only in its norm.
+    """
+    kept = [F.when(F.col("listed"), F.col(name)).alias(name) for name in ("term", *carried)]
+    value = F.col("tfidf")
+    sums = [F.sum(value).alias("tfidf"), F.sum(value * value).alias("squares")]
+    folded = marked.groupBy(*by, "doc_id", *kept).agg(*sums)
+    normed = folded.withColumn("norm", F.sqrt(F.sum("squares").over(Window.partitionBy("doc_id"))))
+    return _divide_by_norm(normed.where(F.col("term").isNotNull()).drop("squares"))
 
 
 def _divide_by_norm(rows: DataFrame) -> DataFrame:
