@@ -12,30 +12,21 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scores import best_first
 from termloom.operators.joins import materialize_sized
+from termloom.sources.rankings import MAX_PRUNED_K, Order, Ranking, in_slices
 from termloom.sources.scratch import materialize
 
-# Up to this k, Spark cuts every group to k rows in each task before it shuffles for a window.
-MAX_PRUNED_K = 1_000
-
-Order = Sequence[Column | str]
-
 
 def with_rank(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, counting from 1 in ``order`` within each group of the non-null columns ``by``.
 
-    The rows are range-partitioned into evenly sized, sorted slices, which cuts through large
-    groups and long runs of equal scores. A row's rank is its place in its slice plus the rows that
-    its group has in earlier slices. The slices are stored, so both parts see the same cut.
+    A row's rank is its place in its slice of the sorted rows plus the rows that its group has in
+    earlier slices. The slices are stored, so both parts see the same cut.
     """
-    in_order = rows.orderBy(*by, *order)
-    numbered = in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    slices = materialize(numbered, "slices")
-
+    if not by:
+        return Ranking.of(rows, order).rows
+    slices = materialize(in_slices(rows, [*by, *order]), "slices")
     runs = slices.groupBy(*by, "_slice").agg(F.count("*").alias("n_rows"), F.min("_place").alias("first_place"))
-    if by:
-        shifted = slices.join(materialize_sized(_group_shifts(runs, by), "shifts").hinted, [*by, "_slice"])
-    else:
-        shifted = slices.withColumn("_shift", _slice_shifts(runs)[F.col("_slice")])
+    shifted = slices.join(materialize_sized(_group_shifts(runs, by), "shifts").hinted, [*by, "_slice"])
     return shifted.select((F.col("_place") + F.col("_shift")).alias("rank"), *rows.columns)
 
 
@@ -44,8 +35,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     if k > MAX_PRUNED_K:
         return with_rank(rows, order, by).where(F.col("rank") <= k)
     if not by:
-        first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
-        return first.select((F.monotonically_increasing_id() + 1).alias("rank"), *rows.columns)
+        return in_slices(rows, order, k).select((F.col("_place") + 1).alias("rank"), *rows.columns)
     numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col("rank") <= k).select(F.col("rank").cast("long"), *rows.columns)
 
@@ -74,13 +64,3 @@ def _group_shifts(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """What turns a place into a rank, per group and slice. A window holds one row per slice at most."""
     earlier_rows = F.sum("n_rows").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("n_rows")
     return runs.select(*by, "_slice", (earlier_rows + 1 - F.col("first_place")).alias("_shift"))
-
-
-def _slice_shifts(runs: DataFrame) -> Column:
-    """The same without groups, where it is one number per slice: a constant array."""
-    shifts, earlier_rows = {}, 0
-    for number, n_rows, first_place in sorted(runs.collect()):
-        shifts[number] = earlier_rows + 1 - first_place
-        earlier_rows += n_rows
-    literals = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return F.expr(f"array({literals})")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.overlap import common_terms, count_side_by_side, shared_terms
-from termloom.operators.ranking import most_common_first, rank_terms
+from termloom.operators.ranking import most_common_first
 from termloom.operators.tokens import tokenize, word_count
 from termloom.operators.word_lists import WordList
 from termloom.plans.arguments import as_lines, as_word_list, check_arguments
@@ -14,6 +16,7 @@ from termloom.plans.stages import Stage, run_stages
 from termloom.sources.filesystem import PathLike
 from termloom.sources.pinning import pin_settings
 from termloom.sources.ranked_files import write_ranked_tsv
+from termloom.sources.rankings import Ranking, in_slices
 from termloom.sources.scratch import scratch_path
 
 
@@ -34,15 +37,17 @@ def run_common_words(
     work_dir: PathLike | None = None,
     stop_after: str | None = None,
     single_file: bool = True,
+    input_id: str | None = None,
 ) -> dict[str, Stage]:
     """Write the common words of two inputs to ``output`` as ``count<TAB>term`` lines.
 
     The stages ``count_input1``, ``count_input2``, ``common`` and ``sorted`` are stored and returned.
     Given the same ``work_dir`` again, a run that failed or was told to ``stop_after`` a stage goes
-    on from there.
+    on from there, unless its inputs have changed. Inputs that no files lie behind need an ``input_id`` for that.
     """
     check_arguments(spark, output, left=left, right=right, stopwords=stopwords)
-    sources = {"count_input1": left, "count_input2": right}
+    sides = {"count_input1": left, "count_input2": right} if work_dir else {}
+    sources = {stage: [side] if isinstance(side, DataFrame) else side for stage, side in sides.items()}
     left, right, stopwords = as_lines(spark, left), as_lines(spark, right), as_word_list(spark, stopwords)
     work_dir = work_dir or scratch_path(spark, "stages")
     pin_settings(spark, work_dir, stopwords=stopwords)
@@ -50,9 +55,12 @@ def run_common_words(
         "count_input1": lambda _: word_count(tokenize(left, "strip", stopwords)),
         "count_input2": lambda _: word_count(tokenize(right, "strip", stopwords)),
         "common": lambda done: common_terms(done["count_input1"], done["count_input2"]),
-        "sorted": lambda done: rank_terms(done["common"]),
+        "sorted": lambda done: in_slices(done["common"], most_common_first()),
     }
-    stages = run_stages(spark, work_dir, recipes, stop_after, sources)
+    stages = run_stages(spark, work_dir, recipes, stop_after, sources, input_id)
+    if "sorted" not in stages:
+        return stages
+    ranking = Ranking(stages["sorted"].rows)
     if stop_after is None:
-        write_ranked_tsv(stages["sorted"].rows, output, "common_count", "term", single_file)
-    return stages
+        write_ranked_tsv(ranking, output, "common_count", "term", single_file)
+    return stages | {"sorted": replace(stages["sorted"], rows=ranking.rows)}

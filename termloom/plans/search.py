@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.scores import best_first
 from termloom.operators.ranking import rank_documents, top_documents
 from termloom.operators.scoring import relevance, score_documents
 from termloom.operators.tokens import document_postings, term_frequency, tokenize, union_postings
@@ -20,7 +21,8 @@ from termloom.sources.filesystem import PathLike
 from termloom.sources.folders import read_folder
 from termloom.sources.index_files import load_index, save_index
 from termloom.sources.pinning import pin_settings
-from termloom.sources.ranked_files import write_ranked_tsv, write_ranked_tuples
+from termloom.sources.ranked_files import Ranked, write_ranked_tsv, write_ranked_tuples
+from termloom.sources.rankings import Ranking, in_slices
 from termloom.sources.scratch import materialize
 
 
@@ -30,7 +32,7 @@ class Dialect:
 
     profile: str
     spaced_word_lists: bool
-    write: Callable[[DataFrame, PathLike, str, str, bool], None]
+    write: Callable[[Ranked, PathLike, str, str, bool], None]
 
     def word_list(self, spark: SparkSession, source: WordList | PathLike) -> WordList:
         """Load a stop list or a query in this dialect's format."""
@@ -68,6 +70,11 @@ class Corpus:
         """From a table of whole documents, or from a folder with one document per file."""
         return cls(*read_folder(spark, source)) if isinstance(source, PathLike) else _as_corpus(source)
 
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The tables that the corpus consists of."""
+        return [table for table in (self.doc_ids, self.whole, self.lines) if table is not None]
+
     def count(self) -> int:
         """The number of documents. Null or repeated ids are an error."""
         return checked_document_count(self.doc_ids)
@@ -86,10 +93,14 @@ class Corpus:
             parts.append(term_frequency(tokenize(self.lines.select("doc_id", "text"), profile, stopwords)))
         return union_postings(*parts)
 
-    def weigh(self, profile: str, stopwords: WordList | None) -> DataFrame:
-        """``(doc_id, term, tf, df, tfidf)``. The texts are tokenized once."""
+    def weigh(self, profile: str, stopwords: WordList | None, read_once: bool = False) -> DataFrame:
+        """``(doc_id, term, tf, df, tfidf)``. The texts are tokenized once. See ``tfidf`` for ``read_once``."""
         n_docs = self.count()
-        return tfidf(materialize(self.postings(profile, stopwords), "postings"), n_docs)
+        return tfidf(materialize(self.postings(profile, stopwords), "postings"), n_docs, read_once)
+
+    def scores(self, query: WordList, profile: str, stopwords: WordList | None) -> DataFrame:
+        """``(doc_id, score)`` of the documents that match a query."""
+        return score_documents(self.weigh(profile, stopwords, read_once=True), query)
 
 
 def build_index(docs: Corpus | DataFrame, stopwords: WordList | None = None, profile: str = "split") -> DataFrame:
@@ -105,7 +116,8 @@ def search(
     n: int | None = None,
 ) -> DataFrame:
     """``(rank, doc_id, score)`` for the ``n`` best matches of a query, or for all of them."""
-    return _ranked(score_documents(_as_corpus(docs).weigh(profile, stopwords), query), n)
+    scores = _as_corpus(docs).scores(query, profile, stopwords)
+    return rank_documents(scores) if n is None else top_documents(scores, n)
 
 
 def run_search(
@@ -122,9 +134,9 @@ def run_search(
     """Rank a corpus against a query, write the ranking to ``output``, and return it."""
     check_arguments(spark, output, corpus=corpus, stopwords=stopwords, query=query)
     stopwords, query = dialect.word_list(spark, stopwords), dialect.word_list(spark, query)
-    ranked = search(Corpus.of(spark, corpus), query, stopwords, dialect.profile, n)
-    dialect.write(ranked, output, "score", "doc_id", single_file)
-    return ranked
+    ranking = Ranking.of(Corpus.of(spark, corpus).scores(query, dialect.profile, stopwords), best_first(), n)
+    dialect.write(ranking, output, "score", "doc_id", single_file)
+    return ranking.rows
 
 
 def run_search_in_stages(
@@ -139,11 +151,13 @@ def run_search_in_stages(
     n: int | None = None,
     stop_after: str | None = None,
     single_file: bool = True,
+    input_id: str | None = None,
 ) -> dict[str, Stage]:
     """``run_search`` for long runs that must be able to restart.
 
     The stages ``corpus_size``, ``tf``, ``tfidf``, ``weight``, ``score`` and ``sorted`` are stored in
-    ``work_dir`` and returned. Once ``tf`` is finished, no later run reads the corpus.
+    ``work_dir`` and returned. Once ``tf`` is finished, no later run reads the corpus, and one that is
+    given another corpus fails. A corpus that no files lie behind needs an ``input_id`` to be known again.
     """
     check_arguments(spark, output, corpus=corpus, stopwords=stopwords, query=query, work_dir=work_dir)
     stopwords, query = dialect.word_list(spark, stopwords), dialect.word_list(spark, query)
@@ -152,15 +166,19 @@ def run_search_in_stages(
     recipes = {
         "corpus_size": lambda _: opened().size(),
         "tf": lambda _: opened().postings(dialect.profile, stopwords),
-        "tfidf": lambda done: tfidf(done["tf"], done["corpus_size"]).select("doc_id", "term", "tfidf"),
+        "tfidf": lambda done: tfidf(done["tf"], done["corpus_size"], read_once=True).select("doc_id", "term", "tfidf"),
         "weight": lambda done: normalize(done["tfidf"]),
         "score": lambda done: relevance(done["weight"], query),
-        "sorted": lambda done: _ranked(done["score"], n),
+        "sorted": lambda done: in_slices(done["score"], best_first(), n),
     }
-    stages = run_stages(spark, work_dir, recipes, stop_after, sources={"corpus_size": corpus, "tf": corpus})
+    source = corpus if isinstance(corpus, PathLike) else _as_corpus(corpus).tables
+    stages = run_stages(spark, work_dir, recipes, stop_after, {"corpus_size": source, "tf": source}, input_id)
+    if "sorted" not in stages:
+        return stages
+    ranking = Ranking(stages["sorted"].rows, n)
     if stop_after is None:
-        dialect.write(stages["sorted"].rows, output, "score", "doc_id", single_file)
-    return stages
+        dialect.write(ranking, output, "score", "doc_id", single_file)
+    return stages | {"sorted": replace(stages["sorted"], rows=ranking.rows)}
 
 
 def run_indexing(
@@ -189,14 +207,10 @@ def run_lookup(
 ) -> DataFrame:
     """The other half: ``run_search`` from a stored index, reading only the query's posting lists."""
     check_arguments(spark, output, index=index, query=query)
-    ranked = _ranked(relevance(load_index(spark, index), dialect.word_list(spark, query)), n)
-    dialect.write(ranked, output, "score", "doc_id", single_file)
-    return ranked
+    ranking = Ranking.of(relevance(load_index(spark, index), dialect.word_list(spark, query)), best_first(), n)
+    dialect.write(ranking, output, "score", "doc_id", single_file)
+    return ranking.rows
 
 
 def _as_corpus(docs: Corpus | DataFrame) -> Corpus:
     return docs if isinstance(docs, Corpus) else Corpus.of_documents(docs)
-
-
-def _ranked(scores: DataFrame, n: int | None) -> DataFrame:
-    return rank_documents(scores) if n is None else top_documents(scores, n)

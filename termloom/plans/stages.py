@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.plans.provenance import Source, pin_source
 from termloom.sources.filesystem import Location, PathLike
-from termloom.sources.pinning import SettingsChanged, pin_settings
 from termloom.sources.versions import VersionedTable
 
 
@@ -31,13 +31,14 @@ def run_stages(
     work_dir: PathLike,
     recipes: Mapping[str, Recipe],
     stop_after: str | None = None,
-    sources: Mapping[str, object] | None = None,
+    sources: Mapping[str, Source] | None = None,
+    input_id: str | None = None,
 ) -> dict[str, Stage]:
     """Store each stage in turn below ``work_dir``, unless an earlier run has finished it.
 
     A half-written stage is done again, and a stage that fails raises. A work folder belongs to one
-    job on one set of inputs. ``sources`` says what input a stage reads. Where that is an existing path,
-    a stage made from another path, or from another number or total size of files, is refused.
+    job on one set of inputs. ``sources`` says what input a stage reads, and a stage that was made
+    from another is refused; see ``pin_source``.
     """
     if stop_after is not None and stop_after not in recipes:
         raise ValueError(f"no stage is called {stop_after!r}; the stages are {list(recipes)}")
@@ -50,7 +51,7 @@ def run_stages(
         table = VersionedTable(spark, f"{work_dir}/stages/{name}")
         stored = table.newest()
         if sources and name in sources:
-            _pin_source(spark, runs / f"{stored.number if stored else this_run}/{name}", sources[name])
+            pin_source(spark, runs / f"{stored.number if stored else this_run}/{name}", sources[name], input_id)
         if stored:
             stages[name] = Stage(table.read(stored), stored.number)
         else:
@@ -73,13 +74,3 @@ def stage_report(stages: Mapping[str, Stage], value_columns: Mapping[str, str])
         for name, column in value_columns.items()
     ]
     return reduce(DataFrame.union, totals)
-
-
-def _pin_source(spark: SparkSession, record: Location, source: object) -> None:
-    """Files that are gone are not checked, since a finished stage no longer needs them."""
-    if not isinstance(source, PathLike) or not (files := Location(spark, source)).exists():
-        return
-    try:
-        pin_settings(spark, str(record), path=str(files), usage=files.usage())
-    except SettingsChanged:
-        raise SettingsChanged(f"the stage {record.name!r} was made from other files than {files} holds") from None

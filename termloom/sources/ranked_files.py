@@ -1,29 +1,36 @@
 """Rankings as headerless text in rank order.
 
-The executors sort, format and write the lines in parallel, as part files whose names are in rank
-order. By default the parts are then joined into one file; ``single_file=False`` leaves them in a
-folder, which suits results too large to be useful as one file. An existing path is an error.
+The executors format and write the lines in parallel, as part files whose names are in rank order.
+By default the parts are then joined into one file; ``single_file=False`` leaves them in a folder,
+which suits results too large to be useful as one file. The output appears only when it is whole.
+An existing path is an error, and so is a value that holds a line end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources.filesystem import Location, PathLike
 from termloom.sources.folders import read_text
+from termloom.sources.rankings import Order, Ranking
 
+PLAIN_PARTS = {"compression": "none", "maxRecordsPerFile": 0}
 
-def write_ranked_tsv(ranked: DataFrame, path: PathLike, by: str, label: str, single_file: bool = True) -> None:
-    """Write ``by<TAB>label`` lines in the order of the ``rank`` column."""
-    write_lines(ranked, path, _fields("\t", by, label), ["rank"], single_file)
+# A stored ranking is written as it lies. A table with a ``rank`` column is sorted first.
+Ranked = Ranking | DataFrame
 
 
-def write_ranked_tuples(ranked: DataFrame, path: PathLike, by: str, label: str, single_file: bool = True) -> None:
-    """Write ``(by,label)`` lines in the order of the ``rank`` column."""
-    write_lines(ranked, path, F.concat(F.lit("("), _fields(",", by, label), F.lit(")")), ["rank"], single_file)
+def write_ranked_tsv(ranked: Ranked, path: PathLike, by: str, label: str, single_file: bool = True) -> None:
+    """Write ``by<TAB>label`` lines in rank order."""
+    _write_ranked(ranked, path, _fields("\t", by, label), single_file)
+
+
+def write_ranked_tuples(ranked: Ranked, path: PathLike, by: str, label: str, single_file: bool = True) -> None:
+    """Write ``(by,label)`` lines in rank order."""
+    _write_ranked(ranked, path, F.concat(F.lit("("), _fields(",", by, label), F.lit(")")), single_file)
 
 
 def read_ranked_tsv(spark: SparkSession, path: PathLike, by: str, label: str) -> DataFrame:
@@ -36,22 +43,47 @@ def read_ranked_tuples(spark: SparkSession, path: PathLike, by: str, label: str)
     return _parse(read_text(spark, path), r"(?s)\(([^,]*),(.*)\)", by, label)
 
 
-def write_lines(
-    rows: DataFrame, path: PathLike, line: Column, order: Sequence[Column | str], single_file: bool = True
-) -> None:
-    """Write one ``line`` per row in the given order. A single file appears only when it is whole."""
-    target = Location(rows.sparkSession, path).require_absent()
-    writer = rows.orderBy(*order).select(line).write.option("compression", "none").option("maxRecordsPerFile", 0)
-    if not single_file:
-        writer.text(str(target))
+def write_lines(rows: DataFrame, path: PathLike, line: Column, order: Order, single_file: bool = True) -> None:
+    """Write one ``line`` per row in the given order."""
+
+    def write_parts(folder: Location) -> list[Location]:
+        rows.orderBy(*order).select(_one_line(line)).write.options(**PLAIN_PARTS).text(str(folder))
+        by_task = sorted(folder.child_names("part-*"), key=lambda name: int(name.split("-")[1]))
+        return [folder / name for name in by_task]
+
+    _publish(write_parts, Location(rows.sparkSession, path), single_file)
+
+
+def _write_ranked(ranked: Ranked, path: PathLike, line: Column, single_file: bool) -> None:
+    if isinstance(ranked, DataFrame):
+        write_lines(ranked, path, line, ["rank"], single_file)
         return
-    with target.parent.temporary_folder(".unfinished") as staging:
-        writer.mode("append").text(str(staging))
-        names = [name for name in staging.child_names() if name.startswith("part-")]
-        parts = [staging / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-        joined = staging / "joined"
-        joined.fill_from([part for part in parts if part.usage().n_bytes])
-        joined.move_to(target)
+    runs = ranked.runs.sortWithinPartitions("run", "rank").select("run", _one_line(line))
+
+    def write_parts(folder: Location) -> list[Location]:
+        runs.write.partitionBy("run").options(**PLAIN_PARTS).text(str(folder))
+        run_folders = [folder / name for name in folder.child_names("run=*")]
+        return [run / name for run in run_folders for name in run.child_names("part-*")]
+
+    _publish(write_parts, Location(runs.sparkSession, path), single_file)
+
+
+def _publish(write_parts: Callable[[Location], list[Location]], target: Location, single_file: bool) -> None:
+    """Have parts written to a hidden folder, and move them to ``target`` in the order in which they are returned."""
+    with target.require_absent().parent.temporary_folder(".unfinished") as staging:
+        parts, whole = write_parts(staging / "parts"), staging / "whole"
+        if single_file:
+            whole.fill_from([part for part in parts if part.usage().n_bytes])
+        else:
+            whole.make_folder()
+            for number, part in enumerate(parts):
+                part.move_to(whole / f"part-{number:08d}.txt")
+        whole.move_to(target)
+
+
+def _one_line(line: Column) -> Column:
+    refusal = F.raise_error(F.concat(F.lit("a line of output cannot hold a line end: "), line))
+    return F.when(line.rlike(r"[\r\n]"), refusal).otherwise(line).alias("line")
 
 
 def _fields(separator: str, *columns: str) -> Column:

@@ -1,5 +1,6 @@
 import bz2
 import gzip
+import random
 import re
 from collections import Counter
 
@@ -10,9 +11,10 @@ from termloom import read_corpus, read_text, read_word_lines, read_word_tokens,
 from termloom.plans.search import Corpus
 from termloom.queries import files, single_search
 from termloom.session import defaults
-from termloom.sources import folders
+from termloom.sources import folders, special_files
 from termloom.sources.filesystem import Location
 from termloom.sources.folders import write_files
+from termloom.sources.rankings import Ranking
 from termloom.sources.word_files import write_word_lines
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -68,9 +70,6 @@ def test_postings_do_not_depend_on_how_a_file_is_read(spark, tables, tmp_path, m
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_bytes(content)
     texts = brute_force.folder_documents(tables["inbox_files"])
-    for name, compress in {"packed.gz": gzip.compress, "packed.bz2": bz2.compress}.items():
-        texts[name] = "one two\none"
-        (tmp_path / name).write_bytes(compress(texts[name].encode()))
 
     corpus = Corpus.of(spark, tmp_path)
     bags = {name: Counter(brute_force.terms(text, "split", ["the"])) for name, text in texts.items()}
@@ -83,10 +82,10 @@ def test_checking_a_folder(spark, tables, sample_dir, request, joined):
     if joined:
         request.getfixturevalue("long_word_lists")
     flagged = {
-        "nested": ["old/upload0.txt", "year=2024/note.txt", "_temporary/part.txt"],
-        "hidden": [".draft.swp", "_SUCCESS", "_key=value", "_metadata"],
-        "empty": ["empty.txt", "empty %+.txt"],
-        "bad_encoding": ["broken.txt"],
+        "nested": ["old/upload0.txt", "year=2024/note.txt", "_temporary/part.txt", "folder._COPYING_/inner.gz"],
+        "hidden": [".draft.swp", "_SUCCESS", "_key=value", "_metadata", "_d._COPYING_"],
+        "empty": ["empty.txt", "empty %+.txt", "blank.bz2"],
+        "bad_encoding": ["broken.txt", "packed é%41.GZ"],
         "no_terms": ["only-mark.txt", "wordless.txt"],
     }
     status = {path: name for name, paths in flagged.items() for path in paths}
@@ -105,9 +104,24 @@ def test_a_single_file_with_pattern_characters_in_its_name(spark, tmp_path):
     assert_same_rows(read_corpus(spark, path), [(path.name, "one\r\ntwo")])
 
 
-def test_a_compressed_file_is_read_as_its_lines(spark, tmp_path):
-    (tmp_path / "notes.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
-    assert_same_rows(read_text(spark, tmp_path), [("notes.txt.gz", "one"), ("notes.txt.gz", "two")])
+def test_all_readers_decompress_on_request(spark, tmp_path):
+    packers = {"a.txt.gz": gzip.compress, "b.BZ2": bz2.compress, "c.txt": bytes}
+    for name, pack in packers.items():
+        (tmp_path / name).write_bytes(pack(b"one\r\ntwo\n"))
+    lines = [(name, line) for name in packers for line in ("one", "two")]
+    assert_same_rows(read_text(spark, tmp_path, decompress=True), lines)
+    assert_same_rows(read_corpus(spark, tmp_path, decompress=True), [(name, "one\r\ntwo\n") for name in packers])
+    corpus = Corpus(*folders.read_folder(spark, tmp_path, decompress=True))
+    assert_same_rows(corpus.postings("split", None), [(*line, 1) for line in lines])
+
+
+@pytest.mark.parametrize("name", ["plain.gz", "a._COPYING_"])
+def test_a_specially_named_file_is_read_in_ranges(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(special_files, "RANGE_BYTES", 7)
+    monkeypatch.setattr(special_files, "LOOKAHEAD_BYTES", 2)
+    text = "a" + "".join(random.Random(1).choices(["\r", "\n", "é", "\N{BYTE ORDER MARK}", "long" * 5], k=500))
+    (tmp_path / name).write_bytes(text.encode())
+    assert_same_rows(read_text(spark, tmp_path / name), [(name, line) for line in lines_of(text)])
 
 
 def test_one_large_file_is_read_whole_by_several_tasks(spark, tmp_path):
@@ -177,3 +191,27 @@ def test_part_files_in_rank_order(ranked, many_partitions, tmp_path):
 def test_an_empty_ranking_is_an_empty_file(ranked, tmp_path):
     write_ranked_tsv(ranked.where("rank < 0"), tmp_path / "ranking.txt", "score", "name")
     assert (tmp_path / "ranking.txt").read_bytes() == b""
+    write_ranked_tsv(Ranking.of(ranked.where("rank < 0").drop("rank"), ["name"]), tmp_path / "stored", "score", "name")
+    assert (tmp_path / "stored").read_bytes() == b""
+
+
+@pytest.mark.parametrize("split_bytes", [3_000, 1 << 30], ids=["files split", "files packed"])
+def test_a_stored_ranking_is_written_in_order_without_a_shuffle(spark, ranked, many_partitions, tmp_path, split_bytes):
+    layout = {
+        "parquet.block.size": 1_024,
+        "spark.sql.files.maxRecordsPerFile": 350,
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with defaults(spark, layout):
+        ranking = Ranking.of(ranked.drop("rank"), [F.desc("score")], n=2_500)
+        write_ranked_tsv(ranking, tmp_path / "ranking.txt", "score", "name")
+    assert "Exchange" not in ranking.runs._jdf.queryExecution().executedPlan().toString()
+    lines = (tmp_path / "ranking.txt").read_bytes().splitlines()
+    assert [int(line.split(b"\t")[0]) for line in lines] == list(range(3_999, 1_499, -1))
+
+
+def test_a_name_with_a_line_end_is_refused(ranked, tmp_path):
+    with pytest.raises(Exception, match="cannot hold a line end"):
+        write_ranked_tsv(ranked.withColumn("name", F.lit("two\nlines")), tmp_path / "ranking.txt", "score", "name")
+    assert not (tmp_path / "ranking.txt").exists()

@@ -1,5 +1,8 @@
 """The file-to-file jobs, through the library and the command line, and their restarts."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from termloom import run_common_words, run_search, run_search_in_stages, save_index
@@ -60,7 +63,8 @@ def test_search_from_the_command_line_in_both_dialects(spark, here):
 def test_a_work_folder_lets_the_command_line_write_again_without_the_corpus(spark, here):
     options = ("--stop-words", here / "stop.txt", "--query", here / "query.txt", "--work-dir", here / "work")
     assert command("search", here / "docs", here / "out.tsv", *options) == 0
-    assert command("search", here / "absent", here / "parts", *options, "--parts") == 0
+    (here / "docs").rename(here / "archived")
+    assert command("search", here / "docs", here / "parts", *options, "--parts") == 0
     parts = sorted((here / "parts").glob("part-*"))
     assert "".join(part.read_text() for part in parts) == (here / "out.tsv").read_text() != ""
 
@@ -95,12 +99,13 @@ def test_missing_input_stops_a_search_before_it_writes(spark, here, name):
 
 
 def test_common_words_restart_counts_nothing_twice(spark, here):
-    rest = (["the"], here / "out.tsv")
+    rest, options = (["the"], here / "out.tsv"), {"work_dir": here / "work", "input_id": "the same inputs"}
+    docs = spark.createDataFrame(list(DOCUMENTS.items()), "doc_id string, text string")
     with pytest.raises(Exception, match="gone"):
-        run_common_words(spark, here / "docs", unreadable(spark), *rest, work_dir=here / "work")
+        run_common_words(spark, docs, unreadable(spark), *rest, **options)
     assert not (here / "out.tsv").exists()
 
-    stages = run_common_words(spark, unreadable(spark), here / "other.txt", *rest, work_dir=here / "work")
+    stages = run_common_words(spark, unreadable(spark), here / "other.txt", *rest, **options)
     assert [stage.finished_in_run for stage in stages.values()] == [1, 2, 2, 2]
     assert (here / "out.tsv").read_text() == "2\tapple\n1\tbanana\n"
 
@@ -110,7 +115,8 @@ def test_search_restart_does_not_need_the_texts(spark, here):
     run_search_in_stages(spark, here / "docs", *rest, stop_after="tf")
     assert not (here / "out.tsv").exists()
 
-    stages = run_search_in_stages(spark, here / "absent", *rest)
+    (here / "docs").rename(here / "archived")
+    stages = run_search_in_stages(spark, here / "docs", *rest)
     assert [stage.finished_in_run for stage in stages.values()] == [1, 1, 2, 2, 2, 2]
     assert_same_rows(scored_lines(here / "out.tsv"), expected_ranking())
 
@@ -153,3 +159,47 @@ def test_only_an_input_that_is_not_counted_yet_may_be_replaced(spark, here):
     assert_same_rows(count("docs", "other.txt", "count_input2")["count_input2"].rows, [("apple", 3), ("banana", 1)])
     with pytest.raises(ValueError, match="'count_input2' was made from other files"):
         count("docs", "query.txt", None)
+
+
+def count_first_input(spark, here, left, **options):
+    options |= {"work_dir": here / "work", "stop_after": "count_input1"}
+    return run_common_words(spark, left, here / "docs", [], here / "out.tsv", **options)
+
+
+@pytest.mark.parametrize("ids", [(None, None), ("cats", "dogs")])
+def test_a_work_folder_refuses_other_rows(spark, here, ids):
+    count_first_input(spark, here, spark.createDataFrame([("cat",)], "text string"), input_id=ids[0])
+    with pytest.raises(ValueError, match="made from other files or rows"):
+        count_first_input(spark, here, spark.createDataFrame([("dog",)], "text string"), input_id=ids[1])
+
+
+@pytest.mark.parametrize("as_table", [False, True], ids=["path", "table"])
+def test_a_work_folder_refuses_an_edit_of_the_same_size(spark, here, as_table):
+    path = here / "pets 100%.txt"
+
+    def source():
+        return spark.read.text(str(path)).toDF("text") if as_table else path
+
+    path.write_text("cat")
+    os.utime(path, (1_000, 1_000))
+    count_first_input(spark, here, source())
+    assert count_first_input(spark, here, source())["count_input1"].finished_in_run == 1
+    path.write_text("dog")
+    with pytest.raises(ValueError, match="made from other files"):
+        count_first_input(spark, here, source())
+
+
+def test_a_work_folder_refuses_other_rows_of_the_same_files(spark, here):
+    lines = spark.read.text(str(here / "query.txt")).toDF("text")
+    count_first_input(spark, here, lines.where("text = 'apple'"))
+    with pytest.raises(ValueError, match="made from other files or rows"):
+        count_first_input(spark, here, lines.where("text = 'cherry'"))
+
+
+def test_the_sorted_stage_lies_in_rank_order(spark, many_partitions, here):
+    texts = spark.range(500).selectExpr("repeat('w' || id || ' ', int(id % 7 + 1)) AS text")
+    ranked = run_common_words(spark, texts, texts, [], here / "out.tsv", work_dir=here / "work")["sorted"].rows
+    parts = sorted((here / "work" / "stages" / "sorted").glob("*/part-*"))
+    stored = [term for part in parts for term in pq.read_table(part)["term"].to_pylist()]
+    assert len(parts) > 1 and stored == [row.term for row in sorted(ranked.collect())]
+    assert stored == sorted(stored, key=lambda term: (-(int(term[1:]) % 7), term))

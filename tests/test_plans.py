@@ -17,8 +17,9 @@ from termloom import (
     word_count,
 )
 from termloom.operators.joins import MAX_PUSHED_KEYS, measure, prune_scan
-from termloom.operators.scoring import score_documents
+from termloom.operators.scoring import score_by_query, score_documents
 from termloom.plans.search import Corpus
+from termloom.sources import scratch
 from termloom.sources.scratch import materialize
 from termloom.sources.tables import read_table
 
@@ -36,6 +37,11 @@ def docs(spark, sample_dir):
     return read_table(spark, sample_dir, "corpus_files").withColumnRenamed("file_name", "doc_id")
 
 
+@pytest.fixture
+def varied_docs(spark):
+    return spark.range(500).select(F.col("id").alias("doc_id"), F.format_string("common rare%d", "id").alias("text"))
+
+
 def test_postings_need_one_tokenizing_and_no_shuffle(docs):
     plan = plan_of(document_postings(docs, "split", ["the"]).select("doc_id", "term", "tf"))
     assert n_shuffles(plan) == 0 and plan.count("lower(") == 1
@@ -68,12 +74,24 @@ def test_a_search_shuffles_documents_rather_than_postings(docs):
     assert n_shuffles(plan) == 1 and "partial_sum" in plan and "Window" not in plan
 
 
-def test_a_large_vocabulary_is_split_into_a_broadcast_head_and_a_shuffled_tail(spark, little_memory):
-    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.format_string("common rare%d", "id").alias("text"))
-    plan = plan_of(tfidf(materialize(document_postings(docs, "split"), "postings"), 500))
+def test_a_large_vocabulary_is_split_into_a_broadcast_head_and_a_shuffled_tail(varied_docs, little_memory):
+    plan = plan_of(tfidf(materialize(document_postings(varied_docs, "split"), "postings"), 500, read_once=True))
     assert "Union" in plan and "SortMergeJoin [term" in plan and "BroadcastHashJoin [term" in plan
 
 
+def test_many_queries_are_scored_with_one_vocabulary_join(spark, varied_docs, little_memory):
+    weighted = Corpus.of_documents(varied_docs).weigh("split", None, read_once=True)
+    plan = plan_of(score_by_query(weighted, spark.sql("SELECT 1 AS query_id, 'rare7' AS term")))
+    assert plan.count("SortMergeJoin") == 1
+
+
+def test_an_index_is_built_with_one_vocabulary_join(varied_docs, little_memory, monkeypatch):
+    plans, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", lambda frame, path: plans.append(plan_of(frame)) or store(frame, path))
+    plans.append(plan_of(build_index(varied_docs)))
+    assert "".join(plans).count("SortMergeJoin [term") == 1
+
+
 def test_top_lists_are_cut_in_every_task(spark, docs):
     assert "TakeOrderedAndProject" in plan_of(search(docs, ["seaa"], n=10))
     scores = spark.range(100).selectExpr("id % 3 AS query_id", "id AS doc_id", "id / 7 AS score")
