@@ -74,23 +74,31 @@ def typed_words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TYPED_WORD), 0))
 
 
+def digest(words: Column | str) -> Column:
+    """Sixteen bytes that stand for an array of words without spaces."""
+    return F.unhex(F.substring(F.sha2(F.concat_ws(" ", words), 256), 1, 32))
+
+
 def count_repeats(terms: Column) -> Column:
     """Fold an array of terms into a sorted ``array<struct<term, tf>>`` within its row."""
 
-    def runs(ordered: Column) -> Column:
-        def is_boundary(place: Column) -> Column:
-            return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+    def count(start: Column, end: Column) -> Column:
+        return (end - start).cast("long").alias("tf")
+
+    return _evaluate_once(F.sort_array(terms), lambda ordered: _runs(ordered, count))
 
-        def between(boundaries: Column) -> Column:
-            def run(end: Column, number: Column) -> Column:
-                start = boundaries[number]
-                return F.struct(ordered[start].alias("term"), (end - start).cast("long").alias("tf"))
 
-            return F.transform(F.slice(boundaries, 2, F.size(boundaries)), run)
+def locate_repeats(terms: Column) -> Column:
+    """Fold an array of terms into a sorted ``array<struct<term, positions>>`` within its row, counting from 1."""
 
-        return _evaluate_once(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_boundary), between)
+    def located(placed: Column) -> Column:
+        def positions(start: Column, end: Column) -> Column:
+            return F.slice(placed, start + 1, end - start)["position"].alias("positions")
 
-    return _evaluate_once(F.sort_array(terms), runs)
+        return _evaluate_once(placed["term"], lambda ordered: _runs(ordered, positions))
+
+    numbered = F.transform(terms, lambda term, place: F.struct(term.alias("term"), (place + 1).alias("position")))
+    return _evaluate_once(F.sort_array(numbered), located)
 
 
 def decode_utf8(content: Column | str) -> Column:
@@ -104,6 +112,22 @@ def _without(words: Column, stopwords: Sequence[str]) -> Column:
     return F.filter(words, lambda word: ~word.isin(*stopwords)) if stopwords else words
 
 
+def _runs(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """For each run of equal terms, the term and what ``describe`` makes of the run's start and end."""
+
+    def is_boundary(place: Column) -> Column:
+        return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+
+    def between(boundaries: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            start = boundaries[number]
+            return F.struct(ordered[start].alias("term"), describe(start, end))
+
+        return F.transform(F.slice(boundaries, 2, F.size(boundaries)), run)
+
+    return _evaluate_once(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_boundary), between)
+
+
 def _evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:
     """Bind ``value`` to a lambda variable; used inside a lambda it would be recomputed per element."""
     return F.transform(F.array(value), body)[0]

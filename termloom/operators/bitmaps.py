@@ -6,15 +6,19 @@ term that is in every document takes only one row per block of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import skew_join
+from termloom.functions.text import digest
+from termloom.operators.joins import Sized, SkewedRows, materialize_sized, skew_join
 from termloom.operators.matrix import Axis
 from termloom.operators.scoring import Queries
+from termloom.sources.scratch import materialize
 
 # A block of documents is this many 64-bit columns wide.
 BIT_COLUMNS = tuple(f"bits{number}" for number in range(16))
+# A term is frequent if the blocks that hold it do so in this many documents on average.
+FREQUENT_PER_BLOCK = 8
 
 
 def posting_bitmaps(postings: DataFrame) -> DataFrame:
@@ -30,7 +34,39 @@ def posting_bitmaps(postings: DataFrame) -> DataFrame:
 
 
 def count_matches(bitmaps: DataFrame, queries: Queries) -> DataFrame:
-    """``(query_id, n_matches)``: how many documents hold any word of a query, where that is one or more."""
-    in_block = F.expr(" + ".join(f"bit_count(bit_or({name}))" for name in BIT_COLUMNS))
-    blocks = skew_join(bitmaps, queries, "term").groupBy("query_id", "block").agg(in_block.alias("n_matches"))
-    return blocks.groupBy("query_id").agg(F.sum("n_matches").alias("n_matches"))
+    """``(query_id, n_matches)``: how many documents hold any word of a query, where that is one or more.
+
+    Queries differ mostly in their rare words. Each distinct set of frequent words is therefore counted
+    once, and a query adds only those documents of its rare words that hold none of the frequent ones.
+    """
+    queries = materialize_sized(queries, "queries")
+    asked = materialize_sized(skew_join(bitmaps, queries, "term", "left_semi"), "asked-bitmaps")
+    kinds = asked.frame.groupBy("term").agg((F.avg(_n_bits("{}")) >= FREQUENT_PER_BLOCK).alias("frequent"))
+    words = materialize(SkewedRows(queries.frame, "term").look_up(asked.narrowed(kinds)), "query-words")
+    frequent, rare = (queries.narrowed(words.where(kind).drop("frequent")) for kind in ("frequent", "NOT frequent"))
+    counts = _shared_counts(asked, frequent).union(_added_counts(asked, frequent, rare))
+    return counts.groupBy("query_id").agg(F.sum("n_matches").alias("n_matches"))
+
+
+def _shared_counts(bitmaps: Sized, words: Sized) -> DataFrame:
+    """``(query_id, n_matches)``, computed once for all queries with the same words."""
+    sets = words.frame.groupBy("query_id").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    sets = sets.withColumn("set_id", digest("terms"))
+    members = sets.select("set_id", F.explode("terms").alias("term")).distinct()
+    blocks = skew_join(bitmaps.frame, members, "term").groupBy("set_id", "block").agg(_n_bits("bit_or({})").alias("n"))
+    counts = blocks.groupBy("set_id").agg(F.sum("n").alias("n_matches"))
+    return SkewedRows(sets, "set_id").look_up(counts).select("query_id", "n_matches")
+
+
+def _added_counts(bitmaps: Sized, frequent: Sized, rare: Sized) -> DataFrame:
+    """``(query_id, n_matches)`` per block that holds a rare word. Only there are the frequent words looked up."""
+    unions = [F.bit_or(name).alias(f"rare_{name}") for name in BIT_COLUMNS]
+    blocks = materialize(skew_join(bitmaps.frame, rare, "term").groupBy("query_id", "block").agg(*unions), "rare-bits")
+    covering = SkewedRows(skew_join(blocks, frequent, "query_id", "left"), ["term", "block"]).look_up(bitmaps, "left")
+    uncovered = _n_bits("bit_or(rare_{0}) & ~coalesce(bit_or({0}), 0L)")
+    return covering.groupBy("query_id", "block").agg(uncovered.alias("n_matches")).drop("block")
+
+
+def _n_bits(template: str) -> Column:
+    """The set bits of an SQL expression, summed over the bit columns that take the place of its ``{}``."""
+    return F.expr(" + ".join(f"bit_count({template.format(name)})" for name in BIT_COLUMNS))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from termloom.session import smallest_heap_bytes
+from termloom.session import n_shuffle_tasks, smallest_heap_bytes
 from termloom.sources.scratch import materialize, materialize_with_totals
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
@@ -186,13 +186,12 @@ def _grids(counts: DataFrame, partner: DataFrame, on: list[str]) -> DataFrame:
     """``(_heavy_key, _grid)`` for the keys with the most pairs. Near-square tiles copy the fewest rows."""
     spark = counts.sparkSession
     bound = _busy_bound(spark)
-    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     partner_counts = partner.groupBy(*on).agg(F.count("*").alias("n_partners"))
     # A key that is on one side only makes no pairs, but its rows are shuffled and sorted all the same.
     sizes = counts.join(partner_counts, on, "full").fillna(1, ["n_rows", "n_partners"])
     n_rows, n_partners = F.col("n_rows").cast("double"), F.col("n_partners")
     n_pairs = n_rows * n_partners
-    n_tiles = F.least(F.ceil(n_pairs / bound), F.lit(n_partitions * TILES_PER_PARTITION))
+    n_tiles = F.least(F.ceil(n_pairs / bound), F.lit(n_shuffle_tasks(spark) * TILES_PER_PARTITION))
     n_lines = F.least(F.ceil(F.sqrt(n_tiles * n_rows / n_partners)), n_tiles)
     n_columns = F.least(F.ceil(n_tiles / n_lines), n_partners)
     grid = F.struct(n_lines.alias("_lines"), n_columns.alias("_columns"))

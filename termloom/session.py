@@ -8,15 +8,7 @@ from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Streaming state grows with the vocabulary and the request log, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SETTINGS = {"spark.ui.enabled": "false", "spark.sql.adaptive.enabled": "true"}
 
 
 def build_session(name: str = "termloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +21,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def n_shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @lru_cache(maxsize=1)
 def smallest_heap_bytes(spark: SparkSession) -> int:
     """The smallest heap among the application's JVMs, each of which holds every broadcast table."""

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from termloom import relevance_by_query, top_documents
+from termloom import build_index, relevance_by_query, top_documents
 from termloom.operators import retrieval
 from termloom.operators.bitmaps import count_matches, posting_bitmaps
 from termloom.operators.joins import materialize_sized
@@ -72,6 +72,23 @@ def test_pruning_scores_a_small_part_of_the_matches(index, queries):
     assert retrieval.score_contenders(index, queries, 5).count() < relevance_by_query(index, queries).count() / 3
 
 
+def test_long_requests_are_scored_against_few_documents_however_many_there_are(spark):
+    def scored_pairs(n_docs):
+        rng = random.Random(n_docs)
+        texts = [[f"w{int(5_000 ** rng.random())}" for _ in range(rng.randint(60, 120))] for _ in range(n_docs)]
+        docs = spark.createDataFrame(enumerate(map(" ".join, texts)), "doc_id bigint, text string")
+        index = materialize(build_index(docs), "index")
+        pasted = [(number, word) for number, words in enumerate(texts[::10]) for word in set(words[:60])]
+        queries = materialize_sized(spark.createDataFrame(pasted, "query_id bigint, term string"), "queries")
+        contenders = materialize(retrieval.score_contenders(index, queries, 5), "contenders")
+        every_match = relevance_by_query(index, queries).drop("n_matched")
+        assert_same_rows(*(top_documents(scores, 5, ["query_id"]) for scores in (contenders, every_match)))
+        return contenders.count()
+
+    # Ten times the requests on ten times the documents have a hundred times the matches.
+    assert scored_pairs(3_000) < 25 * scored_pairs(300)
+
+
 def test_a_word_in_every_document_is_not_read_whole(spark):
     vectors = brute_force.index({doc: f"everywhere own{doc}" for doc in range(200)})
     asked = {doc: set(vector) for doc, vector in vectors.items()}
@@ -83,7 +100,10 @@ def test_a_word_in_every_document_is_not_read_whole(spark):
     assert_same_rows(top_documents(contenders, 3, ["query_id"]), best_matches(vectors, asked, 3))
 
 
-def test_match_counts_are_exact(vectors, index, asked, queries):
+@pytest.mark.parametrize("shuffled", [False, True], ids=["broadcast", "shuffled"])
+def test_match_counts_are_exact(vectors, index, asked, queries, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("little_memory")
     counts = {query_id: len(brute_force.scores(vectors, words)) for query_id, words in asked.items()}
     assert_same_rows(count_matches(posting_bitmaps(index), queries), [row for row in counts.items() if row[1]])
 
