@@ -3,11 +3,14 @@
 A feed has the columns ``change_id``, ``doc_id``, ``action``, ``changed_at`` and the new values of a
 put. Each store remembers which change a row came from, so repeated or late changes, and a whole
 feed applied twice, do no harm. A stopped update leaves the earlier state readable.
+
+Every update makes a version. ``expire`` gives up the old ones, as ``termloom.sources.versions`` describes.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +18,22 @@ from pyspark.sql import functions as F
 from termloom.operators.changes import VERSION_COLUMNS, as_first_versions, latest_changes, merge_versions
 from termloom.operators.joins import measure, prune_scan
 from termloom.operators.tokens import pack_postings, unpack_postings
-from termloom.operators.weights import normalize, tfidf
+from termloom.operators.weights import document_norm, normalize, tfidf
 from termloom.operators.word_lists import WordList, inline_if_short
 from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import clustered_by_term
 from termloom.sources.pinning import pin_settings
-from termloom.sources.versions import SNAPSHOT_EVERY, IncrementalTable, VersionedTable
+from termloom.sources.versions import IncrementalTable, VersionedTable
 
 
 class CorpusStore:
     """A table of documents with ``doc_id``, ``modified_at`` and any other columns.
 
-    By default every merge ends in a new plain Parquet snapshot. A larger ``snapshot_every`` writes
-    only the changed documents in between.
+    A merge writes only the documents that it changes.
     """
 
-    def __init__(self, spark: SparkSession, root: PathLike, snapshot_every: int = 1):
-        self._table = IncrementalTable(spark, root, merge_versions, snapshot_every)
+    def __init__(self, spark: SparkSession, root: PathLike):
+        self._table = IncrementalTable(spark, root, merge_versions)
 
     def create(self, docs: DataFrame) -> None:
         """Store the corpus as it is before any change."""
@@ -46,19 +48,16 @@ class CorpusStore:
         """The documents that exist now."""
         return self._table.read().where("NOT deleted").drop(*VERSION_COLUMNS)
 
+    def expire(self, rewrite: bool = False) -> list[str]:
+        """Give up all earlier versions; see ``IncrementalTable.expire``."""
+        return self._table.expire(1, rewrite)
+
 
 class PostingsStore:
     """The term counts and the document list of a corpus. A change tokenizes only its own text."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: PathLike,
-        stopwords: WordList | None,
-        profile: str = "split",
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ):
-        self._table = IncrementalTable(spark, root, merge_versions, snapshot_every, lookup_key="doc_id")
+    def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None, profile: str = "split"):
+        self._table = IncrementalTable(spark, root, merge_versions, lookup_key="doc_id")
         self._stopwords = inline_if_short(stopwords)
         self._profile = profile
         pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
@@ -71,14 +70,27 @@ class PostingsStore:
         """Apply a feed as the next update, or as update ``number``, and return its stored rows."""
         return self._table.update(self._pack(latest_changes(changes)), number)
 
-    def documents(self) -> DataFrame:
-        """``(doc_id, change_id, postings)`` of the documents that exist now, with or without terms."""
-        return self._table.read().where("NOT deleted").select("doc_id", "change_id", "postings")
+    def documents(self, version: float = math.inf) -> DataFrame:
+        """``(doc_id, change_id, postings)`` of a version's documents, with or without terms. By default the newest."""
+        return self._table.read(version).where("NOT deleted").select("doc_id", "change_id", "postings")
+
+    def weigh(self, version: float = math.inf, read_once: bool = False) -> DataFrame:
+        """``(doc_id, term, tf, df, tfidf)`` of a version. See ``tfidf`` for ``read_once``."""
+        documents = self.documents(version).drop("change_id")
+        return tfidf(unpack_postings(documents), documents.count(), read_once)
 
-    def weigh(self) -> DataFrame:
-        """``(doc_id, term, tf, df, tfidf)`` of the corpus as it is now."""
-        documents = self.documents().drop("change_id")
-        return tfidf(unpack_postings(documents), documents.count())
+    def norms(self, version: float = math.inf) -> DataFrame:
+        """``(doc_id, n_terms, norm)`` of a version's documents; both are 0 without terms."""
+        norms = document_norm(self.weigh(version, read_once=True))
+        return self.documents(version).select("doc_id").join(norms, "doc_id", "left").fillna(0, ["n_terms", "norm"])
+
+    def kept_versions(self) -> range:
+        """The versions that can be read: 0 is the initial corpus, and each merge adds one."""
+        return self._table.kept_numbers()
+
+    def expire(self, n_kept: int, rewrite: bool = False) -> list[str]:
+        """See ``IncrementalTable.expire``. Deletions are remembered, so a late put still cannot undo one."""
+        return self._table.expire(n_kept, rewrite)
 
     def versions_of(self, docs: DataFrame, up_to: float = math.inf) -> DataFrame:
         """The rows, deletions included, that some documents had after update ``up_to``."""
@@ -101,8 +113,7 @@ class IndexStore:
     """
 
     def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None, profile: str = "split"):
-        # Weighing reads the counts several times, so each update is merged into them right away.
-        self._counts = PostingsStore(spark, f"{root}/counts", stopwords, profile, snapshot_every=1)
+        self._counts = PostingsStore(spark, f"{root}/counts", stopwords, profile)
         self._index = VersionedTable(spark, f"{root}/index")
 
     def create(self, docs: DataFrame) -> None:
@@ -122,3 +133,8 @@ class IndexStore:
     def read(self) -> DataFrame:
         """``(doc_id, term, tf, df, weight)`` of the newest finished index."""
         return self._index.read()
+
+    def expire(self, n_kept: int = 2, rewrite: bool = False) -> list[str]:
+        """Give up all but the last ``n_kept`` indexes and their counts. Keeping two spares running searches."""
+        spare = self._counts.expire(n_kept, rewrite)
+        return spare + self._index.discard_besides(list(islice(self._index.finished(), n_kept)))

@@ -2,15 +2,18 @@
 
 Every write goes to a new numbered folder and counts only once Spark has marked that folder as
 finished. A job that stops midway therefore leaves the earlier state readable and can simply be
-run again. A table has one writer at a time. Superseded folders are left for the owner to remove.
+run again. A table has one writer at a time.
+
+Expired versions cannot be read any more. Of the folders that only they need, those that this very
+process wrote are removed. Those of earlier runs are never touched: their paths are returned, for
+the table's owner to remove.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from termloom.sources.filesystem import Location, PathLike, literal_path
 
-FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
-SNAPSHOT_EVERY = 32
+FOLDER_NAME = re.compile(r"v(\d+)(?:-from(\d+))?-[0-9a-f]+")
+COMPACT_EVERY = 16
 # Some clusters turn the marker off, so writers that rely on it ask for it.
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
@@ -30,12 +33,17 @@ def is_finished(folder: Location) -> bool:
 
 
 class Version(NamedTuple):
-    """One finished write."""
+    """One write. It stands for all numbers from ``first`` on, which is mostly just its own."""
 
     number: int
+    first: int
     folder: str
 
 
+class VersionExpired(LookupError):
+    """The table no longer keeps the state that was asked for."""
+
+
 class VersionedTable:
     """Numbered versions of a table below one root folder.
 
@@ -53,12 +61,11 @@ class VersionedTable:
             self._write_options["parquet.bloom.filter.adaptive.enabled"] = True
 
     def finished(self, after: int = -1, up_to: float = math.inf) -> Iterator[Version]:
-        """The finished versions in a range of numbers, newest first and one per number."""
-        matches = filter(None, map(FOLDER_NAME.fullmatch, self._root.child_names()))
-        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
-            if after < number <= up_to and is_finished(self._root / name):
-                up_to = number - 1
-                yield Version(number, f"{self._root}/{name}")
+        """The fewest finished versions that stand for a range of numbers, newest first."""
+        for version in sorted(self._begun(), key=lambda version: (-version.number, version.first, version.folder)):
+            if after < version.first and version.number <= up_to and is_finished(Location(self._spark, version.folder)):
+                up_to = version.first - 1
+                yield version
 
     def newest(self, up_to: float = math.inf) -> Version | None:
         """The newest finished version, if there is one."""
@@ -79,16 +86,27 @@ class VersionedTable:
         self._schema = rows.schema
         return rows
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, number: int | None = None, first: int | None = None) -> DataFrame:
         """Store a version, by default the next one, and return its rows as stored."""
         number = self.next_number() if number is None else number
-        version = Version(number, f"{self._root}/v{number:08d}-{uuid.uuid4().hex}")
+        folder = self._root.claim(f"v{number:08d}" if first is None else f"v{number:08d}-from{first}")
+        version = Version(number, first or number, str(folder))
         rows.write.options(**self._write_options).parquet(version.folder)
         self._schema = rows.schema
         return self.read(version)
 
+    def discard_besides(self, needed: Collection[Version]) -> list[str]:
+        """Remove all other folders, finished or not, that this process wrote. Return those that it did not."""
+        spare = (version.folder for version in self._begun() if version not in needed)
+        return [folder for folder in spare if not Location(self._spark, folder).remove_if_own()]
 
-# Gives a table's rows from its last snapshot, if it has one, and the updates written since.
+    def _begun(self) -> list[Version]:
+        root, names = str(self._root), filter(None, map(FOLDER_NAME.fullmatch, self._root.child_names()))
+        return [Version(int(name[1]), int(name[2] or name[1]), f"{root}/{name[0]}") for name in names]
+
+
+# Gives a table's rows from its last snapshot and the updates written since. Without a snapshot, it
+# gives one update with the effect of all of them.
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
@@ -101,8 +119,10 @@ class IncrementalTable:
     """A table kept as a snapshot plus the numbered updates since, so an update costs its own size.
 
     Updates count from 1. Writing a number twice, as a stream does when it replays a batch, counts
-    once. After every ``snapshot_every`` updates the merged rows become the new snapshot. A table
-    with a declared ``schema`` reads as empty until something is stored.
+    once. A table with a declared ``schema`` reads as empty until something is stored.
+
+    Every ``compact_every`` updates are merged into one, as many of those again, and so on, so a reader
+    opens logarithmically many folders. The snapshot is rewritten only once the updates outweigh it.
     """
 
     def __init__(
@@ -110,22 +130,33 @@ class IncrementalTable:
         spark: SparkSession,
         root: PathLike,
         merge: Merge = append_rows,
-        snapshot_every: int | None = SNAPSHOT_EVERY,
+        compact_every: int = COMPACT_EVERY,
         schema: str | None = None,
         lookup_key: str | None = None,
     ):
+        if compact_every < 2:
+            raise ValueError("a compaction needs at least two updates")
         self._spark = spark
         self._root = root
         self._snapshots = VersionedTable(spark, f"{root}/snapshots", schema, lookup_key)
         self._updates = VersionedTable(spark, f"{root}/updates", schema, lookup_key)
         self._merge = merge
-        self._snapshot_every = snapshot_every
+        self._compact_every = compact_every
+        self._expiries = Location(spark, f"{root}/kept-from")
         self._schema = schema
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
         return bool(self._snapshots.newest() or self._updates.newest())
 
+    def newest_number(self) -> int:
+        """The number of the last update; 0 before the first."""
+        return max(self._updates.next_number(), self._snapshots.next_number()) - 1
+
+    def kept_numbers(self) -> range:
+        """The updates after which the table can still be read."""
+        return range(self._oldest_number(), self.newest_number() + 1)
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Store the rows that the table holds before its first update, and return them as stored."""
         if self.exists():
@@ -134,18 +165,18 @@ class IncrementalTable:
 
     def update(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store an update, by default the next one, and return its rows as stored."""
-        if number is None:
-            number = max(self._updates.next_number(), self._snapshots.next_number())
+        number = self.newest_number() + 1 if number is None else number
         stored = self._updates.write(rows, number)
-        if self._snapshot_every and number % self._snapshot_every == 0:
-            self._snapshots.write(self.read(up_to=number), number)
+        if number % self._compact_every == 0:
+            self._compact(number)
         return stored
 
     def read(self, up_to: float = math.inf, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as it stood after update ``up_to``. ``keep`` picks keys before they are merged."""
-        taken = self._snapshots.newest(up_to)
+        if up_to < self._oldest_number():
+            raise VersionExpired(f"version {up_to} of {self._root} has expired")
+        taken, later = self._pieces(up_to)
         snapshot = keep(self._snapshots.read(taken)) if taken else None
-        later = list(self._updates.finished(after=taken.number if taken else 0, up_to=up_to))
         if later:
             return self._merge(snapshot, keep(self._updates.read(*later)))
         if snapshot is not None:
@@ -153,3 +184,41 @@ class IncrementalTable:
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been stored at {self._root}")
         return self._spark.createDataFrame([], self._schema)
+
+    def expire(self, n_kept: int, rewrite: bool = False) -> list[str]:
+        """Give up all but the last ``n_kept`` states, and return the spare folders of earlier runs.
+
+        With ``rewrite`` the oldest kept state first becomes a snapshot. That costs its whole size,
+        but also frees the replaced rows that lie among current ones. An expiry may be stopped at any
+        point and run again.
+        """
+        if n_kept < 1:
+            raise ValueError("the newest state cannot expire")
+        kept = self.kept_numbers()[-n_kept:]
+        if rewrite and self._pieces(kept[0])[1]:
+            self._snapshots.write(self.read(kept[0]), kept[0])
+        (self._expiries / str(kept[0])).make_folder()
+        needed = {version for taken, later in map(self._pieces, kept) for version in (taken, *later)}
+        return self._snapshots.discard_besides(needed) + self._updates.discard_besides(needed)
+
+    def _oldest_number(self) -> int:
+        return max(map(int, self._expiries.child_names()), default=0)
+
+    def _pieces(self, up_to: float) -> tuple[Version | None, list[Version]]:
+        """The snapshot and the updates that make up a state."""
+        taken = self._snapshots.newest(up_to)
+        return taken, list(self._updates.finished(after=taken.number if taken else 0, up_to=up_to))
+
+    def _compact(self, number: int) -> None:
+        taken, later = self._pieces(number)
+        if taken is None or self._size(*later) >= self._size(taken):
+            self._snapshots.write(self.read(number), number)
+            return
+        span = self._compact_every
+        while number % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        if len(recent := [version for version in later if version.number > number - span]) > 1:
+            self._updates.write(self._merge(None, self._updates.read(*recent)), number, recent[-1].first)
+
+    def _size(self, *versions: Version) -> int:
+        return sum(Location(self._spark, version.folder).usage().n_bytes for version in versions)

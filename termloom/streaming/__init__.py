@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored results current.
 
 Their results do not depend on batching, arrival order, repeated deliveries or restarts. No row is
-ever too late, so none of them sets a watermark; on a cluster, keep their state in RocksDB.
+ever too late, so none of them sets a watermark. Their state is in RocksDB, unless the session
+names another state store.
 """

@@ -38,6 +38,9 @@ class LivePostings(StreamJob):
     def result(self) -> DataFrame:
         return unpack_postings(self._counts.documents())
 
+    def _tables(self) -> list[PostingsStore]:
+        return [self._counts]
+
     def _absorb(self, batch: DataFrame, number: int) -> None:
         self._counts.merge(batch, number)
 
@@ -68,6 +71,9 @@ class LiveFrequencies(StreamJob):
         is_size = F.col("term") == EVERY_DOCUMENT
         return with_idf(frequencies.where(~is_size), frequencies.where(is_size).agg(F.sum("df").alias("n_docs")))
 
+    def _tables(self) -> list[IncrementalTable | PostingsStore]:
+        return [self._counts, self._frequencies]
+
     def _count_initial_corpus(self) -> None:
         if not self._frequencies.exists():
             self._frequencies.create(_net(_contributions(self._counts.documents(), 1)))

@@ -8,10 +8,22 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termloom.plans.maintenance import PostingsStore
 from termloom.session import defaults, is_local
 from termloom.sources.filesystem import PathLike, literal_path
 from termloom.sources.folders import ANY_FILE_AGE
 from termloom.sources.scratch import scratch_path, scratch_scope
+from termloom.sources.versions import IncrementalTable
+
+# State grows with the vocabulary and with the ids seen, so it is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+# A replayed batch starts from the state before the newest.
+STATES_FOR_REPLAY = 2
 
 
 class StreamJob(ABC):
@@ -47,20 +59,32 @@ class StreamJob(ABC):
         )
         # State partitions are never merged, and Spark's default of 200 is far too many for one machine.
         one_per_core = {"spark.sql.shuffle.partitions": self._spark.sparkContext.defaultParallelism}
-        with defaults(self._spark, one_per_core if is_local(self._spark) else {}):
+        with defaults(self._spark, STATE_SETTINGS | (one_per_core if is_local(self._spark) else {})):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""
-        # A file stream would otherwise look up each file of a backlog in a task of its own.
-        cores = self._spark.sparkContext.defaultParallelism
-        with defaults(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        settings = {
+            # A file stream would otherwise look up each file of a backlog in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self._spark.sparkContext.defaultParallelism,
+            # A stream with a Python source would otherwise end after one batch, even if that was only a replay.
+            "spark.sql.streaming.triggerAvailableNowWrapper.enabled": True,
+        }
+        with defaults(self._spark, settings):
             self.start(stream).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def expire(self) -> list[str]:
+        """Between runs, give up what compactions have replaced; see ``IncrementalTable.expire``."""
+        return [folder for table in self._tables() for folder in table.expire(STATES_FOR_REPLAY)]
+
+    @abstractmethod
+    def _tables(self) -> list[IncrementalTable | PostingsStore]:
+        """The tables that batches update."""
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return stream

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scores import SCORE_STEPS, score_steps
 from termloom.operators.bitmaps import count_matches, posting_bitmaps
-from termloom.operators.joins import Sized, materialize_sized, measure, prune_scan, skew_join
+from termloom.operators.joins import Sized, SkewedRows, materialize_sized, measure, prune_scan
 from termloom.operators.retrieval import distinct_queries, keyed_requests, top_matches
 from termloom.operators.scoring import Queries, score_by_query
 from termloom.operators.tokens import document_postings
@@ -18,6 +18,7 @@ from termloom.operators.word_lists import WordList, inline_if_short
 from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import clustered_by_term
 from termloom.sources.pinning import pin_settings
+from termloom.sources.scratch import materialize
 from termloom.sources.versions import IncrementalTable, VersionedTable
 from termloom.streaming.corpus import CHANGE_SCHEMA
 from termloom.streaming.job import StreamJob
@@ -27,7 +28,8 @@ class QueryAlerts(StreamJob):
     """Appends ``(change_id, query_id, doc_id, score)`` when a put scores high against a saved query.
 
     Every put is scored once, however often it is delivered. It is weighed with the fixed statistics
-    of a stored corpus, and terms unknown to that corpus are ignored.
+    of a stored corpus, and terms unknown to that corpus are ignored. The alerts of one root all
+    follow one rule: opening it with other queries or another threshold is an error.
     """
 
     input_schema = CHANGE_SCHEMA
@@ -46,11 +48,12 @@ class QueryAlerts(StreamJob):
         self._threshold = threshold
         self._stopwords = inline_if_short(stopwords)
         self._profile = profile
-        pin_settings(spark, root, stopwords=self._stopwords, profile=profile)
+        words = self._queries.frame.select("query_id", "term")
+        pin_settings(spark, root, queries=words, threshold=threshold, stopwords=self._stopwords, profile=profile)
         self._vocabulary_table = VersionedTable(spark, f"{root}/vocabulary")
         query_type = dict(self._queries.frame.dtypes)["query_id"]
         schema = f"change_id bigint, query_id {query_type}, doc_id string, score double"
-        self._alerts = IncrementalTable(spark, f"{root}/alerts", snapshot_every=None, schema=schema)
+        self._alerts = IncrementalTable(spark, f"{root}/alerts", schema=schema)
 
     def create(self, docs: DataFrame) -> None:
         """Store the statistics of the corpus. Call it before the first start."""
@@ -60,6 +63,9 @@ class QueryAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _tables(self) -> list[IncrementalTable]:
+        return [self._alerts]
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("action = 'put'").dropDuplicates(["change_id"])
 
@@ -83,7 +89,10 @@ class QueryAlerts(StreamJob):
 
 
 class RequestAnswers(StreamJob):
-    """Appends ``(request_id, n_matches, best_id, best_score)`` once for every search request."""
+    """Appends ``(request_id, n_matches, best_id, best_score)`` once for every search request.
+
+    What is found for a set of words is stored, so no later batch searches for the same words again.
+    """
 
     input_schema = "request_id bigint, query_text string"
 
@@ -100,20 +109,40 @@ class RequestAnswers(StreamJob):
     def result(self) -> DataFrame:
         return self._answers.read()
 
+    def _tables(self) -> list[IncrementalTable]:
+        return [self._answers, self._findings]
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return keyed_requests(stream.dropDuplicates(["request_id"]))
 
     def _absorb(self, batch: DataFrame, number: int) -> None:
         requests = self._settle(batch)
-        queries = materialize_sized(distinct_queries(requests), "queries")
+        asked = materialize_sized(requests.select("query_id", "words").distinct(), "asked")
+        ids = asked.narrowed(asked.frame.select("query_id"))
+        # Reading the findings from before this batch makes a replay search for the same words.
+        known = self._findings.read(number - 1, lambda rows: rows.join(ids.hinted, "query_id", "left_semi"))
+        known = materialize(known, "known")
+        fresh = self._findings.update(self._search(asked.frame.join(known, "query_id", "left_anti")), number)
+        answers = SkewedRows(requests, "query_id").look_up(measure(known.union(fresh)))
+        self._answers.update(answers.select("request_id", "n_matches", "best_id", "best_score"), number)
+
+    def _search(self, asked: DataFrame) -> DataFrame:
+        """``(query_id, n_matches, best_id, best_score)`` for each ``(query_id, words)`` row."""
+        queries = materialize_sized(distinct_queries(asked), "queries")
         index, bitmaps = (prune_scan(table.read(), queries, "term") for table in (self._index, self._bitmaps))
-        best = top_matches(index, queries, 1).withColumnsRenamed({"doc_id": "best_id", "score": "best_score"})
+        best = top_matches(index, queries, 1).selectExpr("query_id", "doc_id AS best_id", "score AS best_score")
         found = count_matches(bitmaps, queries).join(best, "query_id")
-        answers = skew_join(requests, found, "query_id", "left").fillna(0, ["n_matches"])
-        self._answers.update(answers.select("request_id", "n_matches", "best_id", "best_score"), number)
+        return asked.select("query_id").join(found, "query_id", "left").fillna(0, ["n_matches"])
 
     @cached_property
     def _answers(self) -> IncrementalTable:
+        return self._table_by("request_id bigint", "answers")
+
+    @cached_property
+    def _findings(self) -> IncrementalTable:
+        return self._table_by("query_id binary", "findings")
+
+    def _table_by(self, key: str, name: str) -> IncrementalTable:
         id_type = dict(self._index.read().dtypes)["doc_id"]
-        schema = f"request_id bigint, n_matches bigint, best_id {id_type}, best_score double"
-        return IncrementalTable(self._spark, f"{self._root}/answers", snapshot_every=None, schema=schema)
+        schema = f"{key}, n_matches bigint, best_id {id_type}, best_score double"
+        return IncrementalTable(self._spark, f"{self._root}/{name}", schema=schema)

@@ -37,6 +37,9 @@ class RunningTotals(StreamJob):
     def result(self) -> DataFrame:
         return self._table.read().drop("batch")
 
+    def _tables(self) -> list[IncrementalTable]:
+        return [self._table]
+
     def _absorb(self, batch: DataFrame, number: int) -> None:
         self._table.update(batch.withColumn("batch", F.lit(number).cast("long")), number)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from termloom.operators.changes import add_up
 from termloom.plans.maintenance import CorpusStore, IndexStore
-from termloom.sources import scratch
+from termloom.sources import filesystem, scratch
 from termloom.sources.scratch import materialize, materialize_with_totals, scratch_scope, shared_folder
-from termloom.sources.versions import IncrementalTable, VersionedTable
+from termloom.sources.versions import IncrementalTable, VersionedTable, VersionExpired
 from termloom.streaming.corpus import CHANGE_SCHEMA
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -65,7 +65,7 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
 
 def test_updates_count_once_and_survive_snapshots(spark, tmp_path):
     def table():
-        return IncrementalTable(spark, tmp_path, add_up(["key"], "n"), snapshot_every=2, schema="key string, n bigint")
+        return IncrementalTable(spark, tmp_path, add_up(["key"], "n"), compact_every=2, schema="key string, n bigint")
 
     assert table().read().count() == 0
     updates = {1: [("a", 1), ("b", 1)], 2: [("a", 2)], 3: [("b", -1)]}
@@ -78,6 +78,63 @@ def test_updates_count_once_and_survive_snapshots(spark, tmp_path):
         table().create(table().read())
 
 
+def folders_read(frame):
+    return {uri.rpartition("/")[0] for uri in frame.inputFiles()}
+
+
+def stored_folders(root):
+    return sorted(f"{folder.parent.name}/{int(folder.name[1:9])}" for folder in root.glob("*/v*"))
+
+
+def bytes_in(root):
+    return sum(path.stat().st_size for path in root.rglob("*.parquet"))
+
+
+def test_small_updates_are_compacted_without_rewriting_the_snapshot(spark, tmp_path):
+    table = IncrementalTable(spark, tmp_path, compact_every=2)
+    table.create(spark.range(100, 50_000))
+    for number in range(1, 8):
+        table.update(spark.range(number, number + 1, numPartitions=1))
+    assert len(folders_read(table.read())) == 4 and len(list(tmp_path.glob("snapshots/v*"))) == 1
+    for number in (3, 4, 7):
+        assert_same_rows(table.read(number).where("id < 100"), zip(range(1, number + 1)))
+    assert table.expire(1) == []
+    assert stored_folders(tmp_path) == ["snapshots/0", "updates/4", "updates/6", "updates/7"]
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    table = IncrementalTable(spark, tmp_path)
+    table.create(spark.range(1))
+    for number in range(1, 5):
+        table.update(spark.range(number, number + 1))
+    return table
+
+
+def test_a_stopped_expiry_harms_no_kept_version_and_can_be_run_again(history, tmp_path, monkeypatch):
+    remove = filesystem.Location.remove_if_own
+
+    def remove_and_stop(folder):
+        remove(folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem.Location, "remove_if_own", remove_and_stop)
+        history.expire(3, rewrite=True)
+    assert [history.read(number).count() for number in history.kept_numbers()] == [3, 4, 5]
+    assert history.expire(3, rewrite=True) == []
+    assert [history.read(number).count() for number in history.kept_numbers()] == [3, 4, 5]
+    assert stored_folders(tmp_path) == ["snapshots/2", "updates/3", "updates/4"]
+    with pytest.raises(VersionExpired):
+        history.read(1)
+
+
+def test_an_expiry_only_names_the_folders_of_earlier_runs(history, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    spare = [Path(urlparse(folder).path) for folder in history.expire(3, rewrite=True)]
+    assert sorted(int(folder.name[1:9]) for folder in spare) == [0, 1, 2] and all(map(Path.exists, spare))
+
+
 @pytest.fixture
 def docs(spark):
     rows = [("kept", day(90), "cat dog"), ("rewritten", day(90), "cat cat"), ("removed", day(0), "dog eel")]
@@ -107,6 +164,14 @@ def test_late_and_repeated_feeds_change_nothing(spark, tmp_path, docs, feed):
         assert_same_rows(CorpusStore(spark, tmp_path).read(), spark.createDataFrame(expected, docs.schema))
 
 
+def test_a_small_feed_writes_little(spark, tmp_path, feed):
+    corpus = CorpusStore(spark, tmp_path)
+    corpus.create(spark.range(50_000).selectExpr("string(id) AS doc_id", "now() AS modified_at", "uuid() AS text"))
+    before = bytes_in(tmp_path)
+    corpus.merge(feed)
+    assert before < bytes_in(tmp_path) < 1.01 * before and corpus.read().count() == 50_002
+
+
 def test_a_stopped_index_update_can_be_run_again(spark, tmp_path, docs, feed, monkeypatch):
     def stored_weights():
         return IndexStore(spark, tmp_path, None).read().select("doc_id", "term", "weight")
@@ -126,6 +191,8 @@ def test_a_stopped_index_update_can_be_run_again(spark, tmp_path, docs, feed, mo
     assert_same_rows(stored_weights(), fresh_weights({"kept": "cat dog", "rewritten": "cat cat", "removed": "dog eel"}))
 
     IndexStore(spark, tmp_path, None).update(feed)
+    assert IndexStore(spark, tmp_path, None).expire(1, rewrite=True) == []
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
     assert_same_rows(stored_weights(), fresh_weights({"kept": "cat dog", "rewritten": "fox dog", "added": None}))
 
 

@@ -11,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 from termloom import build_index
 from termloom.plans.maintenance import PostingsStore
 from termloom.queries import streams
-from termloom.session import SETTINGS, defaults
+from termloom.session import defaults
 from termloom.sources.folders import watch_text
 from termloom.streaming.corpus import LiveFrequencies
-from termloom.streaming.searching import RequestAnswers
-from termloom.streaming.totals import CommonWords, WordCounts
+from termloom.streaming.searching import QueryAlerts, RequestAnswers
+from termloom.streaming.totals import CommonWords, DailyRequestWords, WordCounts
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.sample_data import JANUARY
 
 
@@ -69,12 +69,72 @@ def test_totals_in_rocksdb_survive_a_replay(spark, tmp_path):
         return CommonWords(spark, tmp_path / "job")
 
     feed = tmp_path / "feed"
-    with defaults(spark, {key: value for key, value in SETTINGS.items() if "stateStore" in key}):
-        deliver(spark, job(), feed, [(True, "cat cat dog"), (False, "cat")])
-        crash_after_storing(job(), feed)
-        deliver(spark, job(), feed, [(False, "dog dog eel")])
-        job().catch_up(job().watch(feed))
+    deliver(spark, job(), feed, [(True, "cat cat dog"), (False, "cat")])
+    crash_after_storing(job(), feed)
+    deliver(spark, job(), feed, [(False, "dog dog eel")])
+    job().catch_up(job().watch(feed))
+    assert job().expire() == []
     assert_same_rows(job().result(), [("cat", 2, 1, 1), ("dog", 1, 2, 1)])
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+
+
+def test_a_session_may_choose_another_state_store(spark, tmp_path):
+    job = WordCounts(spark, tmp_path / "job")
+    deliver(spark, job, tmp_path / "feed", [("cat",)])
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with defaults(spark, {"spark.sql.streaming.stateStore.providerClass": on_heap}):
+        job.catch_up(job.watch(tmp_path / "feed"))
+    assert list(tmp_path.rglob("*.delta"))
+
+
+def test_specially_named_files_count_once_across_a_crash(spark, tmp_path):
+    def job():
+        counts = WordCounts(spark, tmp_path / "job")
+        counts.watch = lambda folder: watch_text(spark, folder)
+        return counts
+
+    (watched := tmp_path / "watched").mkdir()
+    for name in ("a.txt", "a.gz", "a._COPYING_"):
+        (watched / name).write_text("cat")
+    crash_after_storing(job(), watched)
+    (watched / "b._COPYING_").write_text("dog")
+    job().catch_up(watch_text(spark, watched))
+    assert_same_rows(job().result(), [("cat", 3), ("dog", 1)])
+
+
+def test_daily_words_survive_a_replay_a_repeat_and_a_late_request(spark, tmp_path):
+    def job():
+        return DailyRequestWords(spark, tmp_path / "job", ["the"])
+
+    feed, later = tmp_path / "feed", JANUARY + timedelta(days=6)
+    first = (1, JANUARY, JANUARY, "the cat cat")
+    deliver(spark, job(), feed, [first, (2, None, later, "dog")])
+    crash_after_storing(job(), feed)
+    deliver(spark, job(), feed, [first, (3, JANUARY, later, "cat")])
+    job().catch_up(job().watch(feed))
+    assert_same_rows(job().result(), [(JANUARY.date(), "cat", 2), (later.date(), "dog", 1)])
+
+
+def alerts(spark, root, word="cat", threshold=0.5):
+    return QueryAlerts(spark, root, spark.sql(f"SELECT 'q' AS query_id, '{word}' AS term"), threshold, None)
+
+
+def test_an_alert_is_raised_exactly_once(spark, tmp_path):
+    feed, root = tmp_path / "feed", tmp_path / "job"
+    job, first = alerts(spark, root), (1, "x", "put", JANUARY, "cat unknown")
+    job.create(spark.createDataFrame([("a", "cat"), ("b", "dog")], "doc_id string, text string"))
+    deliver(spark, job, feed, [first, (2, "y", "put", JANUARY, "dog")])
+    crash_after_storing(job, feed)
+    deliver(spark, job, feed, [first, (3, "x", "put", JANUARY, "cat dog")])
+    alerts(spark, root).catch_up(job.watch(feed))
+    assert_same_rows(job.result(), [(1, "q", "x", 1.0), (3, "q", "x", math.sqrt(0.5))])
+
+
+@pytest.mark.parametrize("change", [{"word": "dog"}, {"threshold": 0.6}], ids=["queries", "threshold"])
+def test_alerts_are_not_resumed_under_another_rule(spark, tmp_path, change):
+    alerts(spark, tmp_path)
+    with pytest.raises(ValueError, match="another value"):
+        alerts(spark, tmp_path, **change)
 
 
 def test_frequencies_survive_a_replay_and_a_late_change(spark, tmp_path):
@@ -108,6 +168,11 @@ def test_a_request_is_answered_exactly_once(spark, tmp_path):
     job().create(build_index(spark.createDataFrame([(7, "cat"), (8, "dog")], "doc_id bigint, text string")))
     deliver(spark, job(), feed, [(1, "dog cat"), (1, "dog cat"), (2, None)])
     crash_after_storing(job(), feed)
-    deliver(spark, job(), feed, [(1, "dog cat"), (3, "dog")])
-    job().catch_up(job().watch(feed))
-    assert_same_rows(job().result(), [(1, 2, 7, 1.0), (2, 0, None, None), (3, 1, 8, 1.0)])
+    deliver(spark, job(), feed, [(1, "dog cat"), (3, "dog"), (4, " cat\ndog cat"), (5, "")])
+    resumed, searched = job(), []
+    resumed._search = lambda asked: searched.append(sorted(rows_of(asked.select("words")))) or job()._search(asked)
+    resumed.catch_up(job().watch(feed))
+    replayed, later = searched
+    assert replayed == [([],), (["cat", "dog"],)] and later == [(["dog"],)]
+    expected = [(1, 2, 7, 1.0), (2, 0, None, None), (3, 1, 8, 1.0), (4, 2, 7, 1.0), (5, 0, None, None)]
+    assert_same_rows(job().result(), expected)
