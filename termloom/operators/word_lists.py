@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ MAX_INLINE_WORD_BYTES = 1_000
 
 
 def inline_if_short(words: WordList | None) -> list[str] | DataFrame:
-    """Turn a short list into plain strings, and leave a long one as a table to join with.
+    """Turn a short list into plain strings, and a long one into a table to join with.
 
     Plain strings become a constant set in the plan, which works inside array expressions and
     reaches Parquet scans as a filter.
@@ -26,7 +27,9 @@ def inline_if_short(words: WordList | None) -> list[str] | DataFrame:
     if isinstance(words, str):
         raise TypeError("a word list is a collection of words or a DataFrame, not a single string")
     if not isinstance(words, DataFrame):
-        return sorted(set(words or ()))
+        listed = sorted(set(words or ()))
+        is_short = len(listed) <= MAX_INLINE_WORDS
+        return listed if is_short else SparkSession.active().createDataFrame(pa.table({"term": listed}))
     terms = words.select("term").dropna()
     short_term = F.when(F.octet_length("term") <= MAX_INLINE_WORD_BYTES, F.col("term"))
     found = [row[0] for row in terms.select(short_term).take(MAX_INLINE_WORDS + 1)]

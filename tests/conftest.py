@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,5 +65,5 @@ def many_partitions(spark):
 
 @pytest.fixture
 def long_word_lists(monkeypatch):
-    """Treat every word list held in a table as too long to inline."""
+    """Treat every word list as too long to inline."""
     monkeypatch.setattr(word_lists, "MAX_INLINE_WORDS", 0)
