@@ -15,8 +15,9 @@ from termloom.operators.weights import document_count, document_frequency, tfidf
 from termloom.operators.word_lists import match_terms
 from termloom.plans.search import Corpus
 from termloom.queries import sql_parts as sql
-from termloom.queries.inputs import Inputs, report
-from termloom.sources.scratch import materialize, scratch_path
+from termloom.queries.inputs import Inputs, destination, report
+from termloom.sources.filesystem import PathLike
+from termloom.sources.scratch import materialize
 from termloom.sources.word_files import write_word_lines
 
 # A term is a stop-word candidate if at least one document in this many holds it.
@@ -96,11 +97,11 @@ SELECT *, df / (SELECT sum(df) FROM counts) AS posting_share, term IN ({sql.STOP
 FROM counts WHERE df * {CANDIDATE_ONE_IN} >= (SELECT count(*) FROM corpus_files)"""
 
 
-def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_word_candidates(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Find terms so widespread that they hardly affect a ranking, and write the new ones as a stop list."""
-    data = Inputs(spark, data_dir)
+    data, output = Inputs(spark, data_dir), destination(spark, output, "proposed-stop-words")
     candidates = profiling.widespread_terms(data.postings(), data.catalogue.count(), CANDIDATE_ONE_IN, data.stopwords)
-    write_word_lines(candidates.where("NOT listed"), scratch_path(spark, "proposed-stop-words"))
+    write_word_lines(candidates.where("NOT listed"), output)
     return candidates
 
 
@@ -128,9 +129,10 @@ def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     n_docs, postings = data.catalogue.count(), materialize(data.postings(), "postings")
     candidates = profiling.widespread_terms(postings, n_docs, CANDIDATE_ONE_IN, data.stopwords)
     longer_list = data.table("stop_words").select("term").union(candidates.select("term"))
+    trial = Corpus.of_documents(data.corpus).weigh("split", longer_list, read_once=True)
     before, after = (
         top_with_match_count(score_by_query(weighted, data.saved_queries), HITS_COMPARED)
-        for weighted in (tfidf(postings, n_docs), Corpus.of_documents(data.corpus).weigh("split", longer_list))
+        for weighted in (tfidf(postings, n_docs, read_once=True), trial)
     )
     return report(ranking_agreement(before, after, data.query_ids), "*")
 

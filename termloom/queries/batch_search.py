@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import expansion, results, retrieval
+from termloom.operators import expansion, phrases, results, retrieval
 from termloom.operators.inverted_lists import prune_index
 from termloom.operators.joins import Sized, prune_scan
 from termloom.operators.ranking import rank_documents, top_documents
 from termloom.operators.scoring import relevance_by_query, score_all_terms, score_by_query
-from termloom.operators.weights import document_count, normalize
+from termloom.operators.weights import document_count
 from termloom.plans.maintenance import PostingsStore
 from termloom.queries import sql_parts as sql
-from termloom.queries.inputs import Inputs, report
+from termloom.queries.inputs import Inputs, destination, report
+from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import load_index, save_index
 from termloom.sources.scratch import scratch_path, store
 
@@ -28,18 +29,18 @@ SELECT query_file, rank, file_name, score, count(*) OVER (PARTITION BY query_fil
 FROM {sql.SAVED_RANKINGS} QUALIFY rank <= {HITS_PER_QUERY}"""
 
 
-def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_batch(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Save the index once, answer every saved query from it, and store the best hits as a table."""
-    data = Inputs(spark, data_dir)
-    scores = _scores_from_saved(normalize(data.weighted()).select("doc_id", "term", "weight"), data.saved_queries)
+    data, output = Inputs(spark, data_dir), destination(spark, output, "hits")
+    scores = _scores_from_saved(data.index().select("doc_id", "term", "weight"), data.saved_queries)
     hits = results.top_with_match_count(scores, HITS_PER_QUERY)
-    return store(report(hits, "query_file", "rank", "file_name", "score", "n_matches"), scratch_path(spark, "hits"))
+    return store(report(hits, "query_file", "rank", "file_name", "score", "n_matches"), output)
 
 
 def search_pruned_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the saved queries from a smaller index, at a bounded loss of score per matched word."""
     data = Inputs(spark, data_dir)
-    index = prune_index(normalize(data.weighted()), PRUNING_TOLERANCE)
+    index = prune_index(data.index(), PRUNING_TOLERANCE)
     return _hits(_best(_scores_from_saved(index, data.saved_queries)))
 
 
@@ -103,9 +104,9 @@ def ranking_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     counts = PostingsStore(spark, scratch_path(spark, "counts"), data.stopwords)
     counts.create(data.corpus)
-    before = _best(score_by_query(counts.weigh(), data.saved_queries))
+    before = _best(score_by_query(counts.weigh(read_once=True), data.saved_queries))
     counts.merge(data.table("file_changes"))
-    after = _best(score_by_query(counts.weigh(), data.saved_queries))
+    after = _best(score_by_query(counts.weigh(read_once=True), data.saved_queries))
     return report(results.rank_changes(before, after), "*")
 
 
@@ -202,6 +203,41 @@ def search_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(similar, "example_file", "rank", "file_name", "score", example_id="example_file")
 
 
+PHRASE_MATCHES_SQL = f"""
+WITH placed AS MATERIALIZED {sql.placed_terms("corpus_files", "file_name")},
+asked AS {sql.placed_terms("(SELECT DISTINCT query_text, query_text AS text FROM search_requests)", "query_text")},
+phrases AS (SELECT DISTINCT list(term ORDER BY position) AS terms FROM asked GROUP BY query_text HAVING count(*) > 1),
+slots AS (
+    SELECT array_to_string(terms, ' ') AS phrase, len(terms) AS n_slots, len(list_distinct(terms)) AS n_terms,
+           unnest(terms) AS term, unnest(range(len(terms))) AS slot FROM phrases),
+uses AS MATERIALIZED (
+    SELECT * FROM slots JOIN placed USING (term)
+    QUALIFY count(DISTINCT term) OVER (PARTITION BY phrase, file_name) = n_terms),
+runs AS (
+    SELECT phrase, file_name, count(*) AS occurrences
+    FROM (SELECT phrase, file_name, position - slot FROM uses GROUP BY ALL HAVING count(*) = max(n_slots))
+    GROUP BY ALL),
+nearest AS (
+    SELECT phrase, file_name, opening.n_terms, opening.position AS span_start, later.term, min(later.position) AS reach
+    FROM uses AS opening JOIN uses AS later USING (phrase, file_name)
+    WHERE later.position >= opening.position GROUP BY ALL),
+spans AS (
+    SELECT phrase, file_name, span_start, max(reach) - span_start + 1 AS span
+    FROM nearest GROUP BY phrase, file_name, span_start HAVING count(*) = max(n_terms))
+SELECT phrase, file_name, coalesce(occurrences, 0) AS occurrences, span, span_start
+FROM spans LEFT JOIN runs USING (phrase, file_name)
+QUALIFY row_number() OVER (PARTITION BY phrase, file_name ORDER BY span, span_start) = 1"""
+
+
+def search_phrases(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
+    """Store an index of term positions, and find in it where each request's words stand in sequence or close by."""
+    data, path = Inputs(spark, data_dir), destination(spark, output, "positions")
+    save_index(phrases.position_index(data.corpus, "split", data.stopwords), path)
+    requests = data.table("search_requests").withColumnRenamed("query_text", "text")
+    asked = phrases.distinct_phrases(requests, "split", data.stopwords)
+    return report(phrases.match_phrases(load_index(spark, path), asked), "*")
+
+
 def _scores_from_saved(index: DataFrame, queries: Sized) -> DataFrame:
     """Save an index, load it again and score from that alone."""
     path = scratch_path(index.sparkSession, "index")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.profiling import check_files
-from termloom.queries.inputs import Inputs, report
+from termloom.queries.inputs import Inputs, destination, report
 from termloom.sources import folders
-from termloom.sources.scratch import materialize, scratch_path, store
+from termloom.sources.filesystem import PathLike
+from termloom.sources.scratch import materialize, store
 
 
-def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Load the upload folder into a table with one row per document."""
     docs = folders.read_corpus(spark, Inputs(spark, data_dir).inbox_folder())
-    return store(report(docs, "file_name", "text"), scratch_path(spark, "documents"))
+    return store(report(docs, "file_name", "text"), destination(spark, output, "documents"))
 
 
 def read_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,9 @@ def read_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(folders.read_text(spark, Inputs(spark, data_dir).inbox_folder()), "file_name", "line", text="line")
 
 
-def corpus_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_folder_check(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Give every uploaded file a status, and store those that need attention as a report."""
-    data = Inputs(spark, data_dir)
+    data, output = Inputs(spark, data_dir), destination(spark, output, "flagged-files")
     checked = materialize(check_files(data.table("inbox_files", spread=True), "split", data.stopwords), "checked")
-    store(checked.where("status <> 'ok'"), scratch_path(spark, "flagged-files"))
+    store(checked.where("status <> 'ok'"), output)
     return checked

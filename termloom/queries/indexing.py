@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators import weights
 from termloom.operators.inverted_lists import serving_lists, top_terms
 from termloom.plans.combining import save_counts, weigh_together
-from termloom.plans.maintenance import CorpusStore, IndexStore
+from termloom.plans.maintenance import CorpusStore, IndexStore, PostingsStore
 from termloom.plans.search import Corpus
 from termloom.queries import sql_parts as sql
-from termloom.queries.inputs import Inputs, report
+from termloom.queries.inputs import Inputs, destination, report
+from termloom.sources.filesystem import PathLike
 from termloom.sources.index_files import load_index, save_index
 from termloom.sources.scratch import scratch_path, store
 
 KEYWORDS_PER_FILE = 10
 FILES_PER_TERM = 20
+# A new version of the index is stored at each of these moments, and a last one when the feed ends.
+WEEK_ENDS = tuple(datetime(2025, 1, day, tzinfo=timezone.utc) for day in (8, 15, 22))
+KEPT_VERSIONS = 3
 
 DOCUMENT_COUNT_SQL = "SELECT count(*) AS n_docs FROM corpus_files"
 
@@ -56,13 +64,13 @@ INDEX_SQL = f"SELECT file_name, term, weight FROM {sql.INDEX}"
 
 def normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-length weights of every document, for use without a stored index."""
-    return report(weights.normalize(Inputs(spark, data_dir).weighted()), "file_name", "term", "weight")
+    return report(Inputs(spark, data_dir).index(), "file_name", "term", "weight")
 
 
-def index_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_roundtrip(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Build the index, save it, and return it as a later session would load it."""
-    path = scratch_path(spark, "index")
-    save_index(weights.normalize(Inputs(spark, data_dir).weighted()).select("doc_id", "term", "weight"), path)
+    path = destination(spark, output, "index")
+    save_index(Inputs(spark, data_dir).index().select("doc_id", "term", "weight"), path)
     return report(load_index(spark, path), "file_name", "term", "weight")
 
 
@@ -94,7 +102,7 @@ WHERE rank <= {KEYWORDS_PER_FILE}"""
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every document by its heaviest terms."""
-    index = weights.normalize(Inputs(spark, data_dir).weighted())
+    index = Inputs(spark, data_dir).index()
     return report(top_terms(index, KEYWORDS_PER_FILE), "file_name", "rank", "term", "weight")
 
 
@@ -104,19 +112,20 @@ SELECT term, count(*) AS df, max(weight) AS max_weight,
 FROM {sql.INDEX} GROUP BY term"""
 
 
-def term_top_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_top_files(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Export each term with its heaviest documents, so that one-word searches become a key lookup."""
+    output = destination(spark, output, "serving-lists")
     lists = serving_lists(Inputs(spark, data_dir).stored_index(), FILES_PER_TERM)
-    return store(lists.withColumnRenamed("doc_ids", "file_names"), scratch_path(spark, "serving-lists"))
+    return store(lists.withColumnRenamed("doc_ids", "file_names"), output)
 
 
 MERGED_CORPUS_SQL = f"SELECT file_name, collection, modified_at, text FROM {sql.CHANGED_CORPUS}"
 
 
-def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_merge(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Store the corpus and merge the change feed into it."""
     data = Inputs(spark, data_dir)
-    corpus = CorpusStore(spark, scratch_path(spark, "corpus"))
+    corpus = CorpusStore(spark, destination(spark, output, "corpus"))
     corpus.create(data.table("corpus_files"))
     corpus.merge(data.table("file_changes"))
     return report(corpus.read(), "file_name", "collection", "modified_at", "text")
@@ -125,10 +134,34 @@ def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 UPDATED_INDEX_SQL = f"SELECT file_name, term, tf, weight FROM {sql.index_of(sql.CHANGED_CORPUS)}"
 
 
-def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_upsert(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Store an index of the corpus, then update it from the change feed alone."""
     data = Inputs(spark, data_dir)
-    index = IndexStore(spark, scratch_path(spark, "index"), data.stopwords)
+    index = IndexStore(spark, destination(spark, output, "index"), data.stopwords)
     index.create(data.corpus)
     index.update(data.table("file_changes"))
     return report(index.read(), "file_name", "term", "tf", "weight")
+
+
+def _version_norms_sql(version: int) -> str:
+    is_last = version > len(WEEK_ENDS)
+    corpus = sql.changed_corpus("true" if is_last else f"epoch(logged_at) < {WEEK_ENDS[version - 1].timestamp()}")
+    return f"""
+SELECT {version} AS version, file_name, count(term) AS n_terms, coalesce(max(norm), 0) AS norm
+FROM {corpus} LEFT JOIN {sql.index_of(corpus)} USING (file_name) GROUP BY file_name"""
+
+
+KEPT_NORMS_SQL = " UNION ALL ".join(map(_version_norms_sql, range(len(WEEK_ENDS) + 2)[-KEPT_VERSIONS:]))
+
+
+def index_retention(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
+    """Store the term counts week by week, expire all but the latest versions, and measure the documents of those."""
+    data = Inputs(spark, data_dir)
+    counts = PostingsStore(spark, destination(spark, output, "counts"), data.stopwords)
+    counts.create(data.corpus)
+    week = sum((F.col("logged_at") >= end).cast("int") for end in WEEK_ENDS)
+    for number in range(len(WEEK_ENDS) + 1):
+        counts.merge(data.table("file_changes").where(week == number))
+    counts.expire(KEPT_VERSIONS, rewrite=True)
+    kept = (counts.norms(version).withColumn("version", F.lit(version)) for version in counts.kept_versions())
+    return report(reduce(DataFrame.union, kept), "version", "file_name", "n_terms", "norm")

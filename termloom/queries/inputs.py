@@ -12,6 +12,7 @@ from termloom.operators.joins import Sized, measure
 from termloom.operators.tokens import document_postings
 from termloom.operators.weights import normalize, tfidf
 from termloom.operators.word_lists import WordList, inline_if_short
+from termloom.sources.filesystem import Location, PathLike
 from termloom.sources.folders import write_files
 from termloom.sources.scratch import materialize, scratch_path
 from termloom.sources.tables import read_table
@@ -30,6 +31,11 @@ def report(rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
     return rows.withColumnsRenamed(REPORT_NAMES | renamed).select(*columns)
 
 
+def destination(spark: SparkSession, output: PathLike | None, label: str) -> str:
+    """Where a query writes: ``output``, which must be new, or else a path that ends with the application."""
+    return scratch_path(spark, label) if output is None else str(Location(spark, output).require_absent())
+
+
 class Inputs:
     """One data folder."""
 
@@ -93,12 +99,16 @@ class Inputs:
         return document_postings(self.corpus.select("doc_id", *carried, "text"), "split", self.stopwords)
 
     def weighted(self, *carried: str) -> DataFrame:
-        """``(doc_id, *carried, term, tf, df, tfidf)`` of the corpus."""
-        return tfidf(materialize(self.postings(*carried), "postings"), self.catalogue.count())
+        """``(doc_id, *carried, term, tf, df, tfidf)`` of the corpus, for a plan that reads them once."""
+        return tfidf(materialize(self.postings(*carried), "postings"), self.catalogue.count(), read_once=True)
+
+    def index(self) -> DataFrame:
+        """``(doc_id, term, tf, df, weight)`` of the corpus, not stored."""
+        return normalize(tfidf(materialize(self.postings(), "postings"), self.catalogue.count()))
 
     def stored_index(self, *extra: str) -> DataFrame:
         """``(doc_id, term, weight, *extra)`` of the corpus, as a table that can be read many times."""
-        return materialize(normalize(self.weighted()).select("doc_id", "term", "weight", *extra), "index")
+        return materialize(self.index().select("doc_id", "term", "weight", *extra), "index")
 
     def inbox_folder(self) -> str:
         """Restore the upload folder from its table, byte for byte, and return its path."""

@@ -10,17 +10,19 @@ from termloom.operators.tokens import tokenize, word_count
 from termloom.plans.common_words import run_common_words
 from termloom.plans.stages import stage_report
 from termloom.queries import sql_parts as sql
-from termloom.queries.inputs import LEFT_FOLDER, RIGHT_FOLDER, Inputs, report
+from termloom.queries.inputs import LEFT_FOLDER, RIGHT_FOLDER, Inputs, destination, report
 from termloom.sources import ranked_files
+from termloom.sources.filesystem import PathLike
+from termloom.sources.rankings import Ranking
 from termloom.sources.scratch import scratch_path
 
 RANKED_COMMON_WORDS_SQL = f"SELECT * FROM {sql.ranked(sql.COMMON_WORDS, 'common_count DESC, term')}"
 
 
-def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_words(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Write the words that the two inputs share to a ranked file, and return that ranking."""
     data = Inputs(spark, data_dir)
-    stages = run_common_words(spark, *_both_inputs(data), data.stopwords, scratch_path(spark, "common-words"))
+    stages = run_common_words(spark, *_both_inputs(data), data.stopwords, destination(spark, output, "common-words"))
     return stages["sorted"].rows
 
 
@@ -38,10 +40,11 @@ def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_terms(common_terms(spark, data_dir))
 
 
-def write_ranked_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ranked_tsv(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Export the common words as ordered part files, as suits a huge result, and return what they hold."""
-    path = scratch_path(spark, "common-words")
-    ranked_files.write_ranked_tsv(rank_terms(spark, data_dir), path, "common_count", "term", single_file=False)
+    path = destination(spark, output, "common-words")
+    ranked = Ranking.of(common_terms(spark, data_dir), ranking.most_common_first())
+    ranked_files.write_ranked_tsv(ranked, path, "common_count", "term", single_file=False)
     written = ranked_files.read_ranked_tsv(spark, path, "common_count", "term")
     return written.select("term", F.col("common_count").cast("long"))
 
@@ -64,13 +67,16 @@ FROM (VALUES ('count_input1', 1), ('count_input2', 1), ('common', 2), ('sorted',
 LEFT JOIN counts USING (stage) GROUP BY ALL"""
 
 
-def common_words_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the common-words job in two goes, pausing once the inputs are counted, and total each stage."""
+def common_words_restart(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
+    """Run the common-words job in two goes, pausing once the inputs are counted, and total each stage.
+
+    The ranking is written as a folder of ordered part files.
+    """
     data = Inputs(spark, data_dir)
-    arguments = (spark, *_both_inputs(data), data.stopwords, scratch_path(spark, "common-words"))
+    arguments = (spark, *_both_inputs(data), data.stopwords, destination(spark, output, "common-words"))
     work_dir = scratch_path(spark, "stages")
     run_common_words(*arguments, work_dir=work_dir, stop_after="count_input2")
-    stages = run_common_words(*arguments, work_dir=work_dir)
+    stages = run_common_words(*arguments, work_dir=work_dir, single_file=False)
     counts = {name: "occurrences" if name.startswith("count") else "common_count" for name in stages}
     return stage_report(stages, counts).withColumnRenamed("value_sum", "count_sum")
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.scores import best_first
 from termloom.operators import ranking, scoring, word_lists
-from termloom.operators.weights import document_count, normalize, tfidf
+from termloom.operators.weights import document_count, tfidf
 from termloom.plans import search as jobs
 from termloom.plans.stages import stage_report
 from termloom.queries import sql_parts as sql
-from termloom.queries.inputs import Inputs, report
+from termloom.queries.inputs import Inputs, destination, report
 from termloom.sources import ranked_files
+from termloom.sources.filesystem import PathLike
+from termloom.sources.rankings import Ranking
 from termloom.sources.scratch import materialize, scratch_path
 
 # The words that a search of the documents table uses unless it is given others.
@@ -25,10 +28,10 @@ DEFAULT_N = 10
 RANKING_SQL = f"SELECT * FROM {sql.ranked(sql.scores(sql.INDEX))}"
 
 
-def search(spark: SparkSession, data_dir: str) -> DataFrame:
+def search(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Rank the corpus against the main query, write a tab-separated file, and return the ranking."""
-    data = Inputs(spark, data_dir)
-    return _ranking(jobs.run_search(spark, data.corpus, data.stopwords, data.query, scratch_path(spark, "ranking")))
+    data, output = Inputs(spark, data_dir), destination(spark, output, "ranking")
+    return _ranking(jobs.run_search(spark, data.corpus, data.stopwords, data.query, output))
 
 
 _ASCII_SCORES = sql.scores(
@@ -37,17 +40,17 @@ _ASCII_SCORES = sql.scores(
 ASCII_RANKING_SQL = f"SELECT * FROM {sql.ranked(_ASCII_SCORES)}"
 
 
-def search_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_ascii(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """``search`` with ASCII splitting, space-separated word lists and ``(score,file)`` output lines."""
     data = Inputs(spark, data_dir)
-    stop_list, output = data.table("stop_words"), scratch_path(spark, "ranking")
+    stop_list, output = data.table("stop_words"), destination(spark, output, "ranking")
     return _ranking(jobs.run_search(spark, data.corpus, stop_list, data.query, output, dialect=jobs.ASCII))
 
 
-def search_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_folder(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Search from files to a file: the upload folder and two word-list files in, one ranking out."""
-    data = Inputs(spark, data_dir)
-    stop_file, query_file, output = (scratch_path(spark, label) for label in ("stop-words", "query", "ranking"))
+    data, output = Inputs(spark, data_dir), destination(spark, output, "ranking")
+    stop_file, query_file = scratch_path(spark, "stop-words"), scratch_path(spark, "query")
     ranked_files.write_lines(data.table("stop_words"), stop_file, F.col("term"), ["line_no"])
     ranked_files.write_lines(data.query, query_file, F.col("term"), ["line_no"])
     return _ranking(jobs.run_search(spark, data.inbox_folder(), stop_file, query_file, output))
@@ -97,14 +100,17 @@ UNION ALL SELECT 'score', 2, count(*), coalesce(sum(score), 0) FROM scores
 UNION ALL SELECT 'sorted', 2, count(*), coalesce(sum(score), 0) FROM scores"""
 
 
-def search_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the staged search in two goes, pausing once the terms are weighed, and total each stage."""
+def search_restart(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
+    """Run the staged search in two goes, pausing once the terms are weighed, and total each stage.
+
+    The ranking is written as a folder of ordered part files.
+    """
     data = Inputs(spark, data_dir)
-    output, work_dir = scratch_path(spark, "ranking"), scratch_path(spark, "stages")
+    output, work_dir = destination(spark, output, "ranking"), scratch_path(spark, "stages")
     arguments = (spark, data.corpus, data.stopwords, word_lists.inline_if_short(data.query), output, work_dir)
     jobs.run_search_in_stages(*arguments, stop_after="tfidf")
     values = {"tf": "tf", "tfidf": "tfidf", "weight": "weight", "score": "score", "sorted": "score"}
-    return stage_report(jobs.run_search_in_stages(*arguments), values)
+    return stage_report(jobs.run_search_in_stages(*arguments, single_file=False), values)
 
 
 _LONG_TEXT_WEIGHTS = sql.weights(sql.split_tokens(sql.LINES), "SELECT count(DISTINCT file_name) FROM text_lines")
@@ -130,7 +136,7 @@ SELECT collection, rank, file_name, score FROM {sql.ranked("scores", by="collect
 def search_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every collection as a corpus of its own, all in one run."""
     data, by = Inputs(spark, data_dir), ["collection"]
-    weighted = tfidf(materialize(data.postings(*by), "postings"), document_count(data.catalogue, by))
+    weighted = tfidf(materialize(data.postings(*by), "postings"), document_count(data.catalogue, by), read_once=True)
     ranked = ranking.rank_documents(scoring.score_documents(weighted, data.query, by), by)
     return report(ranked, "collection", "rank", "file_name", "score")
 
@@ -164,13 +170,13 @@ SCORES_SQL = f"SELECT * FROM {sql.scores(sql.INDEX)}"
 def relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matching document's score for the main query, unranked, for joining to other tables."""
     data = Inputs(spark, data_dir)
-    return report(scoring.relevance(normalize(data.weighted()), data.query), "file_name", "score")
+    return report(scoring.relevance(data.index(), data.query), "file_name", "score")
 
 
-def write_ranked_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ranked_tuples(spark: SparkSession, data_dir: str, output: PathLike | None = None) -> DataFrame:
     """Export the main query's ranking as ``(score,file)`` part files, and return what they hold."""
-    data, path = Inputs(spark, data_dir), scratch_path(spark, "ranking")
-    ranked = jobs.search(data.corpus, data.query, data.stopwords)
+    data, path = Inputs(spark, data_dir), destination(spark, output, "ranking")
+    ranked = Ranking.of(scoring.score_documents(data.weighted(), data.query), best_first())
     ranked_files.write_ranked_tuples(ranked, path, "score", "doc_id", single_file=False)
     written = ranked_files.read_ranked_tuples(spark, path, "score", "file_name")
     return written.select("file_name", F.col("score").cast("double"))
@@ -187,8 +193,8 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def scores(dialect: jobs.Dialect, name: str) -> DataFrame:
         stopwords, query = (dialect.word_list(spark, words) for words in (data.table("stop_words"), data.query))
-        weighted = jobs.Corpus.of_documents(data.corpus).weigh(dialect.profile, stopwords)
-        return scoring.score_documents(weighted, query).withColumnRenamed("score", name)
+        scored = jobs.Corpus.of_documents(data.corpus).scores(query, dialect.profile, stopwords)
+        return scored.withColumnRenamed("score", name)
 
     both = scores(jobs.UNICODE, "score_split").join(scores(jobs.ASCII, "score_ascii"), "doc_id", "full")
     return report(both, "file_name", "score_split", "score_ascii")

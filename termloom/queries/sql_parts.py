@@ -11,9 +11,13 @@ FILED_CORPUS = """(
            CAST(date_trunc('month', make_timestamp(epoch_us(modified_at))) AS DATE) AS month
     FROM corpus_files)"""
 LINES = "(SELECT file_name, folder, line_no, line AS text FROM text_lines)"
-CHANGED_CORPUS = """(
+
+
+def changed_corpus(applied: str = "true") -> str:
+    """The corpus after the changes for which the condition ``applied`` holds."""
+    return f"""(
     WITH winners AS (
-        SELECT * FROM file_changes WHERE action IN ('put', 'delete')
+        SELECT * FROM file_changes WHERE action IN ('put', 'delete') AND {applied}
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT file_name, collection, changed_at AS modified_at, text, change_id FROM winners WHERE action = 'put'
     UNION ALL
@@ -57,6 +61,20 @@ def split_tokens(source: str, stopwords: str = STOP_ENTRIES) -> str:
     return _pieces(chunks(source), stopwords, r"\p{P}")
 
 
+def placed_terms(source: str, key: str) -> str:
+    """``(key, term, position)``: the tokens of the ``split`` profile, numbered from 1 within each text."""
+    return rf"""(
+    WITH chunked AS (
+        SELECT {key}, unnest(parts) AS chunk, unnest(range(len(parts))) AS chunk_no
+        FROM (SELECT {key}, regexp_split_to_array(lower(text), '[ \t\n\r\f]') AS parts FROM {source})),
+    pieces AS (
+        SELECT {key}, chunk_no, unnest(parts) AS term, unnest(range(len(parts))) AS piece_no
+        FROM (SELECT *, regexp_split_to_array(chunk, '\p{{P}}') AS parts FROM chunked)
+        WHERE chunk NOT IN ({STOP_ENTRIES}))
+    SELECT {key}, term, row_number() OVER (PARTITION BY {key} ORDER BY chunk_no, piece_no) AS position
+    FROM pieces WHERE term <> '')"""
+
+
 def ascii_tokens(source: str) -> str:
     """The tokens of the ``split_ascii`` profile, with a space-separated stop list."""
     stopwords = spaced(STOP_ENTRIES)
@@ -110,6 +128,7 @@ def _pieces(chunked: str, stopwords: str, separators: str) -> str:
     WHERE term <> '')"""
 
 
+CHANGED_CORPUS = changed_corpus()
 TOKENS = split_tokens(FILED_CORPUS)
 VOCABULARY = f"(SELECT term, count(DISTINCT file_name) AS df FROM {TOKENS} GROUP BY term)"
 INDEX = index_of("corpus_files")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators.weights import normalize
 from termloom.queries import sql_parts as sql
 from termloom.queries.inputs import Inputs, report
 from termloom.sources.scratch import scratch_path
@@ -94,7 +93,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer arriving search requests from a stored index with their hit count and best document."""
     data = Inputs(spark, data_dir)
     job = RequestAnswers(spark, scratch_path(spark, "answers"))
-    job.create(normalize(data.weighted()))
+    job.create(data.index())
     replay_rows(job, data.table("search_requests"))
     return report(job.result(), "*", best_id="best_file")
 
