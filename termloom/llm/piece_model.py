@@ -12,8 +12,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from array import array
+from functools import cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -30,7 +30,7 @@ UNKNOWN_SURFACE = " \u2047 "
 # Spacing, compatibility characters and a private-use character show how a model normalizes and falls back.
 PROBE = "  The \uff21\ufb01  e\u0301\tend\n\U0010fffd 12 "
 
-CACHE_ENTRIES = 1 << 18
+CACHE_ENTRIES = 250_000
 MAX_CACHED_BYTES = 64
 # Neither byte occurs in UTF-8. While decoding, the first stands for a control piece and the second for both bytes.
 CONTROL_BYTE, STRAY_BYTE = b"\xff", b"\xfe"
@@ -64,6 +64,8 @@ class PieceModel:
                 surfaces.append(piece.encode())
         self._surfaces, self._opens_word = pa.array(surfaces, pa.binary()), np.array(opens_word)
         self._is_control = np.array([surface == CONTROL_BYTE for surface in surfaces])
+        self._known_segments: dict[bytes, bytes] = {}
+        self._known_pairs: dict[tuple[str, str], bool] = {}
 
     def __reduce__(self) -> tuple:
         return PieceModel, (self._serialized,)
@@ -99,10 +101,8 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
 
         segments = cut(data, cuts).dictionary_encode()
-        encoded = [
-            self._cached_ids(segment) if len(segment) <= MAX_CACHED_BYTES else self._packed_ids(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        distinct, known = segments.dictionary.to_numpy(zero_copy_only=False), self._known_segments.get
+        encoded = [known(segment) or self._packed_ids(segment) for segment in distinct]
         packed, packed_bounds = bytes_of(pa.array(encoded, pa.binary()).take(segments.indices))
         offsets = packed_bounds[np.searchsorted(cuts, bounds)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.view(np.int32))
@@ -130,7 +130,8 @@ class PieceModel:
         ids = []
         for piece in self._backtrack(segment.decode()):
             ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        packed = array("i", ids).tobytes()
+        return _remember(self._known_segments, segment, packed) if len(segment) <= MAX_CACHED_BYTES else packed
 
     def _backtrack(self, text: str) -> list[str]:
         """The pieces of a text. A character that is in no piece stands for itself."""
@@ -138,27 +139,24 @@ class PieceModel:
         # Matches come by ascending end, so at each start a longer one replaces a shorter.
         for last, piece in self._automaton.iter(text):
             longest[last + 1 - len(piece)] = piece
-        failed, can_follow = bytearray(len(text) // 8 + 1), self._can_follow
+        failed, can_follow, shorter = bytearray(len(text) // 8 + 1), self._can_follow, self._next_shorter.get
         pieces, position, piece = [""], 0, longest[0]
         while position < len(text):
             end = position + len(piece)
             if not piece:
                 failed[position >> 3] |= 1 << (position & 7)
                 position -= len(pieces[-1])
-                piece = self._next_shorter(pieces.pop())
+                piece = shorter(pieces.pop(), "")
             elif not failed[end >> 3] >> (end & 7) & 1 and can_follow(pieces[-1], piece):
                 pieces.append(piece)
                 position, piece = end, longest[end]
             else:
-                piece = self._next_shorter(piece)
+                piece = shorter(piece, "")
         return pieces[1:]
 
-    def _next_shorter(self, piece: str) -> str:
-        """The longest piece that this one begins with; after a single character, the empty string."""
-        piece = piece[:-1]
-        while len(piece) > 1 and piece not in self._ids:
-            piece = piece[:-1]
-        return piece
+    def _can_follow(self, *pair: str) -> bool:
+        known = self._known_pairs.get(pair)
+        return _remember(self._known_pairs, pair, self._merges_into(*pair)) if known is None else known
 
     def _merges_into(self, left: str, right: str) -> bool:
         """Whether merging, always the best and then leftmost pair first, makes just these pieces of their letters."""
@@ -173,12 +171,13 @@ class PieceModel:
         return parts == ([left, right] if left else [right])
 
     @cached_property
-    def _can_follow(self) -> Callable[[str, str], bool]:
-        return lru_cache(CACHE_ENTRIES)(self._merges_into)
-
-    @cached_property
-    def _cached_ids(self) -> Callable[[bytes], bytes]:
-        return lru_cache(CACHE_ENTRIES)(self._packed_ids)
+    def _next_shorter(self) -> dict[str, str]:
+        """For each piece of several characters, the longest other piece that it begins with, or its first character."""
+        return {
+            piece: next((piece[:end] for end in range(len(piece) - 1, 1, -1) if piece[:end] in self._ids), piece[0])
+            for piece in self._ids
+            if len(piece) > 1
+        }
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -198,6 +197,15 @@ class PieceModel:
         return separable.ravel()
 
 
+def _remember[Key, Value](memory: dict[Key, Value], key: Key, value: Value) -> Value:
+    """Store a result. A full memory forgets its later half, since what is frequent was mostly seen early."""
+    if len(memory) >= CACHE_ENTRIES:
+        for _ in range(CACHE_ENTRIES // 2):
+            memory.popitem()
+    memory[key] = value
+    return value
+
+
 def _repaired(content: bytes) -> str:
     runs = (run.decode(errors="surrogateescape") for run in content.split(CONTROL_BYTE))
     return ESCAPED_BYTE.sub("\ufffd", "".join(runs))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.words import owners_of
-from termloom.llm.workers import ship_library, slices
+from termloom.llm.workers import prepare_workers, slices
 from termloom.operators.joins import SkewedRows, materialize_sized
 from termloom.sources.scratch import materialize
 
@@ -86,7 +86,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     entries = reduce(DataFrame.unionByName, _in_small_buckets(_bucketed(keyed, "start"), max_distance))
     buckets = entries.groupBy("start", "bucket").agg(F.collect_list("fingerprint").alias("members"))
     shared = buckets.where(F.size("members") > 1).select("start", "members")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     return shared.mapInArrow(partial(_forests, ring=ring), "left bigint, right bigint")
 
 

@@ -18,19 +18,23 @@ from termloom.sources.filesystem import Location
 from termloom.sources.scratch import scratch_path
 
 # Working arrays take about twenty times a slice. A single larger value is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# A batch is held several times over, outside the heap and in the worker. Spark's default of 64 MiB suits numbers.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
 def map_values(spark: SparkSession, function: ArrayFunction, values: Column, returns: pa.DataType) -> Column:
     """The column of ``function``'s results, which are one per value."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(from_arrow_type(returns))
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+        # The worker lives on, and the next task may need its memory for something else than Arrow arrays.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into a filter, where it would run a second time.
     return in_slices.asNondeterministic()(values)
@@ -65,8 +69,15 @@ def as_texts(contents: pa.BinaryArray) -> pa.StringArray:
         return pa.array([content.decode(errors="replace") for content in contents.to_pylist()], pa.string())
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep the session's Arrow batches small unless its user has chosen their size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library where it is not installed. One that runs from an archive is there already."""
     package = Path(termloom.__file__).parent
     if not package.is_dir():
