@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.provenance import Source, pin_source
 from termloom.sources.filesystem import Location, PathLike
+from termloom.sources.scratch import scratch_scope
 from termloom.sources.versions import VersionedTable
 
 
@@ -36,9 +37,11 @@ def run_stages(
 ) -> dict[str, Stage]:
     """Store each stage in turn below ``work_dir``, unless an earlier run has finished it.
 
-    A half-written stage is done again, and a stage that fails raises. A work folder belongs to one
-    job on one set of inputs. ``sources`` says what input a stage reads, and a stage that was made
-    from another is refused; see ``pin_source``.
+    A half-written stage is done again, and a stage that fails raises. A stage's intermediate tables
+    are removed as soon as it is stored.
+
+    A work folder belongs to one job on one set of inputs. ``sources`` says what input a stage reads,
+    and a stage that was made from another is refused; see ``pin_source``.
     """
     if stop_after is not None and stop_after not in recipes:
         raise ValueError(f"no stage is called {stop_after!r}; the stages are {list(recipes)}")
@@ -55,8 +58,9 @@ def run_stages(
         if stored:
             stages[name] = Stage(table.read(stored), stored.number)
         else:
-            rows = recipe({earlier: stage.rows for earlier, stage in stages.items()})
-            stages[name] = Stage(table.write(rows, this_run), this_run)
+            with scratch_scope(spark):
+                rows = recipe({earlier: stage.rows for earlier, stage in stages.items()})
+                stages[name] = Stage(table.write(rows, this_run), this_run)
         if name == stop_after:
             break
     return stages
