@@ -130,7 +130,8 @@ class RequestAnswers(StreamJob):
         """``(query_id, n_matches, best_id, best_score)`` for each ``(query_id, words)`` row."""
         queries = materialize_sized(distinct_queries(asked), "queries")
         index, bitmaps = (prune_scan(table.read(), queries, "term") for table in (self._index, self._bitmaps))
-        best = top_matches(index, queries, 1).selectExpr("query_id", "doc_id AS best_id", "score AS best_score")
+        postings = materialize(SkewedRows(index, "term").join(queries, "left_semi"), "asked-postings")
+        best = top_matches(postings, queries, 1).selectExpr("query_id", "doc_id AS best_id", "score AS best_score")
         found = count_matches(bitmaps, queries).join(best, "query_id")
         return asked.select("query_id").join(found, "query_id", "left").fillna(0, ["n_matches"])
 

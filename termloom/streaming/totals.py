@@ -21,7 +21,10 @@ from termloom.streaming.job import StreamJob
 
 
 class RunningTotals(StreamJob):
-    """A streaming aggregation whose updated rows are upserted into a stored table by ``key``."""
+    """A streaming aggregation whose updated rows are upserted into a stored table by ``key``.
+
+    A stop list too long to inline is applied to those rows, where no word is hot any more.
+    """
 
     output_mode = "update"
     key: ClassVar[tuple[str, ...]]
@@ -29,8 +32,9 @@ class RunningTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: PathLike, stopwords: WordList | None = None):
         super().__init__(spark, root)
-        self._stopwords = inline_if_short(stopwords)
-        pin_settings(spark, root, stopwords=self._stopwords)
+        words = inline_if_short(stopwords)
+        pin_settings(spark, root, stopwords=words)
+        self._stopwords, self._long_stop_list = ([], words) if isinstance(words, DataFrame) else (words, None)
         merge = upsert(self.key, [F.desc("batch")])
         self._table = IncrementalTable(spark, f"{root}/totals", merge, schema=f"{self.stored_schema}, batch bigint")
 
@@ -41,6 +45,8 @@ class RunningTotals(StreamJob):
         return [self._table]
 
     def _absorb(self, batch: DataFrame, number: int) -> None:
+        if self._long_stop_list is not None:
+            batch = batch.join(self._long_stop_list, "term", "left_anti").select(batch.columns)
         self._table.update(batch.withColumn("batch", F.lit(number).cast("long")), number)
 
 
