@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from termloom.plans.common_words import run_common_words
-from termloom.plans.search import ASCII, UNICODE, run_indexing, run_lookup, run_search, run_search_in_stages
+from termloom.plans.search import ASCII, UNICODE, Corpus, run_indexing, run_lookup, run_search, run_search_in_stages
 from termloom.session import build_session
+from termloom.sources.folders import read_folder, read_text
+
+# Unpacked inputs reach a job as tables. A restart knows them by this name together with their files.
+UNPACKED = "unpacked files"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -26,21 +30,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _common_words(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"work_dir": args.work_dir, "single_file": args.single_file}
-    run_common_words(spark, args.input1, args.input2, args.stop_words, args.output, **options)
+    paths = (args.input1, args.input2)
+    inputs = [read_text(spark, path, decompress=True) for path in paths] if args.decompress else paths
+    options = {"work_dir": args.work_dir, "single_file": args.single_file, "input_id": UNPACKED}
+    run_common_words(spark, *inputs, args.stop_words, args.output, **options)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = (spark, args.folder, args.stop_words, args.query, args.output)
+    inputs = (spark, _corpus(spark, args), args.stop_words, args.query, args.output)
     options = {"dialect": args.dialect, "n": args.top, "single_file": args.single_file}
     if args.work_dir:
-        run_search_in_stages(*inputs, args.work_dir, **options)
+        run_search_in_stages(*inputs, args.work_dir, **options, input_id=UNPACKED)
     else:
         run_search(*inputs, **options)
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_indexing(spark, args.folder, args.stop_words, args.index, dialect=args.dialect)
+    run_indexing(spark, _corpus(spark, args), args.stop_words, args.index, dialect=args.dialect)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,6 +54,10 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     run_lookup(spark, args.index, args.query, args.output, **options)
 
 
+def _corpus(spark: SparkSession, args: argparse.Namespace) -> Corpus | str:
+    return Corpus(*read_folder(spark, args.folder, decompress=True)) if args.decompress else args.folder
+
+
 ARGUMENTS = {
     "input1": {"help": "a text file or a folder of them"},
     "input2": {"help": "a text file or a folder of them"},
@@ -59,6 +69,7 @@ ARGUMENTS = {
     "--top": {"type": int, "metavar": "N", "help": "write only the N best documents"},
     "--work-dir": {"metavar": "FOLDER", "help": "keep each stage here, and reuse those that an earlier run finished"},
     "--parts": {"dest": "single_file", "action": "store_false", "help": "write a folder of ordered part files"},
+    "--decompress": {"action": "store_true", "help": "unpack texts that end in .gz, .bz2, .zst or the like"},
     "--ascii": {
         "dest": "dialect",
         "action": "store_const",
@@ -72,17 +83,17 @@ JOBS = {
     "common-words": (
         _common_words,
         "rank the words that two inputs share",
-        ("input1", "input2", "output", "--stop-words", "--work-dir", "--parts"),
+        ("input1", "input2", "output", "--stop-words", "--work-dir", "--parts", "--decompress"),
     ),
     "search": (
         _search,
         "rank a folder's documents against a query",
-        ("folder", "output", "--stop-words", "--query", "--top", "--ascii", "--work-dir", "--parts"),
+        ("folder", "output", "--stop-words", "--query", "--top", "--ascii", "--work-dir", "--parts", "--decompress"),
     ),
     "index": (
         _index,
         "store a folder's TF-IDF index for many searches",
-        ("folder", "index", "--stop-words", "--ascii"),
+        ("folder", "index", "--stop-words", "--ascii", "--decompress"),
     ),
     "lookup": (
         _lookup,

@@ -1,5 +1,6 @@
 """The file-to-file jobs, through the library and the command line, and their restarts."""
 
+import gzip
 import os
 
 import pyarrow.parquet as pq
@@ -69,6 +70,14 @@ def test_a_work_folder_lets_the_command_line_write_again_without_the_corpus(spar
     assert "".join(part.read_text() for part in parts) == (here / "out.tsv").read_text() != ""
 
 
+def test_packed_texts_from_the_command_line(spark, here):
+    (here / "docs" / "e.gz").write_bytes(gzip.compress(b"apple"))
+    options = ("--stop-words", here / "stop.txt", "--query", here / "query.txt", "--work-dir", here / "work")
+    for output in ("first.tsv", "resumed.tsv"):
+        assert command("search", here / "docs", here / output, *options, "--decompress", "--top", 1) == 0
+        assert (here / output).read_text() == "1.0\te.gz\n"
+
+
 def test_index_once_and_look_up(spark, here):
     assert command("index", here / "docs", here / "index", "--stop-words", here / "stop.txt") == 0
     assert command("lookup", here / "index", here / "out.tsv", "--query", here / "query.txt") == 0
