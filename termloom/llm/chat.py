@@ -56,13 +56,16 @@ class ChatTemplate:
     loss_roles: Collection[str] = ("assistant",)
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS, in_order: bool = False
+) -> DataFrame:
     """``(conv_id, part, formatted, spans, rewritten_at)`` from ``(conv_id, turn, role, text)`` rows.
 
     A conversation has a row for every ``part_turns`` turns, numbered from 0. ``spans`` has for each
     turn its ``role``, its ``start`` and ``end`` in ``formatted`` in code points, the same for its
     own text, and whether that text is ``in_loss``. A text that the template leaves out or shows
-    twice has no span and is not in the loss.
+    twice has no span and is not in the loss. With ``in_order``, the finished parts of a long
+    conversation are brought to one task, where they follow each other.
 
     ``rewritten_at`` is null if the template only ever appended. Otherwise it is the place in the
     conversation, from 0, of the first turn that changed earlier output, or that opens a part and
@@ -76,10 +79,20 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     if part_turns < CONTEXT_TURNS or part_turns % 2:
         raise ValueError(f"a part needs an even number of turns, at least {CONTEXT_TURNS}")
     spoken = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
-    parts = _in_parts(turns, part_turns).groupBy("conversation", "part").agg(spoken)
     format_parts = partial(_format_parts, template=template, part_turns=part_turns)
     result = map_values(turns.sparkSession, format_parts, F.struct("part", "turns"), FORMATTED_TYPE)
-    return parts.select("conversation.conv_id", "part", result.alias("result")).select("conv_id", "part", "result.*")
+
+    def formatted(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy("conversation", "part").agg(spoken).withColumn("result", result)
+        return parts.select("conversation.conv_id", "part", "result.*")
+
+    short, long = _in_parts(turns, part_turns)
+    if long is None:
+        return formatted(short)
+    cut = formatted(long)
+    if in_order:
+        cut = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return formatted(short).union(cut)
 
 
 def format_part(template: ChatTemplate, turns: Sequence[Turn], n_context: int = 0, first_place: int = 0) -> tuple:
@@ -109,8 +122,11 @@ def format_part(template: ChatTemplate, turns: Sequence[Turn], n_context: int =
     return output[skipped:], spans, rewritten_at
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """``(conversation, part, *TURN_ORDER)``. The last turns of a part come again as the next one's context."""
+def _in_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """``(conversation, part, *TURN_ORDER)`` of the conversations of one part, and of any longer ones.
+
+    The last turns of a part come again as the next one's context.
+    """
     texts = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     is_unnumbered = F.col("turn").isNull().alias("is_unnumbered")
     rows = turns.select(F.struct("conv_id").alias("conversation"), is_unnumbered, "turn", *texts)
@@ -119,11 +135,11 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     sized = SkewedRows(rows, "conversation", long_ones.frame).look_up(long_ones, "left")
     whole = sized.where("n_rows IS NULL").select(*rows.columns, F.lit(0).cast("long").alias("part"))
     if not long_ones.n_rows:
-        return whole
+        return whole, None
     ranked = with_rank(sized.where("n_rows IS NOT NULL"), TURN_ORDER, ["conversation"])
     last_needing = f"least(rank + {CONTEXT_TURNS}, n_rows)"
     parts = F.expr(f"sequence((rank - 1) div {part_turns}, ({last_needing} - 1) div {part_turns})")
-    return whole.union(ranked.select(*rows.columns, F.explode(parts).alias("part")))
+    return whole, ranked.select(*rows.columns, F.explode(parts).alias("part"))
 
 
 def _format_parts(parts: pa.StructArray, template: ChatTemplate, part_turns: int) -> pa.StructArray:

@@ -177,8 +177,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest is sequential, so a conversation's parts pass through one task in order. It holds only a slice of them.
     """
-    parts = format_chats(turns).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return parts.mapInArrow(_digest_conversations, from_arrow_schema(CHAT_DIGEST_SCHEMA))
+    return format_chats(turns, in_order=True).mapInArrow(_digest_conversations, from_arrow_schema(CHAT_DIGEST_SCHEMA))
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
