@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from termloom.llm.words import owners_of
 from termloom.llm.workers import prepare_workers, slices
 from termloom.operators.joins import SkewedRows, materialize_sized
+from termloom.session import n_shuffle_tasks
 from termloom.sources.scratch import materialize
 
 BITS = 64
 MAX_SUPPORTED_DISTANCE = 10
 # The most fingerprints that are compared with each other. Splitting can always reach 2 ** distance.
 MAX_BUCKET = 1 << MAX_SUPPORTED_DISTANCE
+# Eight bytes of fingerprint become dozens of bucket entries, so tasks are sized by those and not by what they read.
+ENTRIES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"the distance must be from 0 to {MAX_SUPPORTED_DISTANCE} bits, not {max_distance}")
     ring = Ring(max_distance)
     keys = F.expr(f"array({', '.join(f'struct({start}Y AS start, {bits}L AS bits)' for start, bits in ring.keys())})")
-    keyed = materialize(fingerprints.distinct(), "distinct-fingerprints").select("fingerprint", F.inline(keys))
+    distinct = materialize_sized(fingerprints.distinct(), "distinct-fingerprints")
+    n_tasks = max(n_shuffle_tasks(fingerprints.sparkSession), distinct.n_rows * len(ring.keys()) // ENTRIES_PER_TASK)
+    keyed = distinct.frame.repartition(n_tasks, "fingerprint").select("fingerprint", F.inline(keys))
     entries = reduce(DataFrame.unionByName, _in_small_buckets(_bucketed(keyed, "start"), max_distance))
     buckets = entries.groupBy("start", "bucket").agg(F.collect_list("fingerprint").alias("members"))
     shared = buckets.where(F.size("members") > 1).select("start", "members")
