@@ -1,46 +1,31 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
-The containment of an item in a document is the share of the item's distinct word shingles that
-the document holds. Resemblance would miss a short item in a long document, so the two sides are
-sketched differently, and as in Zhu et al. (2016) each size partition has parameters of its own:
-
-- Items are partitioned by their number of shingles. A partition's MinHash sketches hold an item's
-  smallest hashes, a few more than a document may lack of the partition's largest item.
-- A document is sketched to the same depth: all its hashes up to the largest in the partition's
-  sketches. So its sketch grows with it, and it skips partitions whose items are too large for it.
-
-A contained item therefore always shares a known number of its sketch's hashes with the document,
-and none is missed. Candidates are verified by comparing the words of all shared shingles.
-
-The corpus is never shuffled. A benchmark too large to broadcast is searched a block at a time.
+The benchmark's index (see ``containment``) goes to the documents, which are never shuffled. A
+benchmark too large for that is cut into blocks. Their sketches alone are far smaller, so those of
+many blocks screen the corpus in one pass, and only the documents that have a candidate are then
+searched block by block.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.llm.containment import ContainmentIndex, Sketches, have_candidates
 from termloom.llm.keepers import apply_verdicts, row_key
-from termloom.llm.words import GOLDEN_GAMMA, lists_of, mix, unicode_words, word_hashes
 from termloom.llm.workers import as_texts, map_texts
 from termloom.operators.joins import Sized, broadcast_limit, materialize_sized, measure
 from termloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-# The sketch hashes that a contained item is sure to share, so that one common phrase makes no candidate.
-SURE_HITS = 2
 # The most memory that indexing takes per byte of benchmark text, reached with one-letter words.
 INDEX_BYTES_PER_BYTE = 32
-SIEVE_SLOTS_PER_HASH = 16
 
 
 def find_contamination(
@@ -48,6 +33,7 @@ def find_contamination(
 ) -> DataFrame:
     """``(doc_id, item_id, containment)`` for each item of ``(item_id, text)`` that a row of ``(doc_id, text)`` holds.
 
+    ``containment`` is the exact share of the item's distinct shingles that are in the document.
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing do not
     matter. Texts are searched whole. A null or empty text, or one shorter than a shingle, matches
     nothing on either side. Ids are only passed on and may be null or repeated: a repeated document
@@ -68,105 +54,6 @@ def drop_contaminated(
     return _Search(benchmark, shingle_words, min_containment).clean_rows(docs)
 
 
-class Shingles:
-    """The word shingles of some texts. Text ``i`` has the places from ``bounds[i]`` up to ``bounds[i + 1]``."""
-
-    def __init__(self, texts: pa.StringArray, width: int):
-        words = unicode_words(texts)
-        singles, owners = word_hashes(words.values), words.owners
-        n_windows = max(0, len(singles) - width + 1)
-        self._words, self._width = words.values, width
-        self._first_words = np.flatnonzero(owners[:n_windows] == owners[width - 1 :])
-        rolled = reduce(lambda total, skip: total * GOLDEN_GAMMA + singles[skip:][:n_windows], range(width), 0)
-        self.hashes = mix(rolled[self._first_words])
-        self.bounds = np.searchsorted(self._first_words, words.bounds)
-
-    def hashes_of(self, text: int) -> np.ndarray:
-        return self.hashes[self.bounds[text] : self.bounds[text + 1]]
-
-    def spelled_out(self, text: int, wanted: np.ndarray | None = None) -> set[tuple[bytes, ...]]:
-        """The words of a text's distinct shingles, or of those whose hash is ``wanted``."""
-        firsts = self._first_words[self.bounds[text] : self.bounds[text + 1]]
-        if wanted is not None:
-            firsts = firsts[np.isin(self.hashes_of(text), wanted)]
-        words = self._words.take((firsts[:, None] + np.arange(self._width)).ravel())
-        return set(map(tuple, words.to_numpy(zero_copy_only=False).reshape(-1, self._width).tolist()))
-
-
-@dataclass(frozen=True)
-class SizePartition:
-    """The sketches of items of similar size, as ascending ``hashes`` beside their ``items``."""
-
-    hashes: np.ndarray
-    items: np.ndarray
-    # Whether any sketch hash has these low bits. It spares most hashes of a document the binary search.
-    sieve: np.ndarray
-    smallest_container: int
-
-    @classmethod
-    def of(cls, sketches: dict[int, np.ndarray], smallest_container: int) -> SizePartition:
-        hashes = np.concatenate(list(sketches.values()))
-        items = np.repeat(list(sketches), [len(sketch) for sketch in sketches.values()])
-        sieve = np.zeros(1 << (SIEVE_SLOTS_PER_HASH * len(hashes)).bit_length(), bool)
-        sieve[hashes & (len(sieve) - 1)] = True
-        order = np.argsort(hashes)
-        return cls(hashes[order], items[order], sieve, smallest_container)
-
-    def hits(self, docs: Shingles) -> Iterator[tuple[int, Counter[int]]]:
-        """The documents whose sketches meet any here, each with the number of hashes that it shares by item."""
-        places = np.flatnonzero(docs.hashes <= self.hashes[-1])
-        places = places[self.sieve[docs.hashes[places] & (len(self.sieve) - 1)]]
-        places = places[self.hashes[np.searchsorted(self.hashes, docs.hashes[places])] == docs.hashes[places]]
-        bounds = np.searchsorted(places, docs.bounds)
-        for doc in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(docs.bounds) >= self.smallest_container)).tolist():
-            shared, counts = np.unique(docs.hashes[places[bounds[doc] : bounds[doc + 1]]]), Counter()
-            for first, end in zip(self.hashes.searchsorted(shared), self.hashes.searchsorted(shared, "right")):
-                counts.update(self.items[first:end].tolist())
-            yield doc, counts
-
-
-class ContainmentIndex:
-    """Benchmark items, sketched and partitioned by size in powers of two."""
-
-    def __init__(self, ids: pa.Array, texts: pa.StringArray, width: int, min_containment: float):
-        self._ids, self._width, self._min_containment = ids, width, min_containment
-        self._items = Shingles(texts, width)
-        distinct = [np.unique(self._items.hashes_of(item)) for item in range(len(texts))]
-        sizes = np.array([len(hashes) for hashes in distinct], np.int64)
-        needed = np.ceil(np.round(min_containment * sizes, 9)).astype(np.int64).clip(min=1)
-        may_lack, size_classes = sizes - needed, np.frexp(sizes)[1]
-
-        self._partitions, self._min_hits = [], np.zeros_like(sizes)
-        for size_class in np.unique(size_classes[sizes > 0]):
-            members = np.flatnonzero(size_classes == size_class)
-            depth = may_lack[members].max() + SURE_HITS
-            self._min_hits[members] = np.minimum(depth, sizes[members]) - may_lack[members]
-            sketches = {item: distinct[item][:depth] for item in members.tolist()}
-            self._partitions.append(SizePartition.of(sketches, needed[members].min()))
-
-    @property
-    def match_type(self) -> pa.StructType:
-        return pa.struct({"item_id": self._ids.type, "containment": pa.float64()})
-
-    def search(self, texts: pa.StringArray) -> pa.ListArray:
-        """For each text, the items that it contains."""
-        docs = Shingles(texts, self._width)
-        pairs = np.array(sorted(self._candidates(docs)), np.int64).reshape(-1, 2)
-        shares = np.array([self._containment(docs, doc, item) for doc, item in pairs], np.float64)
-        contained = shares >= self._min_containment
-        found = [self._ids.take(pairs[contained, 1]), pa.array(shares[contained])]
-        return lists_of(pa.StructArray.from_arrays(found, type=self.match_type), pairs[contained, 0], len(texts))
-
-    def _candidates(self, docs: Shingles) -> Iterator[tuple[int, int]]:
-        for partition in self._partitions:
-            for doc, counts in partition.hits(docs):
-                yield from ((doc, item) for item, n_hits in counts.items() if n_hits >= self._min_hits[item])
-
-    def _containment(self, docs: Shingles, doc: int, item: int) -> float:
-        wanted = self._items.spelled_out(item)
-        return len(wanted & docs.spelled_out(doc, self._items.hashes_of(item))) / len(wanted)
-
-
 class _Search:
     """A benchmark cut into blocks whose indexes are each small enough to broadcast."""
 
@@ -178,23 +65,44 @@ class _Search:
         self._blocks = list(self._halved(materialize_sized(items.distinct(), "benchmark")))
 
     def matches(self, docs: DataFrame) -> DataFrame:
-        """``(row_key, item_id, containment)``. A block's index is given up before the next one is made."""
+        """``(row_key, item_id, containment)``. Of several indexes, each is given up before the next one is made."""
+        if len(self._blocks) == 1:
+            return self._matches_in(docs, self._shared_index(self._blocks[0]))
         found = []
-        for block in self._blocks:
-            index = self._index(block)
-            matches = docs.select(row_key(), self._items_in_text(index).alias("items"))
-            matches = matches.select("row_key", F.inline("items"))
-            if block is not self._blocks[-1]:
-                matches = materialize(matches, "benchmark-matches")
+        for blocks, sketches in self._screens():
+            suspects = self._suspects(docs, sketches)
+            for index in map(self._shared_index, blocks):
+                found.append(materialize(self._matches_in(suspects, index), "benchmark-matches"))
                 index.destroy()
-            found.append(matches)
         return reduce(DataFrame.union, found)
 
     def clean_rows(self, docs: DataFrame) -> DataFrame:
         if len(self._blocks) == 1:
-            return docs.where(F.size(self._items_in_text(self._index(self._blocks[0]))) == 0)
+            return docs.where(F.size(self._items_in_text(self._shared_index(self._blocks[0]))) == 0)
         return apply_verdicts(docs, self.matches(docs).withColumn("kept", F.lit(False)))
 
+    def _screens(self) -> Iterator[tuple[list[DataFrame], list[Sketches]]]:
+        """As many blocks at a time as have sketches that can be broadcast together."""
+        blocks, sketches = [], []
+        for block in self._blocks:
+            own = self._index(block).sketches
+            if blocks and sum(part.n_bytes for part in (*sketches, own)) > broadcast_limit(self._spark):
+                yield blocks, sketches
+                blocks, sketches = [], []
+            blocks.append(block)
+            sketches.append(own)
+        yield blocks, sketches
+
+    def _suspects(self, docs: DataFrame, sketches: list[Sketches]) -> DataFrame:
+        shared, width = self._spark.sparkContext.broadcast(sketches), self._width
+        suspected = map_texts(self._spark, lambda texts: have_candidates(texts, shared.value, width), pa.bool_())
+        suspects = materialize(docs.select("doc_id", "text").where(suspected), "benchmark-suspects")
+        shared.destroy()
+        return suspects
+
+    def _matches_in(self, docs: DataFrame, index: Broadcast[ContainmentIndex]) -> DataFrame:
+        return docs.select(row_key(), self._items_in_text(index).alias("items")).select("row_key", F.inline("items"))
+
     def _halved(self, items: Sized, depth: int = 0) -> Iterator[DataFrame]:
         if items.n_rows <= 1 or items.n_bytes * INDEX_BYTES_PER_BYTE <= broadcast_limit(self._spark):
             yield items.frame
@@ -203,10 +111,12 @@ class _Search:
         for half in (in_first_half, ~in_first_half):
             yield from self._halved(measure(items.frame.where(half)), depth + 1)
 
-    def _index(self, block: DataFrame) -> Broadcast[ContainmentIndex]:
+    def _index(self, block: DataFrame) -> ContainmentIndex:
         ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
-        index = ContainmentIndex(ids, as_texts(texts), self._width, self._min_containment)
-        return self._spark.sparkContext.broadcast(index)
+        return ContainmentIndex(ids, as_texts(texts), self._width, self._min_containment)
+
+    def _shared_index(self, block: DataFrame) -> Broadcast[ContainmentIndex]:
+        return self._spark.sparkContext.broadcast(self._index(block))
 
     def _items_in_text(self, index: Broadcast[ContainmentIndex]) -> Column:
         return map_texts(self._spark, lambda texts: index.value.search(texts), pa.list_(index.value.match_type))

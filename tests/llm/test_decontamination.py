@@ -5,8 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termloom.llm import queries
-from termloom.llm.decontamination import ContainmentIndex, drop_contaminated, find_contamination
+from termloom.llm import decontamination, queries
+from termloom.llm.containment import ContainmentIndex
+from termloom.llm.decontamination import drop_contaminated, find_contamination
+from termloom.operators.joins import BROADCAST_SETTING
+from termloom.session import defaults
 from tests.comparing import assert_same_rows
 from tests.llm.samples import frame, prose, stored_rows, with_clashing_columns, without_clashing_columns
 
@@ -63,6 +66,18 @@ def test_short_items_in_long_documents_among_odd_rows(spark, request, in_blocks)
     assert_same_rows(without_clashing_columns(drop_contaminated(docs, benchmark), "items", "item_id"), CLEAN + CLEAN)
 
 
+@pytest.mark.parametrize(("limit", "n_passes"), [(20_000, 1), (4_500, 2)])
+def test_the_blocks_of_a_large_benchmark_share_their_passes_over_the_corpus(spark, monkeypatch, limit, n_passes):
+    items = [(number, prose(number, 500)) for number in range(4)]
+    docs = [(number, f"{prose(-1, 20)} {text}") for number, text in items] + [(9, prose(9, 900))]
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda *call: stored.append(call[1]) or materialize(*call))
+    with defaults(spark, {BROADCAST_SETTING: limit}):
+        found = find_contamination(frame(spark, docs), frame(spark, items, ITEM_SCHEMA))
+    assert_same_rows(found, [(number, number, 1.0) for number, _ in items])
+    assert stored.count("benchmark-suspects") == n_passes < stored.count("benchmark-matches")
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, ITEMS, ITEM_SCHEMA)).count() == 0
     assert_same_rows(drop_contaminated(frame(spark, LEAKING), frame(spark, [], ITEM_SCHEMA)), LEAKING)
