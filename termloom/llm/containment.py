@@ -15,13 +15,14 @@ and none is missed. Candidates are verified by comparing the words of all shared
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from termloom.llm.words import GOLDEN_GAMMA, lists_of, mix, unicode_words, word_hashes
 
@@ -46,13 +47,13 @@ class Shingles:
     def hashes_of(self, text: int) -> np.ndarray:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
-    def spelled_out(self, text: int, wanted: np.ndarray | None = None) -> set[tuple[bytes, ...]]:
+    def spelled_out(self, text: int, wanted: np.ndarray | None = None) -> set[bytes]:
         """The words of a text's distinct shingles, or of those whose hash is ``wanted``."""
         firsts = self._first_words[self.bounds[text] : self.bounds[text + 1]]
         if wanted is not None:
             firsts = firsts[np.isin(self.hashes_of(text), wanted)]
-        words = self._words.take((firsts[:, None] + np.arange(self._width)).ravel())
-        return set(map(tuple, words.to_numpy(zero_copy_only=False).reshape(-1, self._width).tolist()))
+        words = (self._words.take(firsts + skip) for skip in range(self._width))
+        return set(pc.binary_join_element_wise(*words, b" ").unique().to_pylist())
 
 
 @dataclass(frozen=True)
@@ -74,18 +75,17 @@ class SizePartition:
         order = np.argsort(hashes)
         return cls(hashes[order], items[order], np.packbits(sieve, bitorder="little"), smallest_container)
 
-    def hits(self, docs: Shingles) -> Iterator[tuple[int, Counter[int]]]:
-        """The documents whose sketches meet any here, each with the number of hashes that it shares by item."""
+    def hits(self, docs: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(doc, items, counts)``: the sketches that a document's meets, and in how many hashes."""
         places = np.flatnonzero(docs.hashes <= self.hashes[-1])
         slots = docs.hashes[places] & (8 * len(self.sieve) - 1)
         places = places[self.sieve[slots >> 3] >> (slots & 7) & 1 == 1]
         places = places[self.hashes[np.searchsorted(self.hashes, docs.hashes[places])] == docs.hashes[places]]
         bounds = np.searchsorted(places, docs.bounds)
         for doc in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(docs.bounds) >= self.smallest_container)).tolist():
-            shared, counts = np.unique(docs.hashes[places[bounds[doc] : bounds[doc + 1]]]), Counter()
-            for first, end in zip(self.hashes.searchsorted(shared), self.hashes.searchsorted(shared, "right")):
-                counts.update(self.items[first:end].tolist())
-            yield doc, counts
+            shared = np.unique(docs.hashes[places[bounds[doc] : bounds[doc + 1]]])
+            ranges = zip(self.hashes.searchsorted(shared), self.hashes.searchsorted(shared, "right"))
+            yield doc, *np.unique(np.concatenate([self.items[first:end] for first, end in ranges]), return_counts=True)
 
 
 class Sketches:
@@ -110,17 +110,19 @@ class Sketches:
         arrays = (array for part in self._partitions for array in (part.hashes, part.items, part.sieve))
         return self._min_hits.nbytes + sum(array.nbytes for array in arrays)
 
-    def candidates(self, docs: Shingles) -> Iterator[tuple[int, int]]:
-        """``(doc, item)`` numbers that include every pair in which the item is contained."""
+    def candidates(self, docs: Shingles) -> dict[int, list[int]]:
+        """The items that a document may contain, for the documents that have any. No contained item is missing."""
+        found = defaultdict(list)
         for partition in self._partitions:
-            for doc, counts in partition.hits(docs):
-                yield from ((doc, item) for item, n_hits in counts.items() if n_hits >= self._min_hits[item])
+            for doc, items, counts in partition.hits(docs):
+                found[doc] += items[counts >= self._min_hits[items]].tolist()
+        return {doc: items for doc, items in sorted(found.items()) if items}
 
 
 def have_candidates(texts: pa.StringArray, sketches: Sequence[Sketches], width: int) -> pa.BooleanArray:
     """Whether each text may contain any of the sketched items."""
     docs, suspected = Shingles(texts, width), np.zeros(len(texts), bool)
-    suspected[[doc for block in sketches for doc, _ in block.candidates(docs)]] = True
+    suspected[[doc for block in sketches for doc in block.candidates(docs)]] = True
     return pa.array(suspected)
 
 
@@ -139,12 +141,15 @@ class ContainmentIndex:
     def search(self, texts: pa.StringArray) -> pa.ListArray:
         """For each text, the items that it contains."""
         docs = Shingles(texts, self._width)
-        pairs = np.array(sorted(self.sketches.candidates(docs)), np.int64).reshape(-1, 2)
-        shares = np.array([self._containment(docs, doc, item) for doc, item in pairs], np.float64)
-        contained = shares >= self._min_containment
-        found = [self._ids.take(pairs[contained, 1]), pa.array(shares[contained])]
-        return lists_of(pa.StructArray.from_arrays(found, type=self.match_type), pairs[contained, 0], len(texts))
-
-    def _containment(self, docs: Shingles, doc: int, item: int) -> float:
-        wanted = self._items.spelled_out(item)
-        return len(wanted & docs.spelled_out(doc, self._items.hashes_of(item))) / len(wanted)
+        matches = np.fromiter(self._verified(docs), [("doc", np.int64), ("item", np.int64), ("share", np.float64)])
+        found = [self._ids.take(matches["item"]), pa.array(matches["share"])]
+        return lists_of(pa.StructArray.from_arrays(found, type=self.match_type), matches["doc"], len(texts))
+
+    def _verified(self, docs: Shingles) -> Iterator[tuple[int, int, float]]:
+        """``(doc, item, containment)``. A document is gone through once, however many candidates it has."""
+        for doc, items in self.sketches.candidates(docs).items():
+            held = docs.spelled_out(doc, np.concatenate([self._items.hashes_of(item) for item in items]))
+            for item in items:
+                wanted = self._items.spelled_out(item)
+                if (share := len(wanted & held) / len(wanted)) >= self._min_containment:
+                    yield doc, item, share
