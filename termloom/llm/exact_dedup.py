@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.keepers import Keep, apply_verdicts, elect_keepers, row_key, store_numbered, with_keepers
+from termloom.llm.sieves import sieved_look_up
 from termloom.operators.joins import Sized, SkewedRows, materialize_sized
 from termloom.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def _verdicts(docs: DataFrame, normalize: Normalizer | None, keep: Keep) -> Data
 
 
 def _with_hash_in(contents: DataFrame, groups: Sized) -> DataFrame:
-    return SkewedRows(contents, "hash", groups.frame).look_up(groups, "left_semi")
+    return sieved_look_up(contents, ["hash"], groups, "left_semi", groups.frame)
 
 
 def _with_variants(rows: DataFrame, colliding: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.llm.sieves import sieved_look_up
 from termloom.operators.joins import Sized, SkewedRows, materialize_sized
 from termloom.operators.ranking import top_per_group
 from termloom.sources.scratch import materialize
@@ -59,7 +60,7 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     fates = verdicts.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("one_stays"))
     fates = materialize_sized(fates.where("n_rows > 1 OR NOT one_stays"), "fates")
     packed = docs.select(row_key(), F.struct("*").alias("row"))
-    judged = SkewedRows(packed, "row_key", fates.frame).look_up(fates, "left")
+    judged = sieved_look_up(packed, ["row_key"], fates, "left", fates.frame)
     survivors = judged.where("one_stays IS NULL").select("row")
     if not fates.frame.where("one_stays").isEmpty():
         firsts = top_per_group(judged.where("one_stays"), ["row_key"], [F.col("row").cast("string")], 1)

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.expressions import ascii_lower
+from termloom.llm.sieves import sieved_look_up
 from termloom.operators.joins import Sized, SkewedRows, materialize_sized
 from termloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 SHORT_HASH_DIGITS = 8
+PLACE = ["host", "path"]
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -33,23 +35,34 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     its own however often it is repeated, and either table may be empty.
     """
     added = ["host", "path", "rule", "verdict"]
-    return _judged(pages.drop(*added), rules, default).select("row.*", *added)
+    located = _located(pages.drop(*added))
+    winners = materialize_sized(_winning_rules(located.select(PLACE), _hashed_rules(rules)), "url-verdicts")
+    judged = sieved_look_up(located, PLACE, winners, "left")
+    return judged.fillna(_checked(default), ["verdict"]).select("row.*", *added)
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The rows that ``judge_urls`` allows, with all their columns unchanged."""
-    return _judged(pages, rules, default).where(F.col("verdict") == ALLOW).select("row.*")
+    """The rows that ``judge_urls`` allows, with all their columns unchanged.
+
+    Only the places that depart from ``default`` are joined back, so most rows are never shuffled.
+    """
+    located = _located(pages)
+    winners = _winning_rules(located.select(PLACE), _hashed_rules(rules))
+    exceptions = materialize_sized(winners.where(F.col("verdict") != _checked(default)).select(PLACE), "url-verdicts")
+    return sieved_look_up(located, PLACE, exceptions, "left_anti" if default == ALLOW else "left_semi").select("row.*")
 
 
-def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+def _checked(default: str) -> str:
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW!r} or {BLOCK!r}, not {default!r}")
+    return default
+
+
+def _located(pages: DataFrame) -> DataFrame:
+    """``(row, host, path)``, with all of a page's own columns packed into ``row``."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
     located = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
-    located = located.withColumn("host", ascii_lower(F.col("host")))
-    winners = _winning_rules(located.select("host", "path"), _hashed_rules(rules))
-    judged = SkewedRows(located, ["host", "path"]).look_up(winners, "left")
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    return located.withColumn("host", ascii_lower(F.col("host")))
 
 
 def _hashed_rules(rules: DataFrame) -> Sized:
