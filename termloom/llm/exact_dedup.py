@@ -61,8 +61,9 @@ def _with_hash_in(contents: DataFrame, groups: Sized) -> DataFrame:
 
 
 def _with_variants(rows: DataFrame, colliding: DataFrame) -> DataFrame:
-    """Add ``variant``, which numbers the different contents that share a hash and is null elsewhere."""
+    """Add ``variant``, which numbers the different contents that share a hash and is -1 elsewhere."""
     colliding = materialize(colliding.select("row_key", "content").distinct(), "colliding-rows")
     variants = store_numbered(colliding.select("content").distinct(), "variants")
     numbered = SkewedRows(colliding, "content").look_up(variants).select("row_key", F.col("serial").alias("variant"))
-    return materialize(SkewedRows(rows, "row_key").look_up(numbered, "left"), "content-variants")
+    told_apart = SkewedRows(rows, "row_key").look_up(numbered, "left").fillna(-1, ["variant"])
+    return materialize(told_apart, "content-variants")
