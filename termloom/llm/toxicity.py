@@ -94,7 +94,8 @@ class ToxicityModel:
         sentences = Sentences(texts)
         where, which = sentences.occurrences(self.features)
         evidence = np.bincount(where, self.weights[which], len(sentences.texts))
-        hazards = noisy_or.hazards(self.bias + evidence) * sentences.has_words
+        # The base rate stands for labels that no word explains. Counted here, it would condemn any long enough text.
+        hazards = noisy_or.hazards(self.bias + evidence) - noisy_or.hazards(self.bias)
         totals = np.bincount(sentences.docs, hazards, len(texts)).astype(np.float64)
         own_scores, scores = noisy_or.probabilities(hazards), noisy_or.probabilities(totals)
 
@@ -137,7 +138,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A sentence offends if its own score is 0.5 or more, or if it is the worst of a text whose score
     is. Each row is scored whole and on its own, so repeated rows stay repeated and no rows give no
-    rows. A null or empty text, or one without words, scores 0.
+    rows. A null or empty text scores 0, and so does one of any length without a telling word.
     """
     return with_fields(docs, map_texts(docs.sparkSession, model.score, SCORE_TYPE), SCORE_TYPE)
 
