@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.html_blocks import LANDMARKS, N_TRAITS, TRAIT, Block, read_blocks
-from termloom.llm.html_layouts import LAYOUT_WORDS, practice_page
+from termloom.llm.html_layouts import padded_vocabulary, practice_page
 from termloom.llm.lstm import Batch, BiLstm
 from termloom.llm.words import ascii_words, word_hashes
 from termloom.llm.workers import as_texts, map_texts
@@ -98,7 +98,8 @@ def train_labeller(htmls: Sequence[str], seed: int = 0) -> BlockLabeller:
 
     sources = [*declared, *[None] * PRACTICE_PAGES]
     rng.shuffle(sources)
-    examples = (example or practice_page(words or LAYOUT_WORDS, rng) for example in sources)
+    vocabulary = padded_vocabulary(words, rng)
+    examples = (example or practice_page(vocabulary, rng) for example in sources)
     batches = [partial(_unpacked, *_packed(batch)) for batch in batched(examples, PAGES_PER_STEP)]
     network = BiLstm(N_INPUTS, LAYER_WIDTH, numeric_rng)
     network.train(batches, TRAINING_STEPS, numeric_rng)

@@ -17,6 +17,7 @@ from termloom.llm.html_blocks import PART_WORDS, Block, read_blocks
 
 # It opens each text of the article until the page has been read back.
 MAIN_MARK = "\ue000"
+MIN_VOCABULARY = 2_000
 
 PART_TAGS = {
     "menu": "nav",
@@ -39,6 +40,12 @@ PART_PHRASES = {
 }
 
 
+def padded_vocabulary(words: Sequence[str], rng: random.Random) -> list[str]:
+    """Add random words to too few real ones, or the labeller would take every other word for a stock phrase."""
+    lengths = (rng.randint(1, 9) for _ in range(MIN_VOCABULARY - len(words)))
+    return [*words, *("".join(rng.choices(string.ascii_lowercase, k=length)) for length in lengths)]
+
+
 def practice_page(words: Sequence[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
     """The blocks of a new random page, and which of them are main text."""
     blocks = read_blocks(_Composer(words, rng).page())
