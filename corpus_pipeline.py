@@ -8,6 +8,9 @@ texts count whole, ids may be null or repeated, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.llm import queries
@@ -15,32 +18,50 @@ from termloom.llm.decontamination import drop_contaminated
 from termloom.llm.exact_dedup import drop_exact_copies
 from termloom.llm.simhash import drop_near_copies
 from termloom.llm.toxicity import drop_toxic
-from termloom.sources.filesystem import literal_path
-from termloom.sources.scratch import materialize
+from termloom.plans.stages import Recipe, run_stages
+from termloom.session import build_session
+from termloom.sources.filesystem import Location, PathLike, literal_path
+from termloom.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model learnt from the folder's labelled documents scores 0.7 or more. Empty texts stay."""
+    """Drop what the model learnt from the folder's labelled documents scores 0.7 or more.
+
+    Null and empty texts stay. Each row is judged on its own, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the largest id, of texts that differ only in the case of A to Z."""
+    """Keep one row, that with the largest id, of texts that differ only in the case of A to Z.
+
+    Null and empty texts are one group. A null id loses to any other, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs, **queries.COPY_SETTINGS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of texts whose 3-word SimHashes are connected by steps of 3 bits."""
+    """Keep one row, that with the smallest id, of texts whose 3-word SimHashes are connected by steps of 3 bits.
+
+    Texts without words are one group. A null id loses to any other, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold 80% or more of a benchmark item's 5-word shingles. Empty texts stay."""
+    """Drop the texts that hold 80% or more of a benchmark item's 5-word shingles.
+
+    Null, empty and shorter texts stay, and so does everything if the benchmark is empty. Repeated
+    rows all stay or all go.
+    """
     return drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, with digests of them and of their decoding. Other columns end here."""
+    """The SentencePiece ids of every row, with digests of them and of their decoding.
+
+    A null or empty text has no ids, and a repeated row is encoded each time. Other columns end here.
+    """
     return queries.encoded_with_digests(docs)
 
 
@@ -53,9 +74,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = spark.read.parquet(literal_path(f"{sf_dir}/documents.parquet"))
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: PathLike | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    By default the results go to the shared folder and end with the application. Given the same
+    ``work_dir`` again, a run goes on from the last finished stage, unless a table has changed.
+    """
+    documents = spark.read.parquet(literal_path(f"{sf_dir}/documents.parquet"))
+
+    def recipe(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Recipe:
+        return lambda done: stage(spark, [documents, *done.values()][-1], sf_dir)
+
+    recipes = {name: recipe(stage) for name, stage in STAGES}
+    tables = [documents, queries.table(spark, sf_dir, "labels"), queries.table(spark, sf_dir, "benchmark")]
+    sources = {STAGES[0][0]: tables} if work_dir else None
+    *_, last = run_stages(spark, work_dir or scratch_path(spark, "pipeline"), recipes, sources=sources).values()
+    return last.rows
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line and keep its result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and encode a table of documents.")
+    parser.add_argument("folder", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the encoded documents; it must not exist")
+    parser.add_argument("--work-dir", metavar="FOLDER", help="keep each stage here, and reuse those that are finished")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    output = Location(spark, args.output).require_absent()
+    run(spark, args.folder, args.work_dir).write.parquet(str(output))
+
+
+if __name__ == "__main__":
+    main()

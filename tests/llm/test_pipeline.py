@@ -7,6 +7,7 @@ from termloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.samples import frame, prose, with_clashing_columns, without_clashing_columns
 from tests.llm.test_toxicity import DOCS, LABELS
+from tests.test_lost_executors import lose_executors
 
 ITEM, ORIGINAL = prose("item", 30), prose("original", 100_000)
 CLEAN = [(1_001, "Copied ko"), (1_002, ORIGINAL), (1_005, ""), (None, prose("no id", 50)), (1_006, prose("twice", 50))]
@@ -28,19 +29,30 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, library_model):
+def test_each_stage_removes_its_own_cases_and_nothing_else_though_executors_are_lost(spark, folder, library_model):
     docs = with_clashing_columns(frame(spark, CLEAN + sum(PLANTED, [])), "token_ids")
     *filters, (_, encode) = corpus_pipeline.STAGES
     for done, (name, stage) in enumerate(filters, 1):
-        docs = materialize(stage(spark, docs, folder), name)
+        kept = stage(spark, docs, folder)
+        lose_executors(spark)
+        docs = materialize(kept, name)
         assert_same_rows(without_clashing_columns(docs, "token_ids"), CLEAN + sum(PLANTED[done:], []))
     encoded = encode(spark, docs, folder).select("doc_id", "token_ids")
     assert_same_rows(encoded, [(doc_id, library_model.encode(text)) for doc_id, text in CLEAN])
 
 
-def test_a_whole_run(spark, folder):
+def test_a_whole_run_goes_on_after_a_failed_stage(spark, folder, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("power cut")
+
+    stages, arguments = corpus_pipeline.STAGES, [folder, str(tmp_path / "tokens"), "--work-dir", str(tmp_path / "work")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], fail)])
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, fail) for name, _ in stages[:2]] + stages[2:])
+    corpus_pipeline.main(arguments)
     survivors = [doc_id for doc_id, toxic in LABELS if not toxic] + [doc_id for doc_id, _ in CLEAN]
-    assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id"), zip(survivors))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tokens")).select("doc_id"), zip(survivors))
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
