@@ -29,7 +29,8 @@ def prose(seed: object, n_words: int) -> str:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:

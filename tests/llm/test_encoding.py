@@ -12,7 +12,8 @@ from termloom.llm.encoding import decode, encode, encode_and_decode
 from tests.comparing import assert_same_rows
 from tests.llm.samples import frame, prose, stored_rows, with_clashing_columns
 
-ODD_TEXTS = [None, "", " ", "<s> <0x41> </s><unk>", "a\u2581b", "\x00\r\n\t", "😀𝔘\ufffd", "ab" * 30_000, prose(1, 200_000)]
+ODD_TEXTS = [None, "", " ", "<s> <0x41> </s><unk>", "a\u2581b", "\x00\r\n\t", "😀𝔘\ufffd"]
+ODD_TEXTS += ["ab" * 30_000, prose(1, 200_000)]
 
 
 def assert_as_library(texts, piece_model, library_model):

@@ -35,8 +35,8 @@ def plain_components(nodes, links):
 
 def close_pairs(prints, max_distance):
     keys, bits = list(prints), np.array([value % 2**64 for value in prints.values()], np.uint64)
-    pairs = np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= max_distance)
-    return [(keys[left], keys[right]) for left, right in pairs]
+    partners = (np.flatnonzero(np.bitwise_count(own ^ bits) <= max_distance) for own in bits)
+    return [(key, keys[other]) for key, others in zip(keys, partners) for other in others]
 
 
 @settings(deadline=None)
@@ -102,10 +102,11 @@ def test_no_rows(spark):
     assert find_near_copies(frame(spark, [])).count() == 0
 
 
-def test_the_query_agrees_with_all_pairs(spark, small_dir):
-    docs = stored_rows(small_dir, "documents", "doc_id", "text")
+def test_the_query_agrees_with_all_pairs(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs = stored_rows(folder, "documents", "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in docs}
     components = plain_components(prints, close_pairs(prints, 3))
     assert len(set(components.values())) < len(set(prints.values()))
-    found = queries.near_copies(spark, small_dir).select("doc_id", "fingerprint", "component_id")
+    found = queries.near_copies(spark, folder).select("doc_id", "fingerprint", "component_id")
     assert_same_rows(found, [(doc_id, f"{value:016x}", components[doc_id]) for doc_id, value in prints.items()])

@@ -50,7 +50,8 @@ def test_sentences_tile_their_texts():
 
 def test_slopes_agree_with_finite_differences():
     rng = np.random.default_rng(0)
-    bags = noisy_or.Bags(rng.random(6) < 0.5, *(rng.integers(0, high, n) for high, n in [(4, 6), (6, 30), (30, 50), (4, 50)]))
+    shapes = [(4, 6), (6, 30), (30, 50), (4, 50)]
+    bags = noisy_or.Bags(rng.random(6) < 0.5, *(rng.integers(0, high, size) for high, size in shapes))
     point, prices = np.array([0.5, 2.0, 0.1, 1.0, -3.0]), np.array([0.1, 0.2, 0.3, 0.4])
 
     def at(parameters):
