@@ -16,38 +16,45 @@ from termloom.operators.joins import Sized, SkewedRows, materialize_sized
 
 # One pass moves a star's centre to its first node, and only a second in the same order collapses it.
 PASSES_PER_ORDER = 2
+# The links shrink with every pass, and the number of files that hold them shrinks along.
+LINKS_PER_FILE = 500_000
 
 
 def component_labels(links: DataFrame) -> Sized:
     """``(node, label)`` for the ends of ``(left, right)`` links. Connected nodes get the same one of them as label."""
-    remaining = _stored_links(links)
-    renamings = [_first_neighbours(remaining.frame, seed=0)]
-    while (remaining := _contracted(remaining.frame, renamings[-1])).n_rows:
-        renamings.append(_first_neighbours(remaining.frame, seed=len(renamings) // PASSES_PER_ORDER))
+    remaining = materialize_sized(_distinct(links), "links")
+    renamings = [_first_neighbours(remaining, seed=0)]
+    while (remaining := _contracted(remaining, renamings[-1])).n_rows:
+        renamings.append(_first_neighbours(remaining, seed=len(renamings) // PASSES_PER_ORDER))
     return reduce(_followed_by, reversed(renamings))
 
 
-def _stored_links(links: DataFrame) -> Sized:
+def _distinct(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return materialize_sized(ordered.where(F.col("left") != F.col("right")).distinct(), "links")
+    return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> Sized:
+def _stored(rows: DataFrame, links: Sized, label: str) -> Sized:
+    return materialize_sized(rows.coalesce(links.n_rows // LINKS_PER_FILE + 1), label)
+
+
+def _first_neighbours(links: Sized, seed: int) -> Sized:
     """``(node, label, n_rows)``, where ``n_rows`` is the node's number of links."""
 
     def turn(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first = F.when(turn("left") <= turn("right"), F.col("left")).otherwise(F.col("right"))
-    ends = links.select(first.alias("first"), F.explode(F.array("left", "right")).alias("node"))
+    ends = links.frame.select(first.alias("first"), F.explode(F.array("left", "right")).alias("node"))
     labels = ends.groupBy("node").agg(F.min_by("first", turn("first")).alias("label"), F.count("*").alias("n_rows"))
-    return materialize_sized(labels, "labels")
+    return _stored(labels, links, "labels")
 
 
-def _contracted(links: DataFrame, labels: Sized) -> Sized:
+def _contracted(links: Sized, labels: Sized) -> Sized:
+    merged = links.frame
     for end in ("left", "right"):
-        links = _renamed(links, end, labels, labels.frame.withColumnRenamed("node", end))
-    return _stored_links(links)
+        merged = _renamed(merged, end, labels, labels.frame.withColumnRenamed("node", end))
+    return _stored(_distinct(merged), links, "links")
 
 
 def _followed_by(later: Sized, earlier: Sized) -> Sized:
