@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from termloom.functions.scores import best_first
 from termloom.operators.joins import Sized, materialize_sized, skew_join
 from termloom.operators.ranking import top_documents, top_per_group
 from termloom.operators.scoring import Queries, relevance_by_query
+from termloom.session import n_shuffle_tasks
+
+# A task adds up and sorts about this many pairs of a query word and a document that holds it.
+MATCHES_PER_TASK = 1_000_000
 
 
 def related_terms(index: DataFrame, queries: Queries, n: int) -> DataFrame:
@@ -37,7 +43,7 @@ def search_with_feedback(
     entries = materialize_sized(queries, "queries").frame.select("query_id", "term", F.lit(0).alias("added_as"))
     entries = materialize_sized(entries, "query-terms")
     for expansion in range(n_expansions):
-        best = top_documents(relevance_by_query(index, entries), n_feedback_docs, ["query_id"])
+        best = _best_documents(index, entries, n_feedback_docs)
         terms = skew_join(index, best.select("query_id", "doc_id"), "doc_id").groupBy("query_id", "term")
         added = _best_new_terms(terms.agg(F.sum("weight").alias("affinity")), entries, n_new_terms)
         added = added.select("query_id", "term", (F.col("rank") + expansion * n_new_terms).alias("added_as"))
@@ -45,8 +51,27 @@ def search_with_feedback(
 
     in_order = F.sort_array(F.collect_list(F.when(F.col("added_as") > 0, F.struct("added_as", "term"))))["term"]
     additions = entries.frame.groupBy("query_id").agg(in_order.alias("added_terms"))
-    hits = top_documents(relevance_by_query(index, entries).drop("n_matched"), n, ["query_id"])
-    return hits.join(additions, "query_id")
+    return _best_documents(index, entries, n).join(additions, "query_id")
+
+
+def _best_documents(index: DataFrame, queries: Sized, n: int) -> DataFrame:
+    return top_documents(_scores_in_place(index, queries), n, ["query_id"])
+
+
+def _scores_in_place(index: DataFrame, queries: Sized) -> DataFrame:
+    """``(query_id, doc_id, score)``, in as many tasks as the matches call for if the queries can be broadcast.
+
+    The asked postings are dealt by document before they meet the queries. A task then has whole scores,
+    and can cut them to its best before any is shuffled.
+    """
+    if not queries.fits:
+        return relevance_by_query(index, queries).drop("n_matched")
+    askers = queries.narrowed(queries.frame.groupBy("term").agg(F.count("*").alias("n_queries")))
+    asked = skew_join(index.select("doc_id", "term", "weight"), askers, "term")
+    n_matches = asked.agg(F.sum("n_queries")).first()[0] or 0
+    n_tasks = max(n_shuffle_tasks(index.sparkSession), math.ceil(n_matches / MATCHES_PER_TASK))
+    dealt = asked.drop("n_queries").repartition(n_tasks, "doc_id")
+    return relevance_by_query(dealt, queries).drop("n_matched")
 
 
 def _best_new_terms(candidates: DataFrame, queries: Sized, n: int) -> DataFrame:
