@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import vector_of
 from termloom.functions.scores import ratio_or_zero
 from termloom.learning.clustering import COSINE_STEPS
-from termloom.operators.joins import skew_join
-from termloom.operators.ranking import top_per_group
+from termloom.operators.blocks import Parts, RowBlocks
+from termloom.operators.joins import materialize_sized, skew_join
+from termloom.operators.matrix import SparseMatrix
+from termloom.operators.ranking import with_rank
 from termloom.sources.scratch import materialize
 
+# Documents are compared with this many topics at a time.
+TOPICS_PER_PASS = 32
+
 
 def train_centroids(index: DataFrame, labels: DataFrame) -> DataFrame:
     """``(topic, term, centroid_weight)``: each topic's mean document, scaled to unit length.
@@ -25,10 +32,25 @@ def train_centroids(index: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def predict_topics(index: DataFrame, centroids: DataFrame) -> DataFrame:
-    """``(doc_id, topic)``: the topic of highest cosine, for documents where any cosine is positive."""
-    cosine = F.rint(F.sum(F.col("weight") * F.col("centroid_weight")) * COSINE_STEPS).alias("cosine")
-    cosines = skew_join(index, centroids, "term").groupBy("doc_id", "topic").agg(cosine).where("cosine > 0")
-    return top_per_group(cosines, ["doc_id"], [F.desc("cosine"), "topic"], 1).select("doc_id", "topic")
+    """``(doc_id, topic)``: the topic of highest cosine, for documents where any cosine is positive.
+
+    The index should be stored. A document's cosines are compared in its block, and only the best leaves it.
+    """
+    matrix = SparseMatrix.of(index, "doc_id", "term", "weight")
+    topics = materialize_sized(with_rank(centroids.select("topic").distinct(), ["topic"]), "topics")
+    numbered = skew_join(centroids, topics, "topic")
+    term_ids = matrix.columns.table.narrowed(matrix.columns.frame.select("term", "id"))
+    with matrix.in_blocks() as blocks:
+        best = blocks.row_ids.mapValues(lambda ids: np.zeros((len(ids), 2)))
+        for first in range(1, topics.n_rows + 1, TOPICS_PER_PASS):
+            width = min(TOPICS_PER_PASS, topics.n_rows + 1 - first)
+            weights = vector_of(f"sum(if(rank = {first} + {{i}}, centroid_weight, 0D))", width).alias("vector")
+            by_term = numbered.where(F.col("rank").between(first, first + width - 1)).groupBy("term").agg(weights)
+            vectors = blocks.from_table(blocks.column_ids, by_term.join(term_ids.hinted, "term"), width)
+            best = _better_topics(blocks, best, blocks.times(vectors), first)
+        ranks = blocks.to_table(blocks.row_ids, best).selectExpr("id", "bigint(vector[1]) AS rank")
+        ranks = materialize(matrix.rows.decode(ranks), "predictions")
+    return skew_join(ranks, topics, "rank").select("doc_id", "topic")
 
 
 def classify_documents(docs: DataFrame, index: DataFrame, labels: DataFrame) -> DataFrame:
@@ -39,3 +61,14 @@ def classify_documents(docs: DataFrame, index: DataFrame, labels: DataFrame) ->
     predictions = predict_topics(index, train_centroids(index, labels))
     topic = F.coalesce("topic", labels.agg(F.min("topic")).scalar())
     return docs.join(predictions, "doc_id", "left").select(*docs.columns, topic.alias("predicted_topic"))
+
+
+def _better_topics(blocks: RowBlocks, best: Parts, cosines: Parts, first_rank: int) -> Parts:
+    """Update each document's ``(cosine in steps, topic rank)`` with further topics. An earlier one wins a tie."""
+
+    def better(known, further):
+        steps = np.rint(further * COSINE_STEPS)
+        found = np.column_stack([steps.max(axis=1), steps.argmax(axis=1) + first_rank])
+        return np.where(found[:, :1] > known[:, :1], found, known)
+
+    return blocks.advance(blocks.combine(better, best, cosines))
